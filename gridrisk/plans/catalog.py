@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from gridrisk.plans import evaluation
+from gridrisk.plans import evaluation, fires
 
 JOBS = {
     "threshold_predictions": evaluation.threshold_predictions,
@@ -20,4 +20,20 @@ JOBS = {
     "evaluation_report": evaluation.evaluation_report,
     "majority_vote": evaluation.majority_vote,
     "base_score_matrix": evaluation.base_score_matrix,
+    "clean_fire_records": fires.clean_fire_records,
+    "snap_fire_records": fires.snap_fire_records,
+    "active_cells": fires.active_cells,
+    "fires_near_cells": fires.fires_near_cells,
+    "fire_null_profile": fires.fire_null_profile,
+    "fuel_by_fire_type": fires.fuel_by_fire_type,
+    "fire_type_by_year": fires.fire_type_by_year,
+    "fires_per_year": fires.fires_per_year,
+    "fires_per_day": fires.fires_per_day,
+    "monthly_fire_seasonality": fires.monthly_fire_seasonality,
+    "cause_shares": fires.cause_shares,
+    "yearly_cause_share": fires.yearly_cause_share,
+    "daily_fire_count_histogram": fires.daily_fire_count_histogram,
+    "same_day_fire_distances": fires.same_day_fire_distances,
+    "fire_distance_summary": fires.fire_distance_summary,
+    "fuel_type_legend": fires.fuel_type_legend,
 }

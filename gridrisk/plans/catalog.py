@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from gridrisk.plans import evaluation, fires
+from gridrisk.plans import evaluation, fires, ingest
 
 JOBS = {
     "threshold_predictions": evaluation.threshold_predictions,
@@ -36,4 +36,11 @@ JOBS = {
     "same_day_fire_distances": fires.same_day_fire_distances,
     "fire_distance_summary": fires.fire_distance_summary,
     "fuel_type_legend": fires.fuel_type_legend,
+    "ingest_weather_daily": ingest.ingest_weather_daily,
+    "max_over_levels": ingest.max_over_levels,
+    "ingest_index_daily": ingest.ingest_index_daily,
+    "index_file_catalog": ingest.index_file_catalog,
+    "merge_weather_and_indices": ingest.merge_weather_and_indices,
+    "vegetation_codes": ingest.vegetation_codes,
+    "approx_weather_quantiles": ingest.approx_weather_quantiles,
 }

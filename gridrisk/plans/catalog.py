@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from gridrisk.plans import evaluation, fires, ingest
+from gridrisk.plans import evaluation, fires, ingest, panel
 
 JOBS = {
     "threshold_predictions": evaluation.threshold_predictions,
@@ -43,4 +43,13 @@ JOBS = {
     "merge_weather_and_indices": ingest.merge_weather_and_indices,
     "vegetation_codes": ingest.vegetation_codes,
     "approx_weather_quantiles": ingest.approx_weather_quantiles,
+    "build_cell_day_panel": panel.build_cell_day_panel,
+    "history_features": panel.history_features,
+    "next_day_label": panel.next_day_label,
+    "calendar_features": panel.calendar_features,
+    "negative_candidates": panel.negative_candidates,
+    "training_sample": panel.training_sample,
+    "class_balance": panel.class_balance,
+    "describe_panel_columns": panel.describe_panel_columns,
+    "panel_iqr_outliers": panel.panel_iqr_outliers,
 }

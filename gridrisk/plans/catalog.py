@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from gridrisk.plans import evaluation, fires, ingest, panel
+from gridrisk.plans import evaluation, fires, ingest, panel, splits, trials
 
 JOBS = {
     "threshold_predictions": evaluation.threshold_predictions,
@@ -52,4 +52,18 @@ JOBS = {
     "class_balance": panel.class_balance,
     "describe_panel_columns": panel.describe_panel_columns,
     "panel_iqr_outliers": panel.panel_iqr_outliers,
+    "temporal_holdout_split": splits.temporal_holdout_split,
+    "stratified_test_split": splits.stratified_test_split,
+    "temporal_three_way_split": splits.temporal_three_way_split,
+    "per_class_chronological_split": splits.per_class_chronological_split,
+    "chronological_split": splits.chronological_split,
+    "random_split": splits.random_split,
+    "balanced_class_sample": splits.balanced_class_sample,
+    "stratified_folds": splits.stratified_folds,
+    "class_weights": splits.class_weights,
+    "seeded_shuffle": splits.seeded_shuffle,
+    "best_trials": trials.best_trials,
+    "trial_parameters": trials.trial_parameters,
+    "trial_learning_curves": trials.trial_learning_curves,
+    "failed_trial_summary": trials.failed_trial_summary,
 }

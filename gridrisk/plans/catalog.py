@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from gridrisk.plans import evaluation, fires, ingest, panel, splits, trials
+from gridrisk.plans import evaluation, fires, ingest, modelling, panel, splits, trials
 
 JOBS = {
     "threshold_predictions": evaluation.threshold_predictions,
@@ -66,4 +66,14 @@ JOBS = {
     "trial_parameters": trials.trial_parameters,
     "trial_learning_curves": trials.trial_learning_curves,
     "failed_trial_summary": trials.failed_trial_summary,
+    "one_hot_vegetation_type": modelling.one_hot_vegetation_type,
+    "feature_vectors": modelling.feature_vectors,
+    "anova_top_features": modelling.anova_top_features,
+    "pca_explained_variance": modelling.pca_explained_variance,
+    "random_forest_scores": modelling.random_forest_scores,
+    "feature_importance": modelling.feature_importance,
+    "gradient_boosting_scores": modelling.gradient_boosting_scores,
+    "rbf_svm_labels": modelling.rbf_svm_labels,
+    "adaboost_labels": modelling.adaboost_labels,
+    "neural_network_scores": modelling.neural_network_scores,
 }

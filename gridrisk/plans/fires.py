@@ -13,7 +13,7 @@ from gridrisk.functions.geo import EARTH_RADIUS_KM, EARTH_RADIUS_MEAN_KM, add_36
 from gridrisk.functions.text import FUEL_TYPE_DESCRIPTIONS, MONTH_ABBREVIATIONS, clean_fuel_type, strip_ws
 from gridrisk.operators import profile
 from gridrisk.operators.grid import CORE_BOX, GridSpec, snap_to_grid, with_cells_within
-from gridrisk.sources.store import table_location, write_once
+from gridrisk.sources.store import stored_table
 from gridrisk.sources.tables import fire_records
 
 FIRE_COLUMNS = ["fire_number", "date", "latitude", "longitude", "general_cause", "fire_type", "fuel_type", "year"]
@@ -55,9 +55,11 @@ def clean_fire_records(spark: SparkSession, data_dir: str, out_dir: str | None =
     Writes the valid rows as the clean fire table and the others, with their reason,
     as the quarantine table; returns both together.
     """
-    checked = validate_reports(fire_records(spark, data_dir))
-    clean = write_once(checked.where("valid"), table_location(spark, "fires_clean", data_dir, out_dir))
-    quarantine = write_once(checked.where("NOT valid"), table_location(spark, "fires_quarantine", data_dir, out_dir))
+    def checked() -> DataFrame:
+        return validate_reports(fire_records(spark, data_dir))
+
+    clean = stored_table(spark, "fires_clean", data_dir, out_dir, lambda: checked().where("valid"))
+    quarantine = stored_table(spark, "fires_quarantine", data_dir, out_dir, lambda: checked().where("NOT valid"))
     return clean.unionByName(quarantine)
 
 

@@ -13,7 +13,7 @@ from gridrisk.functions.calendar import date_from_day_number
 from gridrisk.functions.text import truncate_code
 from gridrisk.operators import profile
 from gridrisk.operators.grid import CORE_BOX, GridSpec, in_box
-from gridrisk.sources.store import table_location, write_new_partitions
+from gridrisk.sources.store import stored_table
 from gridrisk.sources.tables import (
     INDEX_VARIABLES,
     WEATHER_MEASURES,
@@ -48,9 +48,11 @@ def ingest_weather_daily(spark: SparkSession, data_dir: str, out_dir: str | None
 
     Written partitioned by year; a rerun skips years already written.
     """
-    path = table_location(spark, "weather_daily", data_dir, out_dir)
-    result = daily_max(weather_hourly(spark, data_dir)).withColumn("year", F.year("date"))
-    return write_new_partitions(result, path, "year").select(*DAY_KEY, *WEATHER_MEASURES)
+    def build() -> DataFrame:
+        return daily_max(weather_hourly(spark, data_dir)).withColumn("year", F.year("date"))
+
+    t = stored_table(spark, "weather_daily", data_dir, out_dir, build, "year", incremental=True)
+    return t.select(*DAY_KEY, *WEATHER_MEASURES)
 
 
 def max_over_levels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,9 +96,11 @@ def daily_index(index_rows: DataFrame, grid: GridSpec = CORE_BOX,
 
 def ingest_index_daily(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Both index file dialects as one wide daily table per box cell, partitioned by year."""
-    path = table_location(spark, "index_daily", data_dir, out_dir)
-    result = daily_index(parsed_index(spark, data_dir)).withColumn("year", F.year("date"))
-    return write_new_partitions(result, path, "year").select(*DAY_KEY, *INDEX_VARIABLES)
+    def build() -> DataFrame:
+        return daily_index(parsed_index(spark, data_dir)).withColumn("year", F.year("date"))
+
+    t = stored_table(spark, "index_daily", data_dir, out_dir, build, "year", incremental=True)
+    return t.select(*DAY_KEY, *INDEX_VARIABLES)
 
 
 def index_file_catalog(spark: SparkSession, data_dir: str) -> DataFrame:

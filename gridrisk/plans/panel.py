@@ -14,7 +14,7 @@ from gridrisk.operators.panel import LAGGED, LAGS, TRAILING_COUNTS, add_history,
 from gridrisk.operators.sampling import case_control_sample, negative_candidate_rows
 from gridrisk.plans.fires import active_cells_of, snapped_reports
 from gridrisk.plans.ingest import merge_weather_and_indices
-from gridrisk.sources.store import table_location, write_once
+from gridrisk.sources.store import stored_table
 from gridrisk.sources.tables import PANEL_MEASURES, fire_records
 
 DAY_KEY = ["date", "latitude", "longitude"]
@@ -25,28 +25,31 @@ PANEL_COLUMNS = [*DAY_KEY, "fire", "event_count", *PANEL_MEASURES]
 HOLDOUT_START = "2019-01-01"
 
 
-def _stored(df: DataFrame, spark: SparkSession, table: str, data_dir: str, out_dir: str | None,
-            columns: list[str]) -> DataFrame:
-    path = table_location(spark, table, data_dir, out_dir)
-    return write_once(df.withColumn("year", F.year("date")), path, ["year"]).select(*columns)
+def _by_year(build):
+    return lambda: build().withColumn("year", F.year("date"))
 
 
 def build_cell_day_panel(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """One row per active cell and day: the daily grid fully joined with the snapped
     fire reports, labelled ``fire``, with ``event_count``. Stored partitioned by year."""
-    grid = merge_weather_and_indices(spark, data_dir, out_dir)
-    snapped = snapped_reports(fire_records(spark, data_dir))
-    active = active_cells_of(snapped)
-    panel = build_panel(grid, events_per_cell_day(snapped), active, PANEL_MEASURES)
-    return _stored(panel, spark, "panel", data_dir, out_dir, PANEL_COLUMNS)
+    def build() -> DataFrame:
+        grid = merge_weather_and_indices(spark, data_dir, out_dir)
+        snapped = snapped_reports(fire_records(spark, data_dir))
+        active = active_cells_of(snapped)
+        return build_panel(grid, events_per_cell_day(snapped), active, PANEL_MEASURES)
+
+    return stored_table(spark, "panel", data_dir, out_dir, _by_year(build), "year").select(*PANEL_COLUMNS)
 
 
 def history_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The full modelling panel: trailing fire counts and temperature lags per cell over
     all panel rows, then complete rows only. Stored partitioned by year."""
-    panel = build_cell_day_panel(spark, data_dir, out_dir)
-    full = add_history(panel).drop("event_count").dropna(how="any")
-    return _stored(full.select(*HISTORY_COLUMNS), spark, "panel_history", data_dir, out_dir, HISTORY_COLUMNS)
+    def build() -> DataFrame:
+        panel = build_cell_day_panel(spark, data_dir, out_dir)
+        return add_history(panel).drop("event_count").dropna(how="any").select(*HISTORY_COLUMNS)
+
+    return stored_table(spark, "panel_history", data_dir, out_dir, _by_year(build), "year").select(
+        *HISTORY_COLUMNS)
 
 
 def next_day_label(spark: SparkSession, data_dir: str, k: int = 1, out_dir: str | None = None) -> DataFrame:
@@ -75,10 +78,10 @@ def negative_candidates(spark: SparkSession, data_dir: str, radius_km: float = 3
 def training_sample(spark: SparkSession, data_dir: str, seed: int = 42, out_dir: str | None = None) -> DataFrame:
     """Every fire cell-day plus, per day, a seeded draw of about three distant controls
     per fire (15 on a day without fire). Stored as the sampled panel."""
-    h = history_features(spark, data_dir, out_dir)
-    sample = case_control_sample(h, 30.0, seed)
-    path = table_location(spark, f"panel_sample_seed{seed}", data_dir, out_dir)
-    return write_once(sample, path).select(*HISTORY_COLUMNS)
+    def build() -> DataFrame:
+        return case_control_sample(history_features(spark, data_dir, out_dir), 30.0, seed)
+
+    return stored_table(spark, f"panel_sample_seed{seed}", data_dir, out_dir, build).select(*HISTORY_COLUMNS)
 
 
 def class_balance(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

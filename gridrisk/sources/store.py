@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 import tempfile
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.utils import AnalysisException
@@ -65,8 +66,22 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return base
 
 
+_FINGERPRINTS: dict[tuple, str] = {}
+
+
 def fingerprint(spark: SparkSession, *paths: str) -> str:
-    """Short digest of input folders: their paths, file sizes and modification times."""
+    """Short digest of input folders: their paths, file sizes and modification times.
+
+    Computed once per Spark application and input: inputs are taken not to change
+    while one application runs.
+    """
+    key = (spark.sparkContext.applicationId, paths)
+    if key not in _FINGERPRINTS:
+        _FINGERPRINTS[key] = _fingerprint(spark, *paths)
+    return _FINGERPRINTS[key]
+
+
+def _fingerprint(spark: SparkSession, *paths: str) -> str:
     h = hashlib.sha1()
     for path in paths:
         h.update(path.encode())
@@ -93,6 +108,13 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, f"{path}/_SUCCESS")
 
 
+def mark_complete(spark: SparkSession, path: str) -> None:
+    """Leave the success marker a finished write has (dynamic partition overwrite
+    does not write one)."""
+    p, fs = _hadoop_path(spark, f"{path}/_SUCCESS")
+    fs.create(p, True).close()
+
+
 def write_once(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
     """Write a table unless a finished copy exists, then read it back.
 
@@ -116,20 +138,42 @@ def existing_partitions(spark: SparkSession, path: str, column: str) -> list[str
 def write_new_partitions(df: DataFrame, path: str, column: str) -> DataFrame:
     """Write the partitions of ``column`` that are not yet stored; keep existing ones.
 
-    A rerun after a failure skips the partitions a previous run finished. Partition
+    A finished table (with its success marker) is read as it is. A rerun after a
+    failure skips the partitions a previous run finished. Partition
     folders appear only when the write job commits, and dynamic overwrite leaves the
     other partitions untouched.
     """
     spark = df.sparkSession
+    if is_complete(spark, path):
+        return spark.read.parquet(path)
     done = existing_partitions(spark, path, column)
     todo = df if not done else df.where(~df[column].cast("string").isin(done))
     (todo.write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(column)
      .parquet(path))
+    mark_complete(spark, path)
     return spark.read.parquet(path)
 
 
+def stored_table(spark: SparkSession, table: str, data_dir: str, out_dir: str | None,
+                 build: Callable[[], DataFrame], partition_by: str | None = None,
+                 incremental: bool = False) -> DataFrame:
+    """A derived table: read when a finished copy exists, else built and written.
+
+    ``build`` is only called when the table has to be written, so the plans upstream
+    of a stored table are not even constructed. With ``incremental`` the table is
+    written partition by partition of ``partition_by`` and a rerun skips partitions
+    already written.
+    """
+    path = table_location(spark, table, data_dir, out_dir)
+    if is_complete(spark, path):
+        return spark.read.parquet(path)
+    if incremental:
+        return write_new_partitions(build(), path, partition_by)
+    return write_once(build(), path, [partition_by] if partition_by else None)
+
+
 def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
     try:
         return spark.read.parquet(path)

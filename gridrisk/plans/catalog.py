@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from gridrisk.plans import evaluation, fires, ingest, modelling, panel, splits, trials
+from gridrisk.plans import evaluation, fires, ingest, modelling, panel, splits, trials, tuning
+from gridrisk.streaming import jobs as streaming
 
 JOBS = {
     "threshold_predictions": evaluation.threshold_predictions,
@@ -76,4 +77,12 @@ JOBS = {
     "rbf_svm_labels": modelling.rbf_svm_labels,
     "adaboost_labels": modelling.adaboost_labels,
     "neural_network_scores": modelling.neural_network_scores,
+    "train_evaluate_forest": tuning.train_evaluate_forest,
+    "stacked_ensemble_scores": tuning.stacked_ensemble_scores,
+    "stacked_with_features": tuning.stacked_with_features,
+    "grid_search_cv": tuning.grid_search_cv,
+    "boosting_cv_early_stop": tuning.boosting_cv_early_stop,
+    "budgeted_search": tuning.budgeted_search,
+    "stream_weather_daily_max": streaming.stream_weather_daily_max,
+    "stream_fire_counts": streaming.stream_fire_counts,
 }

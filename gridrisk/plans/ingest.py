@@ -37,10 +37,17 @@ def daily_max(readings: DataFrame, grid: GridSpec = CORE_BOX) -> DataFrame:
     """
     box = readings.where(in_box("latitude", "longitude", grid))
     daily = box.groupBy(F.to_date("time").alias("date"), *CELL).agg(*[F.max(m).alias(m) for m in WEATHER_MEASURES])
-    # The calendar (days with any reading) is a bounded list, passed as a scalar subquery.
+    return fill_calendar(daily, WEATHER_MEASURES)
+
+
+def fill_calendar(daily: DataFrame, measures: list[str]) -> DataFrame:
+    """Every cell of ``daily`` on every day of ``daily``, its values where present.
+
+    The calendar (days with any row) is a bounded list, passed as a scalar subquery
+    and exploded per cell; no join of two data-sized tables."""
     calendar = daily.select(F.array_sort(F.collect_set("date"))).scalar()
     full = daily.select(*CELL).distinct().select(*CELL, F.explode(calendar).alias("date"))
-    return full.join(daily, on=DAY_KEY, how="left").select(*DAY_KEY, *WEATHER_MEASURES)
+    return full.join(daily, on=DAY_KEY, how="left").select(*DAY_KEY, *measures)
 
 
 def ingest_weather_daily(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -3,7 +3,6 @@ cross-validated searches and a budgeted network search."""
 
 from __future__ import annotations
 
-import math
 import random
 from concurrent.futures import ThreadPoolExecutor
 
@@ -25,7 +24,7 @@ from gridrisk.plans.evaluation import base_score_matrix
 from gridrisk.plans.modelling import _before_holdout, _holdout, _prepared, random_forest_scores, training_rows
 from gridrisk.plans.panel import history_features
 from gridrisk.plans.splits import fold_column
-from gridrisk.sources.store import checkpoint_dir, fingerprint, stored_table
+from gridrisk.sources.store import ensure_checkpoint_dir, stored_table
 from gridrisk.sources.tables import model_scores
 
 DAY_KEY = ["date", "latitude", "longitude"]
@@ -72,7 +71,8 @@ def stacked_ensemble_scores(spark: SparkSession, data_dir: str, c: float = 10.0,
     of fold so that no cell-day is scored by a model that saw it."""
     m = base_score_matrix(spark, data_dir, ["ann", "rf", "svm"]).dropna(
         subset=["ann_Prediction", "rf_Prediction", "svm_Prediction"])
-    rows = m.withColumn("fold", hash_fold(k)).withColumnRenamed("label", "fire")
+    ensure_checkpoint_dir(spark)
+    rows = m.withColumn("fold", hash_fold(k)).withColumnRenamed("label", "fire").checkpoint()
     n = rows.count()
 
     def pipe(_f: int) -> Pipeline:
@@ -94,7 +94,8 @@ def stacked_with_features(spark: SparkSession, data_dir: str, trees: int = 500,
     s = model_scores(spark, data_dir).where(F.col("model").isin("ann", "rf")).groupBy(*DAY_KEY).agg(
         F.max(F.when(F.col("model") == "ann", F.col("score"))).alias("ann_score"),
         F.max(F.when(F.col("model") == "rf", F.col("score"))).alias("rf_score"))
-    rows = h.join(s.dropna(), on=DAY_KEY, how="inner").withColumn("fold", hash_fold(k))
+    ensure_checkpoint_dir(spark)
+    rows = h.join(s.dropna(), on=DAY_KEY, how="inner").withColumn("fold", hash_fold(k)).checkpoint()
     inputs = [*WIDE, "fire_count_past_10Days", "one_hot", LEAF, SLOPE, "ann_score", "rf_score"]
 
     def pipe(f: int) -> Pipeline:
@@ -121,7 +122,8 @@ def _macro_f1(scored: DataFrame) -> float:
 def grid_search_cv(spark: SparkSession, data_dir: str, k: int = 5, parallelism: int = 4) -> DataFrame:
     """Random-forest grid (trees 200, 400, 800 x depth 5, 10, 20 x leaf 1, 2) by mean macro
     F1 over five stratified folds at threshold 0.5; the best is refitted and saved."""
-    rows = fold_column(training_rows(spark, data_dir), k, SEED)
+    ensure_checkpoint_dir(spark)
+    rows = fold_column(training_rows(spark, data_dir), k, SEED).checkpoint()
     grid = [(t, d, l) for t in (200, 400, 800) for d in (5, 10, 20) for l in (1, 2)]
 
     def forest(t, d, l, seed=SEED):
@@ -166,6 +168,7 @@ def boosting_cv_early_stop(spark: SparkSession, data_dir: str, k: int = 5, patie
     pre-2019 panel: rounds are added until the mean held-out fold AUC has not improved
     for ``patience`` rounds. Each (setting, fold) model is fitted once per budget (30,
     60, ... 400 rounds, boosting being deterministic) and every round is scored from it."""
+    ensure_checkpoint_dir(spark)
     h = _before_holdout(history_features(spark, data_dir))
     prep, _ = _prepared(spark, data_dir, "boosting", BOOSTING_SCALED, train=h)
     rows = fold_column(prep.transform(h), k, SEED).select(*DAY_KEY, "fire", "fold", "features", "features_array")
@@ -220,6 +223,7 @@ def budgeted_search(spark: SparkSession, data_dir: str, n_trials: int = 9, min_b
     are scored by validation AUC on a held-out fold of the training rows; every trial is
     recorded like a tuning trial table (study, trial_id, hyperparameters, observations,
     score, best_step, status, message)."""
+    ensure_checkpoint_dir(spark)
     train = training_rows(spark, data_dir)
     prep, names = _prepared(spark, data_dir, "network", NETWORK_SCALED, train=train)
     d = len(names)

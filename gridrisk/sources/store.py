@@ -40,10 +40,14 @@ def list_dir(spark: SparkSession, path: str) -> list[str]:
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and derived tables.
 
-    Read from the session (``spark.checkpoint.dir``). Only a local session without
+    Read from the session: ``spark.gridrisk.workspace`` when set (a folder of its own
+    inside the shared storage), else ``spark.checkpoint.dir``. Only a local session without
     the setting gets a new private folder, which is then also set as the checkpoint
     folder.
     """
+    workspace = spark.conf.get("spark.gridrisk.workspace", None)
+    if workspace:
+        return workspace.rstrip("/")
     conf = spark.sparkContext.getConf()
     configured = conf.get("spark.checkpoint.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
     if configured:

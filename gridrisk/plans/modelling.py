@@ -29,12 +29,10 @@ from gridrisk.operators.features import (
     SVM_SCALED,
     VEG_TYPE,
     WIDE,
-    ArrayAssembler,
     ArrayToVector,
     CategoryIndicator,
     Standardizer,
     anova_f,
-    day_of_year_stage,
     feature_names,
     preparation,
 )

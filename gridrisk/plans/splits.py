@@ -46,7 +46,8 @@ def temporal_three_way_split(spark: SparkSession, data_dir: str, test_start: str
              .when(F.col("date") < F.lit(validation_start).cast("date"), "test").otherwise("validation"))
     s = s.withColumn("split", split)
     order = [season_position_key("date"), *DAY_KEY]
-    return global_rank(s, order, season_position_key("date"), ["split"], "position").select(
+    bucket = F.struct(season_position_key("date"), F.col("date"), F.col("latitude"))
+    return global_rank(s, order, bucket, ["split"], "position").select(
         *DAY_KEY, "fire", "split", "position")
 
 

@@ -119,7 +119,7 @@ def _macro_f1(scored: DataFrame) -> float:
     return ev.macro_f1(pred, ["g"], "fire").first()["macro_f1"]
 
 
-def grid_search_cv(spark: SparkSession, data_dir: str, k: int = 5, parallelism: int = 4) -> DataFrame:
+def grid_search_cv(spark: SparkSession, data_dir: str, k: int = 5, parallelism: int = 8) -> DataFrame:
     """Random-forest grid (trees 200, 400, 800 x depth 5, 10, 20 x leaf 1, 2) by mean macro
     F1 over five stratified folds at threshold 0.5; the best is refitted and saved."""
     ensure_checkpoint_dir(spark)

@@ -9,6 +9,12 @@ from pyspark.sql import functions as F
 
 from gridrisk.sources.store import checkpoint_dir, fingerprint, is_complete, path_exists
 
+# Settings of every forest and boosted-tree fit. Tree learners grow one level per pass
+# over the data and split as many nodes per pass as the per-task statistics buffer
+# holds; a 1 GB buffer and cached node ids (rows keep their current node instead of
+# being routed down every tree again) cut the passes of deep forests by about half.
+TREE_SETTINGS = {"cacheNodeIds": True, "maxMemoryInMB": 1024}
+
 
 def model_location(spark: SparkSession, name: str, data_dir: str, out_dir: str | None = None) -> str:
     if out_dir:

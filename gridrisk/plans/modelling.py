@@ -37,8 +37,14 @@ from gridrisk.operators.features import (
     preparation,
 )
 from gridrisk.operators.learners import FourierFeatures, adaboost_score, fit_adaboost
-from gridrisk.operators.models import fit_or_load, model_location, positive_probability, score_store_location, \
-    store_scores
+from gridrisk.operators.models import (
+    TREE_SETTINGS,
+    fit_or_load,
+    model_location,
+    positive_probability,
+    score_store_location,
+    store_scores,
+)
 from gridrisk.plans.panel import COUNT_COLUMNS, HOLDOUT_START, LAG_COLUMNS, history_features, training_sample
 from gridrisk.sources.tables import PANEL_MEASURES
 
@@ -145,7 +151,7 @@ def forest_model(spark: SparkSession, data_dir: str, trees: int = 800, depth: in
         VectorAssembler(inputCols=FOREST_FEATURES, outputCol="features"),
         RandomForestClassifier(featuresCol="features", labelCol="fire", numTrees=trees, maxDepth=depth,
                                impurity="gini", featureSubsetStrategy="sqrt", minInstancesPerNode=min_leaf,
-                               seed=SEED),
+                               seed=SEED, **TREE_SETTINGS),
     ])
     return fit_or_load(pipe, training_rows(spark, data_dir),
                        model_location(spark, f"forest_{trees}_{depth}_{min_leaf}", data_dir))
@@ -181,7 +187,7 @@ def gradient_boosting_scores(spark: SparkSession, data_dir: str, rounds: int = 4
     weighted = train.withColumn("_w", F.when(F.col("fire") == 1, F.lit(pos_weight)).otherwise(F.lit(1.0)))
     prep, _ = _prepared(spark, data_dir, "boosting", BOOSTING_SCALED, train=train)
     gbt = GBTClassifier(featuresCol="features", labelCol="fire", weightCol="_w", maxIter=rounds, maxDepth=depth,
-                        stepSize=rate, lossType="logistic", seed=SEED)
+                        stepSize=rate, lossType="logistic", seed=SEED, **TREE_SETTINGS)
     path = model_location(spark, f"boosting_{rounds}_{depth}_{rate}", data_dir)
     model = fit_or_load(Pipeline(stages=[gbt]), prep.transform(weighted), path)
     scored = model.transform(prep.transform(_holdout(h))).withColumn("score", positive_probability())

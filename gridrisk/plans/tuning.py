@@ -17,8 +17,14 @@ from gridrisk.operators import evaluate as ev
 from gridrisk.operators.features import BOOSTING_SCALED, FOREST_FEATURES, LEAF, NETWORK_SCALED, SLOPE, VEG_TYPE, \
     WIDE, ArrayAssembler, ArrayToVector, CategoryIndicator
 from gridrisk.operators.learners import tree_expression
-from gridrisk.operators.models import fit_or_load, model_location, positive_probability, score_store_location, \
-    store_scores
+from gridrisk.operators.models import (
+    TREE_SETTINGS,
+    fit_or_load,
+    model_location,
+    positive_probability,
+    score_store_location,
+    store_scores,
+)
 from gridrisk.operators.ranking import hash_bucket, seeded_hash
 from gridrisk.plans.evaluation import base_score_matrix
 from gridrisk.plans.modelling import _before_holdout, _holdout, _prepared, random_forest_scores, training_rows
@@ -104,7 +110,7 @@ def stacked_with_features(spark: SparkSession, data_dir: str, trees: int = 500,
             ArrayAssembler(inputCols=inputs, outputCol="features_array"),
             ArrayToVector(inputCol="features_array", outputCol="features"),
             RandomForestClassifier(featuresCol="features", labelCol="fire", numTrees=trees, maxDepth=depth,
-                                   featureSubsetStrategy="sqrt", seed=SEED + f, maxMemoryInMB=1024)])
+                                   featureSubsetStrategy="sqrt", seed=SEED + f, **TREE_SETTINGS)])
 
     # Categories are fitted per fold on its training part; a code seen only in the
     # scored fold would stop the job, so the encoder sees all used rows' codes.
@@ -131,7 +137,7 @@ def grid_search_cv(spark: SparkSession, data_dir: str, k: int = 5, parallelism:
                                 RandomForestClassifier(featuresCol="features", labelCol="fire", numTrees=t,
                                                        maxDepth=d, minInstancesPerNode=l,
                                                        featureSubsetStrategy="sqrt", seed=seed,
-                                                       maxMemoryInMB=1024)])
+                                                       **TREE_SETTINGS)])
 
     def evaluate(task):
         (t, d, l), f = task
@@ -180,7 +186,7 @@ def boosting_cv_early_stop(spark: SparkSession, data_dir: str, k: int = 5, patie
 
         def one(f):
             gbt = GBTClassifier(featuresCol="features", labelCol="fire", maxIter=budget, maxDepth=d, stepSize=r,
-                                seed=SEED)
+                                seed=SEED, **TREE_SETTINGS)
             model = gbt.fit(rows.where(F.col("fold") != f))
             return {x["round"]: x["auc"] for x in _round_aucs(model, rows.where(F.col("fold") == f), DAY_KEY)
                     .collect()}
@@ -209,7 +215,7 @@ def boosting_cv_early_stop(spark: SparkSession, data_dir: str, k: int = 5, patie
     best = max(results, key=lambda x: (x[2], -x[0][0], -x[0][1]))
     (d, r), rounds, _ = best
     fit_or_load(Pipeline(stages=[GBTClassifier(featuresCol="features", labelCol="fire", maxIter=rounds, maxDepth=d,
-                                               stepSize=r, seed=SEED)]),
+                                               stepSize=r, seed=SEED, **TREE_SETTINGS)]),
                 rows, model_location(spark, f"boosting_cv_best_{d}_{r}_{rounds}", data_dir))
     out = [(d_, float(r_), int(n_), float(v_), (d_, r_) == (d, r)) for (d_, r_), n_, v_ in results]
     return spark.createDataFrame(out, "depth int, learning_rate double, best_rounds int, mean_auc double, "

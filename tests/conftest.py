@@ -8,8 +8,6 @@ import pytest
 
 sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
 
-from gridrisk.session import local_session  # noqa: E402
-
 TABLES = ["weather_hourly", "index_inputs", "index_outputs", "fire_records", "model_scores", "tuning_trials"]
 
 
@@ -19,6 +17,8 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
+    from gridrisk.session import local_session
+
     s = local_session(4, 4, app="gridrisk-tests")
     if s.sparkContext.getCheckpointDir() is None:
         s.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("ckpt")))

@@ -51,6 +51,8 @@ from gridrisk.sources.tables import PANEL_MEASURES
 DAY_KEY = ["date", "latitude", "longitude"]
 SCORE_COLUMNS = [*DAY_KEY, "fire", "score"]
 SEED = 42
+# Share of the rows each boosting round is fitted on.
+ROW_SAMPLE = 0.5
 
 
 def _before_holdout(df: DataFrame) -> DataFrame:
@@ -179,7 +181,11 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 def gradient_boosting_scores(spark: SparkSession, data_dir: str, rounds: int = 400, depth: int = 5,
                              rate: float = 0.1) -> DataFrame:
     """Boosted trees (logistic loss) on the full pre-2019 panel with positives weighted by
-    negatives / positives; fire probability of every holdout cell-day."""
+    negatives / positives; fire probability of every holdout cell-day.
+
+    Each round fits its tree on a seeded half of the rows (stochastic gradient boosting):
+    with the few, heavily weighted fire rows, full-sample rounds memorise them and the
+    holdout ranking gets worse with every round."""
     h = history_features(spark, data_dir)
     train = _before_holdout(h)
     counts = {r["fire"]: r["n"] for r in train.groupBy("fire").agg(F.count(F.lit(1)).alias("n")).collect()}
@@ -187,8 +193,9 @@ def gradient_boosting_scores(spark: SparkSession, data_dir: str, rounds: int = 4
     weighted = train.withColumn("_w", F.when(F.col("fire") == 1, F.lit(pos_weight)).otherwise(F.lit(1.0)))
     prep, _ = _prepared(spark, data_dir, "boosting", BOOSTING_SCALED, train=train)
     gbt = GBTClassifier(featuresCol="features", labelCol="fire", weightCol="_w", maxIter=rounds, maxDepth=depth,
-                        stepSize=rate, lossType="logistic", seed=SEED, **TREE_SETTINGS)
-    path = model_location(spark, f"boosting_{rounds}_{depth}_{rate}", data_dir)
+                        stepSize=rate, lossType="logistic", subsamplingRate=ROW_SAMPLE, seed=SEED,
+                        **TREE_SETTINGS)
+    path = model_location(spark, f"boosting_{rounds}_{depth}_{rate}_{ROW_SAMPLE}", data_dir)
     model = fit_or_load(Pipeline(stages=[gbt]), prep.transform(weighted), path)
     scored = model.transform(prep.transform(_holdout(h))).withColumn("score", positive_probability())
     return _score_and_store(spark, data_dir, "xgb", scored)

@@ -21,6 +21,7 @@ JOBS = {
     "evaluation_report": evaluation.evaluation_report,
     "majority_vote": evaluation.majority_vote,
     "base_score_matrix": evaluation.base_score_matrix,
+    "stored_score_drift": evaluation.stored_score_drift,
     "clean_fire_records": fires.clean_fire_records,
     "snap_fire_records": fires.snap_fire_records,
     "active_cells": fires.active_cells,

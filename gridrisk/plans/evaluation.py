@@ -121,3 +121,23 @@ def base_score_matrix(spark: SparkSession, data_dir: str, models: list[str] = AL
     s = model_scores(spark, data_dir)
     cols = [F.max(F.when(F.col("model") == m, F.col("score"))).alias(f"{m}_Prediction") for m in models]
     return s.groupBy(*KEY).agg(F.max("label").alias("label"), *cols)
+
+
+def stored_score_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per model and calendar month of the scored days: rows, positives, negatives, the
+    positive rate, the mean score and the exact ROC AUC (ties counting half; null when a
+    class is empty), to see whether stored scores lose ranking power or calibration as
+    the season goes on.
+
+    Rows without a model or a date cannot be placed and are left out. Every statistic is
+    a keyed aggregation over (model, month); the per-score running counts behind the AUC
+    are cut into score buckets, so no month of a model is ranked in one task.
+    """
+    s = (model_scores(spark, data_dir).where(F.col("model").isNotNull() & F.col("date").isNotNull())
+         .withColumn("month", F.trunc("date", "month")))
+    g = ["model", "month"]
+    stats = s.groupBy(*g).agg(F.count(F.lit(1)).alias("scored_rows"), F.avg("score").alias("mean_score"))
+    auc = ev.roc_auc(s, g)
+    return stats.join(auc, on=g, how="inner").select(
+        *g, F.col("scored_rows").cast("long").alias("scored_rows"), "positives", "negatives",
+        (F.col("positives") / F.col("scored_rows")).alias("positive_rate"), "mean_score", "auc")

@@ -3,6 +3,8 @@ training sample and descriptive tables of both."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -109,3 +111,34 @@ def panel_iqr_outliers(spark: SparkSession, data_dir: str, k: float = 1.5, out_d
     """Interquartile fences and the number of values beyond them per panel measure."""
     h = history_features(spark, data_dir, out_dir)
     return profile.iqr_outliers(h, PANEL_MEASURES, k)
+
+
+def panel_gaps(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Ingest completeness per active cell and year.
+
+    The season of a year is the set of days the panel covers in it (any cell). Per cell:
+    ``grid_days`` the days with at least one measure from the daily grid, ``missing_days``
+    the season days without any (no grid row, or a fire report alone), ``complete_days``
+    the days with every measure, and ``missing_{measure}`` the grid days lacking that
+    measure.
+
+    One keyed aggregation over the panel (one row per cell-day, so conditional counts
+    are day counts) and one per year; the per-year table has one row per year and is
+    broadcast to the cells.
+    """
+    p = (build_cell_day_panel(spark, data_dir, out_dir).where(F.col("date").isNotNull())
+         .withColumn("year", F.year("date")))
+    present = [F.col(m).isNotNull() for m in PANEL_MEASURES]
+    any_grid = reduce(lambda a, b: a | b, present)
+    all_grid = reduce(lambda a, b: a & b, present)
+    season = p.select("year", "date").distinct().groupBy("year").agg(F.count(F.lit(1)).alias("season_days"))
+    cells = p.groupBy("latitude", "longitude", "year").agg(
+        F.count_if(any_grid).alias("grid_days"),
+        F.count_if(all_grid).alias("complete_days"),
+        *[F.count_if(any_grid & F.col(m).isNull()).alias(f"missing_{m}") for m in PANEL_MEASURES])
+    return cells.join(F.broadcast(season), on="year", how="inner").select(
+        "latitude", "longitude", "year", F.col("season_days").cast("long").alias("season_days"),
+        F.col("grid_days").cast("long").alias("grid_days"),
+        (F.col("season_days") - F.col("grid_days")).cast("long").alias("missing_days"),
+        F.col("complete_days").cast("long").alias("complete_days"),
+        *[F.col(f"missing_{m}").cast("long").alias(f"missing_{m}") for m in PANEL_MEASURES])

@@ -55,6 +55,7 @@ JOBS = {
     "describe_panel_columns": panel.describe_panel_columns,
     "panel_iqr_outliers": panel.panel_iqr_outliers,
     "panel_gaps": panel.panel_gaps,
+    "nearest_fire_cells": panel.nearest_fire_cells,
     "temporal_holdout_split": splits.temporal_holdout_split,
     "stratified_test_split": splits.stratified_test_split,
     "temporal_three_way_split": splits.temporal_three_way_split,

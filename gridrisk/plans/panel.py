@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from gridrisk.functions.calendar import calendar_columns
 from gridrisk.operators import profile
-from gridrisk.operators.neighbours import nearest_distance
+from gridrisk.operators.neighbours import nearest_distance, nearest_k
 from gridrisk.operators.panel import LAGGED, LAGS, TRAILING_COUNTS, add_history, add_lead, build_panel, \
     events_per_cell_day
 from gridrisk.operators.sampling import case_control_sample, negative_candidate_rows
@@ -142,3 +142,12 @@ def panel_gaps(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
         (F.col("season_days") - F.col("grid_days")).cast("long").alias("missing_days"),
         F.col("complete_days").cast("long").alias("complete_days"),
         *[F.col(f"missing_{m}").cast("long").alias(f"missing_{m}") for m in PANEL_MEASURES])
+
+
+def nearest_fire_cells(spark: SparkSession, data_dir: str, k: int = 5, out_dir: str | None = None) -> DataFrame:
+    """For every fire cell-day of the panel, the ``k`` nearest other fire cells of the same
+    day with their great-circle distances (rank 1 = nearest), to study how fires cluster
+    and spread without forming all pairs of a day's fires."""
+    fire_days = build_cell_day_panel(spark, data_dir, out_dir).where(F.col("fire") == 1).select(*DAY_KEY)
+    return nearest_k(fire_days, fire_days, ["date"], k).select(
+        *DAY_KEY, "rank", "neighbour_latitude", "neighbour_longitude", "distance_km")

@@ -6,7 +6,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from gridrisk.operators.neighbours import nearest_distance
+from gridrisk.operators.neighbours import nearest_distance, nearest_k
 from gridrisk.operators.ranking import global_rank, hash_rank, date_bucket
 from gridrisk.operators.splits import stratified_quotas
 
@@ -57,6 +57,36 @@ def _hav(a, b, c, d, r=6371.0):
     return 2 * r * math.atan2(math.sqrt(x), math.sqrt(1 - x))
 
 
+def test_nearest_k_matches_brute_force(spark):
+    rnd = random.Random(5)
+    days = [dt.date(2017, 6, d) for d in (1, 2, 3, 4)]
+    pts = [(days[0], 49 + 0.25 * rnd.randrange(45), 240 + 0.25 * rnd.randrange(41)) for _ in range(60)]
+    pts += [(days[1], rnd.uniform(-70, 80), rnd.uniform(0, 360)) for _ in range(25)]
+    # Exact ties: four cells around a centre at equal east-west distances.
+    pts += [(days[2], 55.0, 245.0), (days[2], 55.0, 245.25), (days[2], 55.0, 244.75), (days[2], 55.0, 245.5),
+            (days[2], 55.0, 244.5)]
+    pts += [(days[3], 50.0, 241.0)]  # a lone point has no neighbour
+    pts += pts[:5]  # repeated rows
+    rows = pts + [(days[0], None, 242.0), (None, 50.0, 242.0)]
+    df = spark.createDataFrame(rows, "date date, latitude double, longitude double")
+    k = 4
+    got = {}
+    for r in nearest_k(df, df, ["date"], k, start_km=30.0).collect():
+        got.setdefault((r["date"], r["latitude"], r["longitude"]), []).append(
+            (r["rank"], r["neighbour_latitude"], r["neighbour_longitude"], r["distance_km"]))
+    distinct = sorted(set(pts), key=repr)
+    want = {}
+    for d, la, lo in distinct:
+        others = sorted((_hav(la, lo, a, b), a, b) for dd, a, b in distinct if dd == d and (a, b) != (la, lo))
+        if others:
+            want[(d, la, lo)] = [(i + 1, a, b, x) for i, (x, a, b) in enumerate(others[:k])]
+    assert set(got) == set(want)
+    for q, nb in want.items():
+        g = sorted(got[q])
+        assert [x[:3] for x in g] == [x[:3] for x in nb], q
+        assert all(abs(a[3] - b[3]) < 1e-6 for a, b in zip(g, nb))
+
+
 def test_nearest_distance_matches_brute_force(spark):
     rnd = random.Random(11)
     days = [dt.date(2016, 5, d) for d in (1, 2, 3)]

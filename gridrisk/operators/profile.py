@@ -8,6 +8,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gridrisk.sources.store import ensure_checkpoint_dir
+
 
 def null_profile(df: DataFrame, columns: Sequence[str], group: Column | None = None) -> DataFrame:
     """Non-null and null counts per column, for the whole table (group null) and, when
@@ -80,15 +82,106 @@ def long_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return df.select(F.inline(cells))
 
 
+def exact_quantiles(values: DataFrame, group: Sequence[str], value: str, probs: Sequence[float],
+                    grid: int = 1000, accuracy: int = 100_000, small: int = 10_000) -> DataFrame:
+    """Exact quantiles per group, linearly interpolated between order statistics
+    (position ``(n - 1) p``), as ``_q`` (an array in the order of ``probs``) next to the
+    group columns; groups without values are absent.
+
+    Nothing holds a group's values in one place. Each needed order statistic narrows a
+    value range that contains it: bounded-memory approximate quantiles of the range give
+    a candidate bracket, one exact counting pass checks that the rank lies in it (else
+    the bracket widens for the next step) and the bracket becomes the new range, about
+    ``grid / 3`` times smaller in rows whatever the distribution. When the check fails or
+    the bracket is the whole range, the same pass splits the range at its midpoint and
+    keeps the side holding the rank, so every step shrinks every open range. A range of
+    one value is done; a range of at most ``small`` rows is ranked with a window per
+    order statistic.
+    Every pass is an aggregation combined map-side. For few groups (the profiled
+    columns): the table of ranges, one row per group and order statistic, is broadcast.
+    """
+    spark = values.sparkSession
+    ensure_checkpoint_dir(spark)
+    g = list(group) or ["_all"]
+    src = values.withColumn("_all", F.lit(0)) if not group else values
+    v = src.where(F.col(value).isNotNull()).select(*g, F.col(value).cast("double").alias("_v"))
+    base = v.groupBy(*g).agg(F.count(F.lit(1)).alias("_n"), F.min("_v").alias("_a"), F.max("_v").alias("_b"))
+    positions = []
+    for p in probs:
+        positions += [F.floor((F.col("_n") - 1) * F.lit(float(p))), F.ceil((F.col("_n") - 1) * F.lit(float(p)))]
+    state = base.select(*g, "_n", "_a", "_b", F.posexplode(F.array(*[c.cast("long") for c in positions]))
+                        .alias("_j", "_r")).select(
+        *g, "_n", "_j", "_r", "_a", "_b", F.lit(0).cast("long").alias("_below"), F.col("_n").alias("_cnt"),
+        F.lit(1).alias("_m")).checkpoint()
+    in_range = (F.col("_v") >= F.col("_a")) & (F.col("_v") <= F.col("_b"))
+    edges_at = F.array(*[F.lit(k / grid) for k in range(grid + 1)])
+    while True:
+        open_ = (F.col("_a") < F.col("_b")) & (F.col("_cnt") > small)
+        big = state.where(open_)
+        if big.isEmpty():
+            break
+        ranges = big.select(*g, "_a", "_b").distinct()
+        edges = (v.join(F.broadcast(ranges), on=g).where(in_range).groupBy(*g, "_a", "_b")
+                 .agg(F.percentile_approx("_v", edges_at, accuracy).alias("_e")))
+        rel = (F.col("_r") - F.col("_below")) / F.col("_cnt")
+        k_lo = F.greatest(F.floor(rel * grid) - F.col("_m"), F.lit(0)).cast("int")
+        k_hi = F.least(F.ceil(rel * grid) + F.col("_m"), F.lit(grid)).cast("int")
+        brackets = big.join(edges, on=[*g, "_a", "_b"]).withColumns({
+            "_lo": F.when(k_lo == 0, F.col("_a")).otherwise(F.element_at("_e", k_lo + 1)),
+            "_hi": F.when(k_hi == grid, F.col("_b")).otherwise(F.element_at("_e", k_hi + 1))}).drop("_e")
+        brackets = brackets.withColumn("_mid", F.col("_a") / 2 + F.col("_b") / 2)
+        inside = (F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi"))
+        low_half = F.col("_v") <= F.col("_mid")
+        counts = (v.join(F.broadcast(brackets.select(*g, "_j", "_a", "_b", "_lo", "_hi", "_mid")), on=g)
+                  .where(in_range)
+                  .groupBy(*g, "_j").agg(F.count_if(F.col("_v") < F.col("_lo")).alias("_lt"),
+                                         F.count_if(inside).alias("_in"),
+                                         F.min(F.when(inside, F.col("_v"))).alias("_mn"),
+                                         F.max(F.when(inside, F.col("_v"))).alias("_mx"),
+                                         F.count_if(low_half).alias("_cm"),
+                                         F.max(F.when(low_half, F.col("_v"))).alias("_low_max"),
+                                         F.min(F.when(~low_half, F.col("_v"))).alias("_high_min")))
+        checked = brackets.join(counts, on=[*g, "_j"])
+        ok = ((F.col("_below") + F.col("_lt") <= F.col("_r"))
+              & (F.col("_r") < F.col("_below") + F.col("_lt") + F.col("_in")))
+        narrowed = ok & (F.col("_in") < F.col("_cnt"))
+        low = F.col("_r") < F.col("_below") + F.col("_cm")
+        moved = checked.select(
+            *g, "_n", "_j", "_r",
+            F.when(narrowed, F.col("_mn")).when(low, F.col("_a")).otherwise(F.col("_high_min")).alias("_a"),
+            F.when(narrowed, F.col("_mx")).when(low, F.col("_low_max")).otherwise(F.col("_b")).alias("_b"),
+            F.when(narrowed, F.col("_below") + F.col("_lt")).when(low, F.col("_below"))
+            .otherwise(F.col("_below") + F.col("_cm")).alias("_below"),
+            F.when(narrowed, F.col("_in")).when(low, F.col("_cm"))
+            .otherwise(F.col("_cnt") - F.col("_cm")).alias("_cnt"),
+            F.when(ok, F.lit(1)).otherwise(F.least(F.col("_m") * 8, F.lit(grid))).alias("_m"))
+        state = state.where(~open_).unionByName(moved).checkpoint()
+    ranked = (v.join(F.broadcast(state.where(F.col("_a") < F.col("_b")).select(*g, "_j", "_a", "_b")), on=g)
+              .where(in_range)
+              .withColumn("_k", F.row_number().over(Window.partitionBy(*g, "_j").orderBy("_v")) - 1))
+    picked = (state.where(F.col("_a") < F.col("_b")).join(ranked.select(*g, "_j", "_k", "_v"), on=[*g, "_j"])
+              .where(F.col("_k") == F.col("_r") - F.col("_below")).select(*g, "_n", "_j", "_v"))
+    single = state.where(F.col("_a") == F.col("_b")).select(*g, "_n", "_j", F.col("_a").alias("_v"))
+    order_stats = picked.unionByName(single)
+    wide = order_stats.groupBy(*g, "_n").agg(F.map_from_entries(F.collect_list(F.struct("_j", "_v"))).alias("_s"))
+    qs = []
+    for i, p in enumerate(probs):
+        pos = (F.col("_n") - 1) * F.lit(float(p))
+        lo, hi = F.col("_s")[2 * i], F.col("_s")[2 * i + 1]
+        qs.append(F.when(F.floor(pos) == F.ceil(pos), lo)
+                  .otherwise((F.ceil(pos) - pos) * lo + (pos - F.floor(pos)) * hi))
+    out = wide.select(*g, F.array(*qs).alias("_q"))
+    return out if group else out.drop("_all")
+
+
 def describe(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """count, mean, sample deviation, min, linearly interpolated quartiles and max per
-    column. Exact quartiles (``percentile``) keep a per-column value histogram in
-    memory; :func:`approx_quantiles` is the bounded-memory alternative."""
+    column; the quartiles are exact (:func:`exact_quantiles`)."""
     lv = long_values(df, columns).where(F.col("value").isNotNull())
-    q = F.percentile(F.col("value"), F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
     agg = lv.groupBy("column_name").agg(
         F.count("value").alias("count"), F.avg("value").alias("mean"), F.stddev_samp("value").alias("std"),
-        F.min("value").alias("min"), q.alias("_q"), F.max("value").alias("max"))
+        F.min("value").alias("min"), F.max("value").alias("max"))
+    agg = agg.join(exact_quantiles(lv, ["column_name"], "value", [0.25, 0.5, 0.75]), on="column_name", how="left")
     names = lv.sparkSession.createDataFrame([(c,) for c in columns], "column_name string")
     out = names.join(agg, on="column_name", how="left")
     return out.select("column_name", F.coalesce(F.col("count"), F.lit(0)).cast("long").alias("count"), "mean", "std",
@@ -101,9 +194,8 @@ def iqr_outliers(df: DataFrame, columns: Sequence[str], k: float = 1.5) -> DataF
     and the count of values strictly beyond them, per column. The fence table (one
     row per column) is broadcast back to the values for the count."""
     lv = long_values(df, columns).where(F.col("value").isNotNull())
-    q = F.percentile(F.col("value"), F.array(F.lit(0.25), F.lit(0.75)))
-    stats = lv.groupBy("column_name").agg(q.alias("_q"), F.avg("value").alias("mean"),
-                                          F.stddev_pop("value").alias("std"))
+    stats = lv.groupBy("column_name").agg(F.avg("value").alias("mean"), F.stddev_pop("value").alias("std"))
+    stats = stats.join(exact_quantiles(lv, ["column_name"], "value", [0.25, 0.75]), on="column_name", how="left")
     stats = stats.select("column_name", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("q3"), "mean", "std")
     stats = stats.withColumns({
         "lower_fence": F.col("q1") - k * (F.col("q3") - F.col("q1")),

@@ -13,7 +13,7 @@ from gridrisk.functions.geo import EARTH_RADIUS_KM, EARTH_RADIUS_MEAN_KM, add_36
 from gridrisk.functions.text import FUEL_TYPE_DESCRIPTIONS, MONTH_ABBREVIATIONS, clean_fuel_type, strip_ws
 from gridrisk.operators import profile
 from gridrisk.operators.grid import CORE_BOX, GridSpec, snap_to_grid, with_cells_within
-from gridrisk.sources.store import stored_table
+from gridrisk.sources.store import ensure_checkpoint_dir, stored_table
 from gridrisk.sources.tables import fire_records
 
 FIRE_COLUMNS = ["fire_number", "date", "latitude", "longitude", "general_cause", "fire_type", "fuel_type", "year"]
@@ -208,11 +208,15 @@ def same_day_fire_distances(spark: SparkSession, data_dir: str) -> DataFrame:
 def fire_distance_summary(spark: SparkSession, data_dir: str, n_bins: int = 50) -> DataFrame:
     """Summary statistics and an equal-width histogram of same-day report distances."""
     d = same_day_pairs(fire_records(spark, data_dir)).select("distance_km")
+    ensure_checkpoint_dir(spark)
+    d = d.checkpoint()
     stats = d.agg(
         F.count(F.lit(1)).cast("double").alias("count"), F.avg("distance_km").alias("mean"),
         F.stddev_samp("distance_km").alias("std"), F.min("distance_km").alias("min"),
-        F.percentile("distance_km", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("_q"),
-        F.max("distance_km").alias("max"))
+        F.max("distance_km").alias("max")).withColumn("_k", F.lit(1))
+    # Both sides are one-row summaries, matched on a constant key.
+    quartiles = profile.exact_quantiles(d, [], "distance_km", [0.25, 0.5, 0.75]).withColumn("_k", F.lit(1))
+    stats = stats.join(quartiles, on="_k", how="left")
     names = ["count", "mean", "std", "min", "25%", "50%", "75%", "max"]
     exprs = [F.col("count"), F.col("mean"), F.col("std"), F.col("min"), F.col("_q")[0], F.col("_q")[1],
              F.col("_q")[2], F.col("max")]

@@ -7,6 +7,7 @@ import random
 from pyspark.sql import functions as F
 
 from gridrisk.operators.neighbours import nearest_distance, nearest_k
+from gridrisk.operators.profile import exact_quantiles
 from gridrisk.operators.ranking import global_rank, hash_rank, date_bucket
 from gridrisk.operators.splits import stratified_quotas
 
@@ -105,3 +106,32 @@ def test_nearest_distance_matches_brute_force(spark):
             assert v is None
         else:
             assert abs(v - want) < 1e-6
+
+
+def test_exact_quantiles_match_numpy(spark):
+    import numpy as np
+
+    rnd = random.Random(3)
+    rows = []
+    for _ in range(400):
+        rows.append(("mixed", rnd.choice([0.0, 0.0, 0.0, rnd.gauss(5, 2), rnd.gauss(-3, 1), rnd.uniform(0, 1e-9)])))
+    rows += [("mixed", 1e12), ("mixed", -1e9), ("mixed", None)]
+    rows += [("geometric", 2.0 ** -k) for k in range(300)]
+    rows += [("constant", 7.5)] * 50 + [("single", 3.25), ("empty", None)]
+    df = spark.createDataFrame(rows, "g string, x double")
+    probs = [0.0, 0.25, 0.5, 0.75, 0.9, 1.0]
+    want = {}
+    for name in {r[0] for r in rows}:
+        xs = [x for gg, x in rows if gg == name and x is not None]
+        if xs:
+            want[name] = list(np.percentile(np.array(xs), [100 * p for p in probs]))
+    # Tiny settings force several narrowing rounds; the coarse sketch forces failed checks.
+    for grid, accuracy, small in [(8, 1000, 20), (40, 10, 10), (1000, 100_000, 10_000)]:
+        got = {r["g"]: r["_q"] for r in exact_quantiles(df, ["g"], "x", probs, grid, accuracy, small).collect()}
+        assert set(got) == set(want)
+        for name, qs in want.items():
+            for a, b in zip(got[name], qs):
+                assert math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-12), (name, grid, got[name], qs)
+    ungrouped = exact_quantiles(df.where(F.col("g") == "mixed"), [], "x", probs, 8, 1000, 20).collect()
+    assert len(ungrouped) == 1
+    assert all(math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-12) for a, b in zip(ungrouped[0]["_q"], want["mixed"]))

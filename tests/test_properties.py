@@ -135,3 +135,35 @@ def test_exact_quantiles_match_numpy(spark):
     ungrouped = exact_quantiles(df.where(F.col("g") == "mixed"), [], "x", probs, 8, 1000, 20).collect()
     assert len(ungrouped) == 1
     assert all(math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-12) for a, b in zip(ungrouped[0]["_q"], want["mixed"]))
+
+
+def test_same_day_pairs_salted_per_day_matches_brute_force(spark):
+    from gridrisk.functions.geo import EARTH_RADIUS_MEAN_KM
+    from gridrisk.plans.fires import same_day_pairs
+
+    rnd = random.Random(11)
+    rows = []
+    # One busy day holding most reports, a few quiet days, repeated reports, a report
+    # without coordinates and two reports at the same point (distance 0).
+    for i in range(120):
+        day = dt.datetime(2016, 5, 1, 13) if i < 90 else dt.datetime(2016, 5, 2 + i % 4, 9)
+        rows.append((f"F{i}", day, 49 + rnd.random() * 10, -120 + rnd.random() * 10))
+    rows += [rows[0], rows[5], ("N1", dt.datetime(2016, 5, 1, 8), None, -118.0),
+             ("Z1", dt.datetime(2016, 5, 3, 8), 50.0, -118.0), ("Z2", dt.datetime(2016, 5, 3, 9), 50.0, -118.0)]
+    df = spark.createDataFrame(rows, "fire_number string, date timestamp, latitude double, longitude double")
+
+    kept = {r[0]: r for r in rows if r[2] is not None}
+    want = {}
+    for a in kept.values():
+        for b in kept.values():
+            if a[0] != b[0] and a[1].date() == b[1].date():
+                p1, p2 = math.radians(a[2]), math.radians(b[2])
+                h = (math.sin((p2 - p1) / 2) ** 2
+                     + math.cos(p1) * math.cos(p2) * math.sin(math.radians(b[3] - a[3]) / 2) ** 2)
+                d = 2 * EARTH_RADIUS_MEAN_KM * math.asin(math.sqrt(h))
+                if d > 0:
+                    want[(a[0], b[0])] = d
+    for block in (4, 4096):
+        got = {(r["fire_a"], r["fire_b"]): r["distance_km"] for r in same_day_pairs(df, block_rows=block).collect()}
+        assert got.keys() == want.keys()
+        assert all(math.isclose(got[k], want[k], rel_tol=1e-9) for k in want)

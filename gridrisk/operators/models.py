@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,12 +24,26 @@ def model_location(spark: SparkSession, name: str, data_dir: str, out_dir: str |
     return f"{checkpoint_dir(spark)}/gridrisk/models/{fingerprint(spark, data_dir)}/{name}"
 
 
+def spread_for_fitting(train: DataFrame, min_rows_per_task: int = 2000) -> DataFrame:
+    """The training rows dealt evenly over the session's cores.
+
+    Iterative learners pass over every partition of their input at each step, and tree
+    learners also ship a statistics buffer per partition and pass. An input left in a
+    few uneven partitions (as a small stored table often is) idles most cores; one cut
+    into tiny partitions spends its time on the buffers. The rows are dealt round-robin
+    into ``min(cores, rows / min_rows_per_task)`` partitions, at least one.
+    """
+    n = train.count()
+    cores = train.sparkSession.sparkContext.defaultParallelism
+    return train.repartition(max(1, min(cores, math.ceil(n / min_rows_per_task))))
+
+
 def fit_or_load(pipeline, train: DataFrame, path: str) -> PipelineModel:
     """Fit and save a pipeline unless a saved fit exists at ``path``."""
     spark = train.sparkSession
     if path_exists(spark, f"{path}/metadata"):
         return PipelineModel.load(path)
-    model = pipeline.fit(train)
+    model = pipeline.fit(spread_for_fitting(train))
     model.write().overwrite().save(path)
     return model
 

@@ -21,6 +21,7 @@ from gridrisk.operators.models import (
     TREE_SETTINGS,
     fit_or_load,
     model_location,
+    spread_for_fitting,
     positive_probability,
     score_store_location,
     store_scores,
@@ -61,7 +62,7 @@ def hash_fold(k: int = 5, seed: int = SEED, keys=("latitude", "longitude", "date
 def out_of_fold(rows: DataFrame, pipeline_for_fold, k: int = 5, parallelism: int = 4) -> DataFrame:
     """Score each fold with a model fitted on the other folds; the fits run concurrently."""
     def one(f: int) -> DataFrame:
-        model = pipeline_for_fold(f).fit(rows.where(F.col("fold") != f))
+        model = pipeline_for_fold(f).fit(spread_for_fitting(rows.where(F.col("fold") != f)))
         return model.transform(rows.where(F.col("fold") == f)).withColumn("score", positive_probability())
 
     with ThreadPoolExecutor(parallelism) as pool:
@@ -141,7 +142,7 @@ def grid_search_cv(spark: SparkSession, data_dir: str, k: int = 5, parallelism:
 
     def evaluate(task):
         (t, d, l), f = task
-        model = forest(t, d, l).fit(rows.where(F.col("fold") != f))
+        model = forest(t, d, l).fit(spread_for_fitting(rows.where(F.col("fold") != f)))
         scored = model.transform(rows.where(F.col("fold") == f)).withColumn("score", positive_probability())
         return (t, d, l), _macro_f1(scored)
 
@@ -187,7 +188,7 @@ def boosting_cv_early_stop(spark: SparkSession, data_dir: str, k: int = 5, patie
         def one(f):
             gbt = GBTClassifier(featuresCol="features", labelCol="fire", maxIter=budget, maxDepth=d, stepSize=r,
                                 seed=SEED, **TREE_SETTINGS)
-            model = gbt.fit(rows.where(F.col("fold") != f))
+            model = gbt.fit(spread_for_fitting(rows.where(F.col("fold") != f)))
             return {x["round"]: x["auc"] for x in _round_aucs(model, rows.where(F.col("fold") == f), DAY_KEY)
                     .collect()}
         curves = [one(f) for f in range(k)]

@@ -27,24 +27,29 @@ DAY_KEY = ["date", "latitude", "longitude"]
 INDEX_FILE_PATTERN = r"^(?:processed_)?(.+)_([0-9]{4})\.nc$"
 
 
-def daily_max(readings: DataFrame, grid: GridSpec = CORE_BOX) -> DataFrame:
-    """Daily maximum of each measure per box cell over all levels and hours.
+def daily_readings(readings: DataFrame, grid: GridSpec = CORE_BOX) -> DataFrame:
+    """Daily maximum of each measure per box cell over all levels and hours, for the
+    cell-days that have readings.
 
-    One row per box cell and calendar day, where the calendar is every day with a
-    box reading; a cell-day without readings holds nulls. The reduction is a single
-    aggregation with map-side partial maxima, so a cell delivered many times over
-    (at every level, by every feed) is collapsed before the shuffle.
+    A single aggregation with map-side partial maxima, so a cell delivered many times
+    over (at every level, by every feed) is collapsed before the shuffle.
     """
     box = readings.where(in_box("latitude", "longitude", grid))
-    daily = box.groupBy(F.to_date("time").alias("date"), *CELL).agg(*[F.max(m).alias(m) for m in WEATHER_MEASURES])
-    return fill_calendar(daily, WEATHER_MEASURES)
+    return box.groupBy(F.to_date("time").alias("date"), *CELL).agg(*[F.max(m).alias(m) for m in WEATHER_MEASURES])
+
+
+def daily_max(readings: DataFrame, grid: GridSpec = CORE_BOX) -> DataFrame:
+    """:func:`daily_readings` on every box cell and every day with a box reading; a
+    cell-day without readings holds nulls."""
+    return fill_calendar(daily_readings(readings, grid), WEATHER_MEASURES)
 
 
 def fill_calendar(daily: DataFrame, measures: list[str]) -> DataFrame:
     """Every cell of ``daily`` on every day of ``daily``, its values where present.
 
     The calendar (days with any row) is a bounded list, passed as a scalar subquery
-    and exploded per cell; no join of two data-sized tables."""
+    and exploded per distinct cell; the values are then joined onto that grid by
+    cell-day. ``daily`` is read three times, so it should be a stored table."""
     calendar = daily.select(F.array_sort(F.collect_set("date"))).scalar()
     full = daily.select(*CELL).distinct().select(*CELL, F.explode(calendar).alias("date"))
     return full.join(daily, on=DAY_KEY, how="left").select(*DAY_KEY, *measures)
@@ -55,8 +60,15 @@ def ingest_weather_daily(spark: SparkSession, data_dir: str, out_dir: str | None
 
     Written partitioned by year; a rerun skips years already written.
     """
+    def readings() -> DataFrame:
+        return daily_readings(weather_hourly(spark, data_dir)).withColumn("year", F.year("date"))
+
     def build() -> DataFrame:
-        return daily_max(weather_hourly(spark, data_dir)).withColumn("year", F.year("date"))
+        # The calendar, the cell list and the fill all read the daily maxima; storing them
+        # first means the hourly readings are scanned once.
+        sparse = stored_table(spark, "weather_daily_readings", data_dir, out_dir, readings, "year", incremental=True)
+        return fill_calendar(sparse.select(*DAY_KEY, *WEATHER_MEASURES), WEATHER_MEASURES).withColumn(
+            "year", F.year("date"))
 
     t = stored_table(spark, "weather_daily", data_dir, out_dir, build, "year", incremental=True)
     return t.select(*DAY_KEY, *WEATHER_MEASURES)

@@ -82,6 +82,8 @@ JOBS = {
     "neural_network_scores": modelling.neural_network_scores,
     "train_evaluate_forest": tuning.train_evaluate_forest,
     "stacked_ensemble_scores": tuning.stacked_ensemble_scores,
+    "tree_stack_scores": tuning.tree_stack_scores,
+    "svm_stack_labels": tuning.svm_stack_labels,
     "stacked_with_features": tuning.stacked_with_features,
     "grid_search_cv": tuning.grid_search_cv,
     "boosting_cv_early_stop": tuning.boosting_cv_early_stop,

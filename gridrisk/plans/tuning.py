@@ -7,8 +7,8 @@ import random
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import GBTClassifier, LogisticRegression, MultilayerPerceptronClassifier, \
-    RandomForestClassifier
+from pyspark.ml.classification import DecisionTreeClassifier, GBTClassifier, LinearSVC, LogisticRegression, \
+    MultilayerPerceptronClassifier, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from gridrisk.operators import evaluate as ev
 from gridrisk.operators.features import BOOSTING_SCALED, FOREST_FEATURES, LEAF, NETWORK_SCALED, SLOPE, VEG_TYPE, \
     WIDE, ArrayAssembler, ArrayToVector, CategoryIndicator
-from gridrisk.operators.learners import tree_expression
+from gridrisk.operators.learners import FourierFeatures, tree_expression
 from gridrisk.operators.models import (
     TREE_SETTINGS,
     fit_or_load,
@@ -94,6 +94,85 @@ def stacked_ensemble_scores(spark: SparkSession, data_dir: str, c: float = 10.0,
     return stored.select("latitude", "longitude", "date", "label", "score")
 
 
+STACK_INPUTS = ["ann_Prediction", "rf_Prediction", "svm_Prediction"]
+
+
+def _stack_rows(spark: SparkSession, data_dir: str, k: int) -> DataFrame:
+    """Cell-days with all three stored base scores, their label as ``fire`` and a fold."""
+    m = base_score_matrix(spark, data_dir, ["ann", "rf", "svm"]).dropna(subset=STACK_INPUTS)
+    ensure_checkpoint_dir(spark)
+    return m.withColumn("fold", hash_fold(k)).withColumnRenamed("label", "fire").checkpoint()
+
+
+def tree_stack_pipeline(inputs: list[str], impurity: str = "entropy", depth: int = 10,
+                        seed: int = 61) -> Pipeline:
+    """Decision-tree meta-learner on base-model scores."""
+    return Pipeline(stages=[
+        VectorAssembler(inputCols=inputs, outputCol="features"),
+        DecisionTreeClassifier(featuresCol="features", labelCol="fire", impurity=impurity, maxDepth=depth,
+                               seed=seed, **TREE_SETTINGS)])
+
+
+def tree_stack_scores(spark: SparkSession, data_dir: str, impurity: str = "entropy", depth: int = 10,
+                      k: int = 5) -> DataFrame:
+    """Decision-tree meta-learner (entropy, depth 10) on the stored ann, rf and svm
+    scores, fitted out of fold; its leaf class share is the score of each cell-day."""
+    rows = _stack_rows(spark, data_dir, k)
+    scored = out_of_fold(rows, lambda _f: tree_stack_pipeline(STACK_INPUTS, impurity, depth), k)
+    stored = store_scores(scored.select(*DAY_KEY, "fire", "score"), "tree_stack_oof",
+                          score_store_location(spark, data_dir))
+    return stored.select(*DAY_KEY, F.col("label").alias("fire"), "score")
+
+
+def svm_stack_features(inputs: list[str], gamma: float, n_features: int = 300, seed: int = SEED) -> Pipeline:
+    """Random Fourier features (radial kernel of width ``gamma``) of the base scores as
+    ``rff_vector``. Nothing is fitted: the map follows from the seed."""
+    return Pipeline(stages=[
+        ArrayAssembler(inputCols=inputs, outputCol="features_array"),
+        FourierFeatures(inputCol="features_array", outputCol="rff", gamma=gamma, numFeatures=n_features,
+                        inputSize=len(inputs), seed=seed),
+        ArrayToVector(inputCol="rff", outputCol="rff_vector")])
+
+
+def svm_stack_learner(c: float, n: int, tol: float = 1e-3) -> LinearSVC:
+    """Linear SVM on the Fourier features (``C`` as ``regParam = 1 / (C n)``), weighted by
+    the ``_w`` column. It stops at the relative tolerance 1e-3 usual for kernel SVM
+    solvers; every optimizer step is a pass over the rows."""
+    return LinearSVC(featuresCol="rff_vector", labelCol="fire", weightCol="_w", regParam=1.0 / (c * max(n, 1)),
+                     maxIter=200, tol=tol)
+
+
+def svm_stack_labels(spark: SparkSession, data_dir: str, c: float = 0.1, k: int = 5) -> DataFrame:
+    """Kernel SVM meta-learner (C = 0.1, balanced class weights, kernel width 'scale':
+    1 / (inputs x variance of all input values)) on the stored ann, rf and svm scores,
+    fitted out of fold; hard labels.
+
+    The kernel features are computed once for all rows and checkpointed; the folds only
+    fit and apply the linear SVM."""
+    rows = _stack_rows(spark, data_dir, k)
+    flat = rows.select(F.explode(F.array(*STACK_INPUTS)).alias("v"))
+    stats = rows.agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("fire") == 1).alias("n1")).first()
+    var = flat.agg(F.var_pop("v")).first()[0] or 0.0
+    gamma = 1.0 / (len(STACK_INPUTS) * var) if var > 0 else 1.0
+    n, n1 = stats["n"], stats["n1"]
+    # Balanced class weights n / (2 n_c).
+    w = F.when(F.col("fire") == 1, n / (2.0 * max(n1, 1))).otherwise(n / (2.0 * max(n - n1, 1)))
+    weighted = rows.withColumn("_w", w)
+    feats = svm_stack_features(STACK_INPUTS, gamma).fit(weighted).transform(weighted).select(
+        *DAY_KEY, "fire", "fold", "_w", "rff_vector").checkpoint()
+
+    def one(f: int) -> DataFrame:
+        model = svm_stack_learner(c, n).fit(spread_for_fitting(feats.where(F.col("fold") != f)))
+        return model.transform(feats.where(F.col("fold") == f))
+
+    with ThreadPoolExecutor(4) as pool:
+        parts = list(pool.map(one, range(k)))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out.select(*DAY_KEY, "fire", F.col("prediction").cast("int").alias("prediction"))
+
+
 def stacked_with_features(spark: SparkSession, data_dir: str, trees: int = 500, depth: int = 30,
                           k: int = 5) -> DataFrame:
     """Forest on panel features plus the stored ann and rf scores of the holdout, out of fold."""

@@ -66,3 +66,58 @@ def test_preparation_round_trip_and_unseen_category(spark, tmp_path):
     except Exception:
         raised = True
     assert raised
+
+
+def _stack_rows(spark, n=800, seed=9):
+    # Made-up base-model scores; the label is a planted rule on two of them. Some rows
+    # repeat exact scores and some sit on the extremes 0 and 1.
+    rnd = random.Random(seed)
+    rows = []
+    for i in range(n):
+        a, r, s = rnd.random(), rnd.random(), rnd.random()
+        if i % 50 == 0:
+            a, r, s = 1.0, 1.0, 0.0
+        if i % 77 == 0:
+            a, r, s = 0.0, 0.0, 1.0
+        rows.append((i, a, r, s, 1 if a + r > 1.2 else 0, i % 5))
+    return spark.createDataFrame(rows, "id int, ann_Prediction double, rf_Prediction double, "
+                                       "svm_Prediction double, fire int, fold int")
+
+
+def test_tree_stack_out_of_fold_recovers_planted_rule(spark):
+    from gridrisk.plans.tuning import STACK_INPUTS, out_of_fold, tree_stack_pipeline
+
+    rows = _stack_rows(spark)
+    scored = out_of_fold(rows, lambda _f: tree_stack_pipeline(STACK_INPUTS), 5)
+    got = scored.select("id", "fire", "score").collect()
+    assert sorted(r["id"] for r in got) == list(range(800))
+    assert _auc(scored) > 0.95
+
+
+def test_svm_stack_out_of_fold_recovers_planted_rule(spark):
+    from gridrisk.plans.tuning import STACK_INPUTS, svm_stack_features, svm_stack_learner
+
+    rows = _stack_rows(spark).withColumn("_w", F.lit(1.0))
+    rows = svm_stack_features(STACK_INPUTS, gamma=2.0).fit(rows).transform(rows).cache()
+    hits = total = 0
+    for f in range(5):
+        model = svm_stack_learner(c=10.0, n=640).fit(rows.where(F.col("fold") != f))
+        pred = model.transform(rows.where(F.col("fold") == f)).collect()
+        hits += sum(int(r["prediction"]) == r["fire"] for r in pred)
+        total += len(pred)
+    assert total == 800
+    assert hits / total > 0.9
+
+
+def test_stack_jobs_cover_every_fully_scored_cell_day(spark, sf_dir):
+    from gridrisk.plans.evaluation import base_score_matrix
+    from gridrisk.plans.tuning import STACK_INPUTS, svm_stack_labels, tree_stack_scores
+
+    want = sorted(tuple(r) for r in base_score_matrix(spark, sf_dir, ["ann", "rf", "svm"])
+                  .dropna(subset=STACK_INPUTS).select("date", "latitude", "longitude", "label").collect())
+    tree = tree_stack_scores(spark, sf_dir)
+    assert sorted(tuple(r) for r in tree.select("date", "latitude", "longitude", "fire").collect()) == want
+    assert tree.where((F.col("score") < 0) | (F.col("score") > 1) | F.col("score").isNull()).count() == 0
+    svm = svm_stack_labels(spark, sf_dir)
+    assert sorted(tuple(r) for r in svm.select("date", "latitude", "longitude", "fire").collect()) == want
+    assert {r[0] for r in svm.select("prediction").distinct().collect()} <= {0, 1}

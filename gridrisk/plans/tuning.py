@@ -60,9 +60,15 @@ def hash_fold(k: int = 5, seed: int = SEED, keys=("latitude", "longitude", "date
 
 
 def out_of_fold(rows: DataFrame, pipeline_for_fold, k: int = 5, parallelism: int = 4) -> DataFrame:
-    """Score each fold with a model fitted on the other folds; the fits run concurrently."""
+    """Score each fold with a model fitted on the other folds; the fits run concurrently.
+
+    The rows are dealt over the cores once and checkpointed; folds come from a hash, so
+    each fold's training part is a filter that keeps the partitions balanced."""
+    ensure_checkpoint_dir(rows.sparkSession)
+    rows = spread_for_fitting(rows).checkpoint()
+
     def one(f: int) -> DataFrame:
-        model = pipeline_for_fold(f).fit(spread_for_fitting(rows.where(F.col("fold") != f)))
+        model = pipeline_for_fold(f).fit(rows.where(F.col("fold") != f))
         return model.transform(rows.where(F.col("fold") == f)).withColumn("score", positive_probability())
 
     with ThreadPoolExecutor(parallelism) as pool:

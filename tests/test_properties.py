@@ -167,3 +167,17 @@ def test_same_day_pairs_salted_per_day_matches_brute_force(spark):
         got = {(r["fire_a"], r["fire_b"]): r["distance_km"] for r in same_day_pairs(df, block_rows=block).collect()}
         assert got.keys() == want.keys()
         assert all(math.isclose(got[k], want[k], rel_tol=1e-9) for k in want)
+
+
+def test_spread_for_fitting_keeps_rows_and_sizes_partitions(spark):
+    from gridrisk.operators.models import spread_for_fitting
+
+    rows = [(i % 97, float(i)) for i in range(5000)] + [(1, 1.0)] * 7
+    df = spark.createDataFrame(rows, "k int, v double").coalesce(1)
+    cores = spark.sparkContext.defaultParallelism
+    for floor, want in ((2000, min(cores, 3)), (100_000, 1), (1, cores)):
+        out = spread_for_fitting(df, min_rows_per_task=floor)
+        assert out.rdd.getNumPartitions() == want
+        assert sorted(tuple(r) for r in out.collect()) == sorted(rows)
+    empty = spread_for_fitting(df.limit(0))
+    assert empty.rdd.getNumPartitions() == 1 and empty.count() == 0

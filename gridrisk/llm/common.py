@@ -75,3 +75,19 @@ def slices(batch: pa.RecordBatch, column: str, max_bytes: int = 4_000_000):
         size += n
     if start < batch.num_rows:
         yield batch.slice(start)
+
+
+def long_array(values: list[int]):
+    """A constant array column of many integers, kept small in the query plan's source."""
+    return F.split(F.lit(",".join(map(str, values))), ",").cast("array<bigint>") if values else F.array().cast("array<bigint>")
+
+
+def count_below(bounds: list[int], value):
+    """How many of the ascending ``bounds`` are less than ``value``: a binary search in SQL functions."""
+    if not bounds:
+        return F.lit(0)
+    top = 1 << (len(bounds).bit_length() - 1)
+    steps = F.array(*(F.lit(top >> i) for i in range(top.bit_length())))
+    array = long_array(bounds)
+    further = lambda at, step: F.coalesce(F.get(array, at + step - 1) < value, F.lit(False))
+    return F.aggregate(steps, F.lit(0), lambda at, step: F.when(further(at, step), at + step).otherwise(at))

@@ -8,9 +8,10 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridrisk.llm import bpe, language, token_files
+from gridrisk.llm import bpe, decontaminate, fingerprints, language, sharding, token_files
 from gridrisk.llm.common import documents
 from gridrisk.sources.store import checkpoint_dir
+from gridrisk.sources.tables import read_table
 
 
 def byte_vocabulary() -> str:
@@ -39,3 +40,22 @@ def token_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents as wavelet-matrix token files and index them from the files."""
     folder = f"{checkpoint_dir(spark)}/llm/token-files-{uuid.uuid4().hex}"
     return token_files.read_documents(token_files.write_token_files(documents(spark, data_dir), folder, byte_vocabulary()))
+
+
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merkle fingerprints of all documents and of their half-edited texts."""
+    found = fingerprints.fingerprint_edits(documents(spark, data_dir))
+    return found.select("doc_id", "n_chars", F.sha2("edited_text", 256).alias("edited_sha256"), "fingerprint", "edited_fingerprint", "near_edited", "near_next")
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words of every document that lie inside a benchmark window, and the items hit."""
+    found = decontaminate.contamination(documents(spark, data_dir), read_table(spark, data_dir, "benchmark"))
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forty shards of near-equal bytes over all documents."""
+    placed = sharding.shard_documents(documents(spark, data_dir), 40)
+    return placed.select(F.col("id").alias("doc_id"), "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))

@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridrisk.llm import bpe, decontaminate, fingerprints, language, sharding, token_files
+from gridrisk.llm import bpe, decontaminate, fingerprints, jaccard, language, sharding, token_files
 from gridrisk.llm.common import documents
 from gridrisk.sources.store import checkpoint_dir
 from gridrisk.sources.tables import read_table
@@ -59,3 +59,8 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forty shards of near-equal bytes over all documents."""
     placed = sharding.shard_documents(documents(spark, data_dir), 40)
     return placed.select(F.col("id").alias("doc_id"), "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents with a word 5-gram Jaccard similarity of 0.75 or more."""
+    return jaccard.near_duplicates(documents(spark, data_dir)).select("doc_id", "n_shingles", "component_id")

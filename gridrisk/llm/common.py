@@ -91,3 +91,9 @@ def count_below(bounds: list[int], value):
     array = long_array(bounds)
     further = lambda at, step: F.coalesce(F.get(array, at + step - 1) < value, F.lit(False))
     return F.aggregate(steps, F.lit(0), lambda at, step: F.when(further(at, step), at + step).otherwise(at))
+
+
+def sent_if_small(table: DataFrame, rows: int = 500_000) -> DataFrame:
+    """Mark a stored table of narrow rows for broadcast when it has at most ``rows`` rows;
+    a larger one is joined by a shuffle."""
+    return F.broadcast(table) if table.count() <= rows else table

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridrisk.llm.common import stored, text_or_empty
+from gridrisk.llm.common import sent_if_small, stored, text_or_empty
 
 WINDOW = 10
 #: Fingerprints of a benchmark up to which they are sent to every executor (8 bytes each).
@@ -90,6 +90,7 @@ def contamination(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     # Extend: the runs of a document with a hit are compared with the windows themselves.
     near = documents.select("doc_id", text.alias("text"), F.xxhash64(text).alias("text_hash"))
+    hits = sent_if_small(hits)
     near = near.join(hits, near["doc_id"].eqNullSafe(hits["doc_id"]) & (near["text_hash"] == hits["text_hash"]), "left_semi")
     near = near.select("doc_id", "text_hash", words(F.col("text")).alias("w"))
     runs = F.flatten(F.array(*(_runs(F.col("w"), n) for n in lengths)))

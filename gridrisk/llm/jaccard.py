@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridrisk.llm.common import ship_package, slices, stored, text_buffer, text_or_empty
+from gridrisk.llm.common import sent_if_small, ship_package, slices, stored, text_buffer, text_or_empty
 from gridrisk.llm.components import connected_components
 from gridrisk.llm.rolling import BYTE_VALUES, Substrings, mixed
 
@@ -97,10 +97,11 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([part.column("node"), pa.array([s.view(np.int64).tolist() for s in sets], pa.list_(pa.int64()))], ["node", "shingles"])
 
 
-def similar(pairs: DataFrame, nodes: DataFrame, texts: DataFrame) -> DataFrame:
+def similar(pairs: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
     """The pairs (a, b) of nodes whose sets reach the threshold.
 
-    ``nodes`` has node, n and bitmap; ``texts`` gives a text for each node.
+    ``nodes`` has node, n, bitmap and the id and text_hash of the document whose text stands
+    for the node.
     """
     left, right = (nodes.select(F.col("node").alias(x), F.col("n").alias(f"n_{x}"), F.col("bitmap").alias(f"bits_{x}")) for x in "ab")
     sized = pairs.join(left, "a").join(right, "b")
@@ -109,7 +110,8 @@ def similar(pairs: DataFrame, nodes: DataFrame, texts: DataFrame) -> DataFrame:
     total = F.col("n_a") + F.col("n_b")
     likely = stored(sized.where(enough(F.least("n_a", "n_b"))).where(enough(F.floor((total - apart) / 2))).select("a", "b", "n_a", "n_b"), "likely-pairs")
     needed = likely.select(F.col("a").alias("node")).union(likely.select("b")).distinct()
-    sets = stored(texts.join(needed, "node", "left_semi").select("node", "text").mapInArrow(_sets, "node long, shingles array<long>"), "shingle-sets")
+    source = stored(nodes.join(needed, "node", "left_semi").select("id", "text_hash", "node"), "needed-sets")
+    sets = stored(docs.join(sent_if_small(source), ["id", "text_hash"]).select("node", "text").mapInArrow(_sets, "node long, shingles array<long>"), "shingle-sets")
     left, right = (sets.select(F.col("node").alias(x), F.col("shingles").alias(f"set_{x}")) for x in "ab")
     exact = likely.join(left, "a").join(right, "b").where(enough(F.size(F.array_intersect("set_a", "set_b"))))
     return stored(exact.select("a", "b"), "similar-pairs")
@@ -124,7 +126,7 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     their id can't name a group unless it has no other.
     """
     text = text_or_empty()
-    docs = ship_package(documents).select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("text"), F.xxhash64(text).alias("text_hash"))
+    docs = ship_package(documents).select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("text"), F.xxhash64(text).alias("text_hash")).withColumn("id", F.coalesce("doc_id", F.lit((1 << 63) - 1)))
     signed = stored(docs.mapInArrow(_signed, "doc_id long, text_hash long, node long, n long, bitmap array<long>, tiles array<long>"), "signatures")
     worded = signed.where("n > 0")
     chosen = worded.groupBy("node").agg(F.min(F.struct(F.coalesce("doc_id", F.lit((1 << 63) - 1)).alias("id"), "text_hash", "n", "bitmap")).alias("first"))
@@ -132,9 +134,7 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     members = worded.select("node", F.explode("tiles").alias("tile")).distinct()
     heads = members.groupBy("tile").agg(F.min("node").alias("head"), F.max("node").alias("last")).where("head <> last").select("tile", "head")
     shared = stored(members.join(heads, "tile"), "tiles")
-    by_text = docs.withColumn("id", F.coalesce("doc_id", F.lit((1 << 63) - 1))).join(nodes.select("id", "text_hash", "node"), ["id", "text_hash"])
-
-    first = similar(shared.where("node <> head").select(F.col("head").alias("a"), F.col("node").alias("b")).distinct(), nodes, by_text)
+    first = similar(shared.where("node <> head").select(F.col("head").alias("a"), F.col("node").alias("b")).distinct(), nodes, docs)
     joined = connected_components(first)
     placed = shared.join(joined, "node", "left").select("tile", "node", F.coalesce("component", "node").alias("component"))
     mixed_tiles = placed.groupBy("tile").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high").select("tile")
@@ -142,7 +142,7 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     other = placed.select("tile", F.col("node").alias("b"), F.col("component").alias("component_b"), F.col("n").alias("n_b"))
     fits = (100 * F.least("n", "n_b") >= PERCENT * F.greatest("n", "n_b")) & (F.col("component") < F.col("component_b"))
     open_pairs = placed.withColumnRenamed("node", "a").join(other, "tile").where(fits).select("a", "b").distinct()
-    second = similar(open_pairs, nodes, by_text)
+    second = similar(open_pairs, nodes, docs)
     groups = connected_components(first.union(second))
 
     grouped = nodes.select("node", "id").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))

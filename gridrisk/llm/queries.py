@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridrisk.llm import bpe, decontaminate, fingerprints, jaccard, language, sharding, token_files
+from gridrisk.llm import bpe, decontaminate, fingerprints, jaccard, language, repeats, sharding, token_files
 from gridrisk.llm.common import documents
 from gridrisk.sources.store import checkpoint_dir
 from gridrisk.sources.tables import read_table
@@ -64,3 +64,9 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents with a word 5-gram Jaccard similarity of 0.75 or more."""
     return jaccard.near_duplicates(documents(spark, data_dir)).select("doc_id", "n_shingles", "component_id")
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document once strings of 400 bytes that occur again are cut out."""
+    found = repeats.remove_repeats(documents(spark, data_dir), 400)
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

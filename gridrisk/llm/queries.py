@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridrisk.llm import bpe, decontaminate, fingerprints, jaccard, language, repeats, sharding, token_files
+from gridrisk.llm import bpe, decontaminate, fingerprints, html_text, jaccard, language, repeats, sharding, token_files, toxicity
 from gridrisk.llm.common import documents
 from gridrisk.sources.store import checkpoint_dir
 from gridrisk.sources.tables import read_table
@@ -69,4 +69,17 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document once strings of 400 bytes that occur again are cut out."""
     found = repeats.remove_repeats(documents(spark, data_dir), 400)
-    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+    return found.select("doc_id", "cut.n_bytes", "cut.n_removed", "cut.n_spans", F.sha2("cut.kept", 256).alias("kept_sha256"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every web page."""
+    return html_text.extract(read_table(spark, data_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity score of every document; a fifth of the labels is held out of training."""
+    docs = documents(spark, data_dir).select("doc_id", "text")
+    labels = read_table(spark, data_dir, "labels").select("doc_id", "toxic").where(fold(5) != 0)
+    machine = toxicity.train(docs.join(labels, "doc_id"))
+    return toxicity.score(docs, machine).select("doc_id", (fold(5) == 0).alias("held_out"), "score", "predicted")

@@ -126,27 +126,32 @@ def kept_bytes(text: bytes, spans: list[dict] | None) -> tuple[bytes, int]:
     return np.frombuffer(text, np.uint8)[~gone].tobytes(), runs
 
 
+@F.arrow_udf("struct<kept binary, n_bytes long, n_removed long, n_spans long>")
+def _cut_out(texts: pa.Array, spans: pa.Array) -> pa.Array:
+    raw = [t.encode() for t in texts.to_pylist()]
+    kept = [kept_bytes(t, s) for t, s in zip(raw, spans.to_pylist(), strict=True)]
+    size = np.array([len(t) for t in raw], np.int64)
+    left = np.array([len(k) for k, _ in kept], np.int64)
+    return pa.StructArray.from_arrays([pa.array([k for k, _ in kept], pa.binary()), pa.array(size), pa.array(size - left), pa.array([n for _, n in kept], pa.int64())],
+                                      ["kept", "n_bytes", "n_removed", "n_spans"])
+
+
 def remove_repeats(documents: DataFrame, length: int = 400) -> DataFrame:
     """Cut every byte out that lies in a string of ``length`` bytes which starts anywhere else
     too, in the same text or another.
 
-    Returns a row for every row: doc_id, text_hash, kept (binary: a cut can fall inside a
+    Returns every row with its columns and ``cut``: kept (binary, as a cut can fall inside a
     character), n_bytes, n_removed and n_spans (removed runs). Null texts are empty; texts
     shorter than ``length`` stay whole; of equal long texts nothing stays.
     """
     docs = keyed(documents)
-    spans = repeated_spans(docs, length)
+    with_spans = docs.join(sent_if_small(repeated_spans(docs, length), 200_000), KEY, "left")
+    return with_spans.select(*documents.columns, _cut_out("text", "spans").alias("cut"))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch, "text"):
-                raw = [t.encode() for t in part.column("text").to_pylist()]
-                kept = [kept_bytes(t, s) for t, s in zip(raw, part.column("spans").to_pylist(), strict=True)]
-                size = np.array([len(t) for t in raw], np.int64)
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), part.column("text_hash"), pa.array([k for k, _ in kept], pa.binary()), pa.array(size),
-                     pa.array(size - np.array([len(k) for k, _ in kept], np.int64)), pa.array([n for _, n in kept], pa.int64())],
-                    ["doc_id", "text_hash", "kept", "n_bytes", "n_removed", "n_spans"])
 
-    with_spans = docs.join(sent_if_small(spans, 200_000), KEY, "left").select(F.col("doc_id").cast("long").alias("doc_id"), "text_hash", "text", "spans")
-    return with_spans.mapInArrow(run, "doc_id long, text_hash long, kept binary, n_bytes long, n_removed long, n_spans long")
+def without_repeats(documents: DataFrame, length: int = 400) -> DataFrame:
+    """Documents with the repeated strings cut out of their text, as UTF-8 (pieces of cut
+    characters go too). Documents of which nothing stays are left out."""
+    cut = remove_repeats(documents, length).where("cut.n_removed = 0 or cut.n_removed < cut.n_bytes")
+    valid = F.replace(F.make_valid_utf8(F.col("cut.kept").cast("string")), F.lit("\ufffd"), F.lit(""))
+    return cut.withColumn("text", F.when(F.col("cut.n_removed") > 0, valid).otherwise(F.col("text"))).select(*documents.columns)

@@ -19,6 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
 from gridrisk.llm.common import sent_if_small, ship_package, slices, stored, text_buffer, text_or_empty
 from gridrisk.llm.rolling import Substrings
@@ -126,7 +127,10 @@ def kept_bytes(text: bytes, spans: list[dict] | None) -> tuple[bytes, int]:
     return np.frombuffer(text, np.uint8)[~gone].tobytes(), runs
 
 
-@F.arrow_udf("struct<kept binary, n_bytes long, n_removed long, n_spans long>")
+CUT = StructType([StructField("kept", BinaryType()), *(StructField(c, LongType()) for c in ("n_bytes", "n_removed", "n_spans"))])
+
+
+@F.arrow_udf(CUT)
 def _cut_out(texts: pa.Array, spans: pa.Array) -> pa.Array:
     raw = [t.encode() for t in texts.to_pylist()]
     kept = [kept_bytes(t, s) for t, s in zip(raw, spans.to_pylist(), strict=True)]

@@ -81,7 +81,7 @@ def signature(shingles: np.ndarray) -> tuple[int, np.ndarray, np.ndarray]:
 
 def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for part in slices(batch, "text"):
+        for part in slices(batch, "text", 1_000_000):
             sets = shingle_sets(*text_buffer(part.column("text")))
             rows = [signature(s) for s in sets]
             longs = lambda values: pa.array([v.tolist() for v in values], pa.list_(pa.int64()))
@@ -92,7 +92,7 @@ def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for part in slices(batch, "text"):
+        for part in slices(batch, "text", 1_000_000):
             sets = shingle_sets(*text_buffer(part.column("text")))
             yield pa.RecordBatch.from_arrays([part.column("node"), pa.array([s.view(np.int64).tolist() for s in sets], pa.list_(pa.int64()))], ["node", "shingles"])
 

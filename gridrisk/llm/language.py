@@ -17,11 +17,13 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from gridrisk.llm.common import ship_package, slices, text_buffer, text_or_empty
 
 DEPTH = 3
 UNDETERMINED = "und"
+FOUND = StructType([StructField("lang_pred", StringType()), StructField("score", DoubleType())])
 
 
 class ContextTrees:
@@ -137,17 +139,16 @@ def identify(documents: DataFrame, trees: ContextTrees) -> DataFrame:
     """
     shared = ship_package(documents).sparkSession.sparkContext.broadcast(trees)
 
-    @F.pandas_udf("struct<lang_pred string, score double>")
-    def predict(parts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        model = shared.value
-        for texts in parts:
-            batch, bits = pa.RecordBatch.from_arrays([pa.array(texts, pa.large_string())], ["text"]), []
-            for part in slices(batch, "text", 2_000_000):
-                data, offsets = text_buffer(part.column("text"))
-                bits.append(model.code_lengths(data, offsets) / np.sqrt(np.maximum(np.diff(offsets), 1))[:, None])
-            bits = np.concatenate(bits) if bits else np.zeros((0, len(model.languages)))
-            share = np.exp2(bits.min(1, keepdims=True) - bits)
-            yield pd.DataFrame({"lang_pred": np.array(model.languages, object)[bits.argmin(1)], "score": 1 / share.sum(1)})
+    @F.arrow_udf(FOUND)
+    def predict(texts: pa.Array) -> pa.Array:
+        model, bits = shared.value, []
+        for part in slices(pa.RecordBatch.from_arrays([texts], ["text"]), "text", 500_000):
+            data, offsets = text_buffer(part.column("text"))
+            bits.append(model.code_lengths(data, offsets) / np.sqrt(np.maximum(np.diff(offsets), 1))[:, None])
+        bits = np.concatenate(bits) if bits else np.zeros((0, len(model.languages)))
+        share = np.exp2(bits.min(1, keepdims=True) - bits)
+        best = pa.array(model.languages, pa.string()).take(pa.array(bits.argmin(1)))
+        return pa.StructArray.from_arrays([best, pa.array(1 / share.sum(1))], ["lang_pred", "score"])
 
     found = documents.withColumn("_found", predict(text_or_empty()))
     letters = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))

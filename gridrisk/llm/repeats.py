@@ -25,6 +25,8 @@ from gridrisk.llm.common import sent_if_small, ship_package, slices, stored, tex
 from gridrisk.llm.rolling import Substrings
 
 NAME = 32
+#: Text bytes whose hashes a task holds at once; each takes some 150 bytes of memory.
+PART = 1_000_000
 KEY = ["doc_key", "text_hash"]
 POSITION_BITS = np.uint64(28)
 
@@ -65,7 +67,7 @@ def window_runs(data: np.ndarray, offsets: np.ndarray, length: int) -> dict[str,
 def _cut(length: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", PART):
                 found = window_runs(*text_buffer(part.column("text")), length)
                 owner = pa.array(found["text"])
                 yield pa.RecordBatch.from_arrays(
@@ -77,7 +79,7 @@ def _cut(length: int):
 def _windows(length: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", PART):
                 data, offsets = text_buffer(part.column("text"))
                 table = Substrings(data)
                 for i, runs in enumerate(part.column("runs").to_pylist()):

@@ -12,14 +12,14 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable
 from itertools import combinations
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 from gridrisk.llm.common import ship_package, slices, text_or_empty
 
@@ -29,7 +29,7 @@ LANDMARKS = 400
 #: Share of harmless training sentences that may lie beyond the boundary.
 FALSE_ALARMS = 0.0005
 LONGEST = 16
-KEPT_WORDS = 500_000
+KEPT_WORDS = 300_000
 _NO_LETTER = re.compile(r"[\W\d_]+")
 _SPACED = re.compile(r"(?<!\w)\w(?:[^\w\n]\w){2,}(?!\w)")
 
@@ -201,12 +201,13 @@ def score(documents: DataFrame, machine: WordMachine) -> DataFrame:
     """
     shared = ship_package(documents).sparkSession.sparkContext.broadcast((machine.weights, machine.offset))
 
-    @F.pandas_udf("double")
-    def worst(columns: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        model = WordMachine(*shared.value)
-        for texts in columns:
-            batch = pa.RecordBatch.from_arrays([pa.array(texts, pa.large_string())], ["text"])
-            margins = [model.worst(p.column("text").to_pylist()) for p in slices(batch, "text")]
-            yield pd.Series(1 / (1 + np.exp(-4 * np.concatenate(margins)))) if margins else pd.Series([], dtype=float)
+    models: list[WordMachine] = []  # one per worker, as it remembers the words it has scored
+
+    @F.arrow_udf(DoubleType())
+    def worst(texts: pa.Array) -> pa.Array:
+        if not models:
+            models.append(WordMachine(*shared.value))
+        margins = [models[0].worst(p.column("text").to_pylist()) for p in slices(pa.RecordBatch.from_arrays([texts], ["text"]), "text", 2_000_000)]
+        return pa.array(1 / (1 + np.exp(-4 * np.concatenate(margins)))) if margins else pa.array([], pa.float64())
 
     return documents.withColumn("score", worst(text_or_empty())).withColumn("predicted", (F.col("score") >= 0.5).cast("int"))

@@ -81,5 +81,5 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity score of every document; a fifth of the labels is held out of training."""
     docs = documents(spark, data_dir).select("doc_id", "text")
     labels = read_table(spark, data_dir, "labels").select("doc_id", "toxic").where(fold(5) != 0)
-    machine = toxicity.train(docs.join(labels, "doc_id"))
+    machine = toxicity.train(docs, labels)
     return toxicity.score(docs, machine).select("doc_id", (fold(5) == 0).alias("held_out"), "score", "predicted")

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
-from gridrisk.llm.common import ship_package, slices, text_or_empty
+from gridrisk.llm.common import sent_if_small, ship_package, slices, stored, text_or_empty
 
 DECAY = 0.7
 LETTERS = 28  # a word's edge, a to z, and one class for all other letters
@@ -180,14 +180,16 @@ def _squared_hinge(x: np.ndarray, y: np.ndarray, penalty: float) -> np.ndarray:
     return w
 
 
-def train(labelled: DataFrame, rows_per_label: int = 2500) -> WordMachine:
-    """Fit on at most about ``rows_per_label`` texts of each label (column ``toxic``), drawn
-    by a hash of the text. Rows without label or text are skipped."""
-    labelled = labelled.where("toxic in (0, 1) and text is not null").select("text", "toxic")
-    sizes = {r["toxic"]: r["count"] for r in labelled.groupBy("toxic").count().collect()}
-    draw = F.pmod(F.xxhash64("text"), F.lit(1_000_000))
+def train(documents: DataFrame, labels: DataFrame, rows_per_label: int = 2500) -> WordMachine:
+    """Fit on the texts of at most about ``rows_per_label`` labels of each kind (``doc_id``,
+    ``toxic``), drawn by a hash of the id. Labels of no or another value, and those without a
+    text, are skipped. Only the drawn texts leave the scan of the documents."""
+    labels = labels.where("toxic in (0, 1)").select("doc_id", "toxic")
+    sizes = {r["toxic"]: r["count"] for r in labels.groupBy("toxic").count().collect()}
+    draw = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000))
     share = lambda label: int(1_000_000 * min(1.0, rows_per_label / sizes.get(label, 1)))
-    drawn = labelled.where(draw < F.when(F.col("toxic") == 1, share(1)).otherwise(share(0)))
+    chosen = stored(labels.where(draw < F.when(F.col("toxic") == 1, share(1)).otherwise(share(0))), "drawn-labels")
+    drawn = documents.where("text is not null").select("doc_id", "text").join(sent_if_small(chosen), "doc_id")
     lines = drawn.select("toxic", F.explode(F.split("text", r"(?<=[.!?])\s+|\n")).alias("sentence")).where("length(sentence) > 2")
     rows = lines.groupBy("sentence").agg(F.min("toxic").alias("toxic")).toPandas().sort_values("sentence")
     return fit(dict(zip(rows["sentence"], rows["toxic"].astype(int))))

@@ -14,4 +14,4 @@ Layout:
     streaming  incremental versions of the daily reductions
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

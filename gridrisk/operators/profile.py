@@ -30,16 +30,15 @@ def crosstab_full(df: DataFrame, row: str, col: str, count_name: str = "n") -> D
     """Counts for every pair of a ``row`` value and a ``col`` value occurring in ``df``,
     zeros included, in long form. Null keys are dropped first.
 
-    Built as a pivot (the column domain is a small category set) and an unpivot back.
+    Counted by both keys; the zeros come from pairing the two lists of distinct values,
+    which are category names.
     """
     kept = df.where(F.col(row).isNotNull() & F.col(col).isNotNull())
-    wide = kept.groupBy(row).pivot(col).count().fillna(0)
-    values = [c for c in wide.columns if c != row]
-    if not values:
-        return kept.select(row, col, F.lit(0).cast("long").alias(count_name)).limit(0)
-    long = wide.unpivot([row], values, "_col", count_name)
-    col_type = dict(kept.dtypes)[col]
-    return long.select(row, F.col("_col").cast(col_type).alias(col), F.col(count_name).cast("long").alias(count_name))
+    counts = kept.groupBy(row, col).agg(F.count(F.lit(1)).alias(count_name))
+    lists = counts.agg(F.collect_set(row).alias("_rows"), F.collect_set(col).alias("_cols"))
+    pairs = lists.select(F.explode("_rows").alias(row), "_cols").select(row, F.explode("_cols").alias(col))
+    return pairs.join(counts, [row, col], "left").select(
+        row, col, F.coalesce(F.col(count_name), F.lit(0)).cast("long").alias(count_name))
 
 
 def category_shares(df: DataFrame, category: str, count_name: str = "n") -> DataFrame:

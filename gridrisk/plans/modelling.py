@@ -51,8 +51,9 @@ from gridrisk.sources.tables import PANEL_MEASURES
 DAY_KEY = ["date", "latitude", "longitude"]
 SCORE_COLUMNS = [*DAY_KEY, "fire", "score"]
 SEED = 42
-# Share of the rows each boosting round is fitted on.
-ROW_SAMPLE = 0.5
+# Least share of the total weight a leaf of a boosted tree holds: with the few, heavily
+# weighted fire rows, smaller leaves memorise single fires.
+LEAF_WEIGHT = 0.02
 
 
 def _before_holdout(df: DataFrame) -> DataFrame:
@@ -183,9 +184,8 @@ def gradient_boosting_scores(spark: SparkSession, data_dir: str, rounds: int = 4
     """Boosted trees (logistic loss) on the full pre-2019 panel with positives weighted by
     negatives / positives; fire probability of every holdout cell-day.
 
-    Each round fits its tree on a seeded half of the rows (stochastic gradient boosting):
-    with the few, heavily weighted fire rows, full-sample rounds memorise them and the
-    holdout ranking gets worse with every round."""
+    Every round is fitted on all rows; leaves of at least LEAF_WEIGHT of the weight keep
+    the trees from memorising the few, heavily weighted fire rows."""
     h = history_features(spark, data_dir)
     train = _before_holdout(h)
     counts = {r["fire"]: r["n"] for r in train.groupBy("fire").agg(F.count(F.lit(1)).alias("n")).collect()}
@@ -193,9 +193,9 @@ def gradient_boosting_scores(spark: SparkSession, data_dir: str, rounds: int = 4
     weighted = train.withColumn("_w", F.when(F.col("fire") == 1, F.lit(pos_weight)).otherwise(F.lit(1.0)))
     prep, _ = _prepared(spark, data_dir, "boosting", BOOSTING_SCALED, train=train)
     gbt = GBTClassifier(featuresCol="features", labelCol="fire", weightCol="_w", maxIter=rounds, maxDepth=depth,
-                        stepSize=rate, lossType="logistic", subsamplingRate=ROW_SAMPLE, seed=SEED,
+                        stepSize=rate, lossType="logistic", minWeightFractionPerNode=LEAF_WEIGHT, seed=SEED,
                         **TREE_SETTINGS)
-    path = model_location(spark, f"boosting_{rounds}_{depth}_{rate}_{ROW_SAMPLE}", data_dir)
+    path = model_location(spark, f"boosting_{rounds}_{depth}_{rate}_{LEAF_WEIGHT}", data_dir)
     model = fit_or_load(Pipeline(stages=[gbt]), prep.transform(weighted), path)
     scored = model.transform(prep.transform(_holdout(h))).withColumn("score", positive_probability())
     return _score_and_store(spark, data_dir, "xgb", scored)
@@ -214,7 +214,8 @@ def rbf_svm_labels(spark: SparkSession, data_dir: str, c: float = 10.0, gamma: f
         FourierFeatures(inputCol="features_array", outputCol="rff", gamma=gamma, numFeatures=n_features,
                         inputSize=len(names), seed=SEED),
         ArrayToVector(inputCol="rff", outputCol="rff_vector"),
-        LinearSVC(featuresCol="rff_vector", labelCol="fire", weightCol="_w", regParam=1.0 / (c * n), maxIter=200),
+        LinearSVC(featuresCol="rff_vector", labelCol="fire", weightCol="_w", regParam=1.0 / (c * n),
+                  standardization=False, maxIter=200),
     ]
     model = fit_or_load(Pipeline(stages=stages), prep.transform(train.withColumn("_w", w)),
                         model_location(spark, f"svm_{c}_{gamma}_{n_features}", data_dir))

@@ -86,9 +86,10 @@ def stacked_ensemble_scores(spark: SparkSession, data_dir: str, c: float = 10.0,
         subset=["ann_Prediction", "rf_Prediction", "svm_Prediction"])
     ensure_checkpoint_dir(spark)
     rows = m.withColumn("fold", hash_fold(k)).withColumnRenamed("label", "fire").checkpoint()
-    n = rows.count()
+    sizes = {r["fold"]: r["count"] for r in rows.groupBy("fold").count().collect()}
 
-    def pipe(_f: int) -> Pipeline:
+    def pipe(f: int) -> Pipeline:
+        n = sum(size for fold, size in sizes.items() if fold != f)  # the rows this fit sees
         return Pipeline(stages=[
             VectorAssembler(inputCols=["ann_Prediction", "rf_Prediction", "svm_Prediction"], outputCol="features"),
             LogisticRegression(featuresCol="features", labelCol="fire", regParam=1.0 / (c * max(n, 1)),
@@ -145,7 +146,7 @@ def svm_stack_learner(c: float, n: int, tol: float = 1e-3) -> LinearSVC:
     the ``_w`` column. It stops at the relative tolerance 1e-3 usual for kernel SVM
     solvers; every optimizer step is a pass over the rows."""
     return LinearSVC(featuresCol="rff_vector", labelCol="fire", weightCol="_w", regParam=1.0 / (c * max(n, 1)),
-                     maxIter=200, tol=tol)
+                     standardization=False, maxIter=200, tol=tol)
 
 
 def svm_stack_labels(spark: SparkSession, data_dir: str, c: float = 0.1, k: int = 5) -> DataFrame:
@@ -188,18 +189,17 @@ def stacked_with_features(spark: SparkSession, data_dir: str, trees: int = 500,
         F.max(F.when(F.col("model") == "rf", F.col("score"))).alias("rf_score"))
     ensure_checkpoint_dir(spark)
     rows = h.join(s.dropna(), on=DAY_KEY, how="inner").withColumn("fold", hash_fold(k)).checkpoint()
+    # One encoder for all folds: a code found in one fold only must be known to the others.
+    rows = CategoryIndicator(inputCol=VEG_TYPE, outputCol="one_hot").fit(rows).transform(rows)
     inputs = [*WIDE, "fire_count_past_10Days", "one_hot", LEAF, SLOPE, "ann_score", "rf_score"]
 
     def pipe(f: int) -> Pipeline:
         return Pipeline(stages=[
-            CategoryIndicator(inputCol=VEG_TYPE, outputCol="one_hot"),
             ArrayAssembler(inputCols=inputs, outputCol="features_array"),
             ArrayToVector(inputCol="features_array", outputCol="features"),
             RandomForestClassifier(featuresCol="features", labelCol="fire", numTrees=trees, maxDepth=depth,
                                    featureSubsetStrategy="sqrt", seed=SEED + f, **TREE_SETTINGS)])
 
-    # Categories are fitted per fold on its training part; a code seen only in the
-    # scored fold would stop the job, so the encoder sees all used rows' codes.
     scored = out_of_fold(rows, pipe, k)
     stored = store_scores(scored.select(*DAY_KEY, "fire", "score"), "rf_stack_oof",
                           score_store_location(spark, data_dir))
@@ -215,7 +215,7 @@ def grid_search_cv(spark: SparkSession, data_dir: str, k: int = 5, parallelism:
     """Random-forest grid (trees 200, 400, 800 x depth 5, 10, 20 x leaf 1, 2) by mean macro
     F1 over five stratified folds at threshold 0.5; the best is refitted and saved."""
     ensure_checkpoint_dir(spark)
-    rows = fold_column(training_rows(spark, data_dir), k, SEED).checkpoint()
+    rows = spread_for_fitting(fold_column(training_rows(spark, data_dir), k, SEED)).checkpoint()
     grid = [(t, d, l) for t in (200, 400, 800) for d in (5, 10, 20) for l in (1, 2)]
 
     def forest(t, d, l, seed=SEED):
@@ -226,14 +226,22 @@ def grid_search_cv(spark: SparkSession, data_dir: str, k: int = 5, parallelism:
                                                        **TREE_SETTINGS)])
 
     def evaluate(task):
-        (t, d, l), f = task
-        model = forest(t, d, l).fit(spread_for_fitting(rows.where(F.col("fold") != f)))
-        scored = model.transform(rows.where(F.col("fold") == f)).withColumn("score", positive_probability())
-        return (t, d, l), _macro_f1(scored)
-
-    tasks = [(g, f) for g in grid for f in range(k)]
+        """The three forest sizes of one depth, leaf size and fold. Trees are independent, so
+        forests of 200, 200 and 400 trees, averaged by size, make those of 400 and 800."""
+        d, l, f = task
+        held, score, out, trees = rows.where(F.col("fold") == f).select("fire", *FOREST_FEATURES), F.lit(0.0), [], 0
+        for i, t in enumerate((200, 200, 400)):
+            model = forest(t, d, l, SEED + i).fit(rows.where(F.col("fold") != f))
+            held = model.transform(held).withColumn(f"p{i}", positive_probability()).select(
+                "fire", *FOREST_FEATURES, *(f"p{j}" for j in range(i + 1)))
+            score, trees = score + t * F.col(f"p{i}"), trees + t
+            out.append(((trees, d, l), score / trees))
+        held = held.select("fire", *(s.alias(f"score{i}") for i, (_, s) in enumerate(out))).checkpoint()
+        return [(g, _macro_f1(held.select("fire", F.col(f"score{i}").alias("score")))) for i, (g, _) in enumerate(out)]
+
+    tasks = [(d, l, f) for d in (5, 10, 20) for l in (1, 2) for f in range(k)]
     with ThreadPoolExecutor(parallelism) as pool:
-        results = list(pool.map(evaluate, tasks))
+        results = [x for found in pool.map(evaluate, tasks) for x in found]
     means = {g: sum(v for gg, v in results if gg == g) / k for g in grid}
     best = max(grid, key=lambda g: (means[g], -grid.index(g)))
     fit_or_load(forest(*best), rows, model_location(spark, f"forest_grid_best_{best[0]}_{best[1]}_{best[2]}",

@@ -13,7 +13,8 @@ import tempfile
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.utils import AnalysisException
+
+from gridrisk import __version__
 
 _LOCAL_WORKSPACE: dict[str, str] = {}
 
@@ -29,6 +30,16 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    p, fs = _hadoop_path(spark, path)
+    return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isDirectory())
+
+
+def path_key(path: str) -> str:
+    """Short digest of a path, for naming what belongs to it."""
+    return hashlib.sha1(path.rstrip("/").encode()).hexdigest()[:16]
+
+
 def list_dir(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries of a folder; empty when it does not exist."""
     p, fs = _hadoop_path(spark, path)
@@ -74,7 +85,8 @@ _FINGERPRINTS: dict[tuple, str] = {}
 
 
 def fingerprint(spark: SparkSession, *paths: str) -> str:
-    """Short digest of input folders: their paths, file sizes and modification times.
+    """Short digest of this package's version and of input folders: their paths, file sizes
+    and modification times. Tables and models of another version are not reused.
 
     Computed once per Spark application and input: inputs are taken not to change
     while one application runs.
@@ -86,7 +98,7 @@ def fingerprint(spark: SparkSession, *paths: str) -> str:
 
 
 def _fingerprint(spark: SparkSession, *paths: str) -> str:
-    h = hashlib.sha1()
+    h = hashlib.sha1(__version__.encode())
     for path in paths:
         h.update(path.encode())
         p, fs = _hadoop_path(spark, path)
@@ -142,14 +154,11 @@ def existing_partitions(spark: SparkSession, path: str, column: str) -> list[str
 def write_new_partitions(df: DataFrame, path: str, column: str) -> DataFrame:
     """Write the partitions of ``column`` that are not yet stored; keep existing ones.
 
-    A finished table (with its success marker) is read as it is. A rerun after a
-    failure skips the partitions a previous run finished. Partition
-    folders appear only when the write job commits, and dynamic overwrite leaves the
-    other partitions untouched.
+    A rerun, after a failure or with more input, writes only the missing partitions.
+    Partition folders appear only when the write job commits, and dynamic overwrite
+    leaves the other partitions untouched.
     """
     spark = df.sparkSession
-    if is_complete(spark, path):
-        return spark.read.parquet(path)
     done = existing_partitions(spark, path, column)
     todo = df if not done else df.where(~df[column].cast("string").isin(done))
     (todo.write.mode("overwrite")
@@ -168,18 +177,12 @@ def stored_table(spark: SparkSession, table: str, data_dir: str, out_dir: str |
     ``build`` is only called when the table has to be written, so the plans upstream
     of a stored table are not even constructed. With ``incremental`` the table is
     written partition by partition of ``partition_by`` and a rerun skips partitions
-    already written.
+    already written. A table in ``out_dir`` can meet new input there, so its missing
+    partitions are looked for on every run; the workspace has a folder for each input.
     """
     path = table_location(spark, table, data_dir, out_dir)
-    if is_complete(spark, path):
+    if is_complete(spark, path) and not (incremental and out_dir):
         return spark.read.parquet(path)
     if incremental:
         return write_new_partitions(build(), path, partition_by)
     return write_once(build(), path, [partition_by] if partition_by else None)
-
-
-def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None

@@ -17,24 +17,32 @@ from pyspark.sql import functions as F
 from gridrisk.operators.grid import CORE_BOX, in_box, snap_to_grid
 from gridrisk.functions.geo import add_360_if_negative
 from gridrisk.plans.ingest import fill_calendar
-from gridrisk.sources.store import checkpoint_dir, ensure_checkpoint_dir, fingerprint, is_complete, \
-    mark_complete, path_exists
+from gridrisk.sources.store import checkpoint_dir, ensure_checkpoint_dir, is_complete, \
+    is_folder, mark_complete, path_exists, path_key
 from gridrisk.sources.tables import WEATHER_MEASURES, nan_to_null, table_path
 
+# Files a micro-batch takes at most; each batch rewrites the years it touches.
+FILES_PER_BATCH = 200
+
 DAY_KEY = ["date", "latitude", "longitude"]
 
 
 def _stream_paths(spark: SparkSession, name: str, data_dir: str, out_dir: str | None) -> tuple[str, str]:
+    """Result table and progress folder of a stream. They belong to the input's path and not
+    to its present files, so that a restart reads only what was added since."""
     base = (f"{out_dir.rstrip('/')}/streams/{name}" if out_dir
-            else f"{checkpoint_dir(spark)}/gridrisk/streams/{name}/{fingerprint(spark, data_dir)}")
+            else f"{checkpoint_dir(spark)}/gridrisk/streams/{name}/{path_key(data_dir)}")
     return f"{base}/table", f"{base}/checkpoint"
 
 
 def _source(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """The table's files in ``data_dir`` as a stream of appended rows."""
-    schema = spark.read.parquet(table_path(data_dir, table)).schema
-    return (spark.readStream.schema(schema).option("pathGlobFilter", f"{table}*.parquet")
-            .option("maxFilesPerTrigger", 1).parquet(data_dir))
+    """The table's files as a stream of appended rows: the files of its folder, or, when the
+    table is a single file, all files of ``data_dir`` that begin with its name."""
+    path = table_path(data_dir, table)
+    stream = spark.readStream.schema(spark.read.parquet(path).schema).option("maxFilesPerTrigger", FILES_PER_BATCH)
+    if is_folder(spark, path):
+        return stream.parquet(path)
+    return stream.option("pathGlobFilter", f"{table}*.parquet").parquet(data_dir)
 
 
 def merge_daily_max(batch: DataFrame, table: str) -> None:

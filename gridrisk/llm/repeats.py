@@ -7,16 +7,20 @@ happen on runs:
 
 1. a run whose 32-byte string is named by no other run holds no repeated window;
 2. a run whose whole content occurs again holds only repeated windows;
-3. only where runs share the string but not the content, at the edges of repeated passages,
-   the windows themselves are ranked by their hash and the unique ones dropped.
+3. only runs that share the string but not the content, at the edges of repeated passages,
+   are cut into blocks of windows at equal distances from the string. The bytes common to a
+   block's windows now name it, and the same two rules decide; what is still open is cut into
+   single windows.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructField, StructType
@@ -28,6 +32,9 @@ NAME = 32
 #: Text bytes whose hashes a task holds at once; each takes some 150 bytes of memory.
 PART = 1_000_000
 KEY = ["doc_key", "text_hash"]
+#: Windows per block where runs are cut further; the last cut must be 1.
+STEPS = (16, 1)
+PIECE = "doc_key long, text_hash long, first int, last int, anchor int, name long, content long"
 POSITION_BITS = np.uint64(28)
 
 
@@ -45,10 +52,10 @@ def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
 
 def window_runs(data: np.ndarray, offsets: np.ndarray, length: int) -> dict[str, np.ndarray]:
     """Runs of windows that name the same string: text number, first and last window start
-    in it, hash of the string and hash of the run's whole content."""
+    and start of the string in it, hash of the string and hash of the run's whole content."""
     starts = np.repeat(np.arange(len(offsets) - 1), np.maximum(np.diff(offsets) - length + 1, 0))
     if not len(starts):
-        return {k: np.zeros(0, np.int64) for k in ("text", "first", "last", "name", "content")}
+        return {k: np.zeros(0, np.int64) for k in ("text", "first", "last", "anchor", "name", "content")}
     counts = np.maximum(np.diff(offsets) - length + 1, 0)
     windows = np.arange(len(starts)) - np.repeat(np.cumsum(counts) - counts, counts) + offsets[:-1][starts]
     table = Substrings(data)
@@ -61,7 +68,29 @@ def window_runs(data: np.ndarray, offsets: np.ndarray, length: int) -> dict[str,
     last = np.concatenate([change, [len(windows)]]) - 1
     text, a, b = starts[first], windows[first], windows[last]
     where = (named[first] & ((np.uint64(1) << POSITION_BITS) - np.uint64(1))).astype(np.int64)
-    return {"text": text, "first": a - offsets[text], "last": b - offsets[text], "name": names[where].view(np.int64), "content": table.hashes(a, b + length).view(np.int64)}
+    return {"text": text, "first": a - offsets[text], "last": b - offsets[text], "anchor": where - offsets[text], "name": names[where].view(np.int64), "content": table.hashes(a, b + length).view(np.int64)}
+
+
+def blocks(data: np.ndarray, starts: np.ndarray, first: np.ndarray, last: np.ndarray, anchor: np.ndarray, length: int, step: int) -> dict[str, np.ndarray]:
+    """Cut runs into blocks of up to ``step`` windows; ``starts`` holds each run's text start.
+
+    Borders lie at multiples of ``step`` bytes before the run's string, so equal windows fall
+    into blocks named by the same bytes. Returns the run of each block beside its piece.
+    """
+    near, far = anchor - last, anchor - first
+    counts = far // step - near // step + 1
+    run = np.repeat(np.arange(len(first)), counts)
+    border = ((near // step)[run] + np.arange(len(run)) - np.repeat(np.cumsum(counts) - counts, counts)) * step
+    at, a, b = anchor[run], anchor[run] - np.minimum(border + step - 1, far[run]), anchor[run] - np.maximum(border, near[run])
+    table, text = Substrings(data), starts[run]
+    core = table.hashes(text + at - border, text + at - border - step + 1 + length)
+    return {"run": run, "first": a, "last": b, "anchor": at, "name": core.view(np.int64), "content": table.hashes(text + a, text + b + length).view(np.int64)}
+
+
+def _pieces(part: pa.RecordBatch, owner: np.ndarray, found: dict[str, np.ndarray]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays(
+        [*(part.column(k).take(pa.array(owner)) for k in KEY), *(pa.array(found[k].astype(np.int32)) for k in ("first", "last", "anchor")), pa.array(found["name"]), pa.array(found["content"])],
+        [*KEY, "first", "last", "anchor", "name", "content"])
 
 
 def _cut(length: int):
@@ -69,23 +98,20 @@ def _cut(length: int):
         for batch in batches:
             for part in slices(batch, "text", PART):
                 found = window_runs(*text_buffer(part.column("text")), length)
-                owner = pa.array(found["text"])
-                yield pa.RecordBatch.from_arrays(
-                    [*(part.column(k).take(owner) for k in KEY), *(pa.array(found[k].astype(np.int32)) for k in ("first", "last")), pa.array(found["name"]), pa.array(found["content"])],
-                    [*KEY, "first", "last", "name", "content"])
+                yield _pieces(part, found["text"], found)
     return run
 
 
-def _windows(length: int):
+def _cut_further(length: int, step: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text", PART):
                 data, offsets = text_buffer(part.column("text"))
-                table = Substrings(data)
-                for i, runs in enumerate(part.column("runs").to_pylist()):
-                    at = np.unique(np.concatenate([np.arange(r["first"], r["last"] + 1) for r in runs]))
-                    ranks = table.hashes(at + offsets[i], at + offsets[i] + length)
-                    yield pa.RecordBatch.from_arrays([*(pa.array(np.full(len(at), part.column(k)[i].as_py())) for k in KEY), pa.array(at.astype(np.int32)), pa.array(ranks.view(np.int64))], [*KEY, "at", "rank"])
+                owner = np.repeat(np.arange(part.num_rows), pc.list_value_length(part.column("runs")).to_numpy(zero_copy_only=False))
+                runs = part.column("runs").flatten()
+                first, last, anchor = (pc.struct_field(runs, k).to_numpy(zero_copy_only=False).astype(np.int64) for k in ("first", "last", "anchor"))
+                found = blocks(data, offsets[owner], first, last, anchor, length, step)
+                yield _pieces(part, owner[found["run"]], found)
     return run
 
 
@@ -102,20 +128,27 @@ def repeated_spans(documents: DataFrame, length: int) -> DataFrame:
     (start, end) byte ranges that may overlap. Texts without repeats have no row.
     """
     texts = documents.select(*KEY, "text")
-    runs = stored(texts.mapInArrow(_cut(length), "doc_key long, text_hash long, first int, last int, name long, content long"), "window-runs")
-    contents = runs.groupBy("name", "content").agg(F.count("*").alias("copies"), F.min(F.struct(*KEY, "first")).alias("one"))
+    pieces, found = texts.mapInArrow(_cut(length), PIECE), []
+    for step in STEPS:
+        marked = _marked(stored(pieces, "window-runs"))
+        found.append(marked.where("whole"))
+        edges = stored(marked.where("edge").groupBy(*KEY).agg(F.collect_set(F.struct("first", "last", "anchor")).alias("runs")), "edge-runs")
+        pieces = texts.join(sent_if_small(edges), KEY).mapInArrow(_cut_further(length, step), PIECE)
+    windows = stored(pieces.select(*KEY, "first", "last", "content"), "edge-windows")
+    found.append(windows.join(windows.groupBy("content").count().where("count > 1"), "content"))
+    spans = reduce(DataFrame.union, (f.select(*KEY, F.col("first").alias("start"), (F.col("last") + length).alias("end")) for f in found))
+    return stored(spans.groupBy(*KEY).agg(F.collect_list(F.struct("start", "end")).alias("spans")), "repeated-spans")
+
+
+def _marked(pieces: DataFrame) -> DataFrame:
+    """Pieces that may hold repeated windows: ``whole`` if all of them are, ``edge`` if the
+    piece must be cut further. Of equal pieces only one is, for others to be compared with."""
+    contents = pieces.groupBy("name", "content").agg(F.count("*").alias("copies"), F.min(F.struct(*KEY, "first")).alias("one"))
     kinds = contents.groupBy("name").agg(F.count("*").alias("kinds"))
     repeated = contents.join(kinds, "name").where("copies > 1 or kinds > 1")
-    marked = stored(runs.join(repeated, ["name", "content"]).select(*KEY, "first", "last", (F.col("copies") > 1).alias("whole"), (
+    return stored(pieces.join(repeated, ["name", "content"]).select(*KEY, "first", "last", "anchor", (F.col("copies") > 1).alias("whole"), (
         (F.col("kinds") > 1) & ((F.col("copies") == 1) | (F.col("one") == F.struct(*KEY, "first")))).alias("edge")), "repeated-runs")
 
-    edges = stored(marked.where("edge").groupBy(*KEY).agg(F.collect_set(F.struct("first", "last")).alias("runs")), "edge-runs")
-    ranked = stored(texts.join(sent_if_small(edges), KEY).dropDuplicates(KEY).mapInArrow(_windows(length), "doc_key long, text_hash long, at int, rank long"), "window-ranks")
-    again = ranked.groupBy("rank").count().where("count > 1").select("rank")
-    edge = ranked.join(again, "rank").select(*KEY, F.col("at").alias("start"), (F.col("at") + length).alias("end"))
-    whole = marked.where("whole").select(*KEY, F.col("first").alias("start"), (F.col("last") + length).alias("end"))
-    return stored(whole.union(edge).groupBy(*KEY).agg(F.collect_list(F.struct("start", "end")).alias("spans")), "repeated-spans")
-
 
 def kept_bytes(text: bytes, spans: list[dict] | None) -> tuple[bytes, int]:
     """The bytes outside all spans, and the number of separate removed runs."""

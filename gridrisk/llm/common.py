@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 import shutil
 import tempfile
 import uuid
@@ -64,8 +65,18 @@ def text_buffer(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
-def slices(batch: pa.RecordBatch, column: str, max_bytes: int = 4_000_000):
+def return_memory() -> None:
+    """Give freed memory back to the system. Python workers outlive their tasks, and would
+    otherwise hold the most that any earlier task needed."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only in the GNU C library
+    if trim:
+        trim(0)
+
+
+def slices(batch: pa.RecordBatch, column: str, max_bytes: int = 1_000_000):
     """Cut a batch into runs of rows whose text stays near ``max_bytes`` (one row at least)."""
+    return_memory()
     lengths = np.diff(text_buffer(batch.column(column))[1])
     start, size = 0, 0
     for i, n in enumerate(lengths.tolist()):
@@ -75,6 +86,7 @@ def slices(batch: pa.RecordBatch, column: str, max_bytes: int = 4_000_000):
         size += n
     if start < batch.num_rows:
         yield batch.slice(start)
+    return_memory()
 
 
 def long_array(values: list[int]):

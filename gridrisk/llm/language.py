@@ -99,15 +99,16 @@ def context_counts(labelled: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            langs = np.array(batch.column("lang").to_pylist(), object)
-            for lang in sorted(set(langs)):
-                data, offsets = text_buffer(batch.column("text").filter(pa.array(langs == lang)))
-                spaced = np.insert(data, np.repeat(offsets[:-1], DEPTH), 0).astype(np.int64)
-                if len(spaced) <= DEPTH:
-                    continue
-                gram = spaced[:-3] << 24 | spaced[1:-2] << 16 | spaced[2:-1] << 8 | spaced[3:]
-                gram, n = np.unique(gram[spaced[3:] != 0], return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array([lang] * len(gram), pa.string()), pa.array(gram), pa.array(n.astype(np.int64))], ["lang", "gram", "n"])
+            for part in slices(batch, "text"):
+                langs = np.array(part.column("lang").to_pylist(), object)
+                for lang in sorted(set(langs)):
+                    data, offsets = text_buffer(part.column("text").filter(pa.array(langs == lang)))
+                    spaced = np.insert(data, np.repeat(offsets[:-1], DEPTH), 0).astype(np.int64)
+                    if len(spaced) <= DEPTH:
+                        continue
+                    gram = spaced[:-3] << 24 | spaced[1:-2] << 16 | spaced[2:-1] << 8 | spaced[3:]
+                    gram, n = np.unique(gram[spaced[3:] != 0], return_counts=True)
+                    yield pa.RecordBatch.from_arrays([pa.array([lang] * len(gram), pa.string()), pa.array(gram), pa.array(n.astype(np.int64))], ["lang", "gram", "n"])
 
     return labelled.select("lang", text_or_empty().alias("text")).mapInArrow(run, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
 

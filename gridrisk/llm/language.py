@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
-from gridrisk.llm.common import ship_package, slices, text_buffer, text_or_empty
+from gridrisk.llm.common import return_memory, ship_package, slices, text_buffer, text_or_empty
 
 DEPTH = 3
 UNDETERMINED = "und"
@@ -42,17 +42,17 @@ class ContextTrees:
         self.byte_class = np.full(256, len(known), np.int64)
         self.byte_class[known] = np.arange(len(known))
         k = self.k = len(known) + 1
-        window, n = self.byte_class[window], grams["n"].to_numpy(np.float64)
+        window, n = self.byte_class[window], grams["n"].to_numpy(np.float32)
         languages = len(self.languages)
         # Code lengths in bits, [context, next byte class, language], from the empty context down.
-        costs = np.full((1, k, languages), 8.0)
+        costs = np.full((1, k, languages), 8.0, np.float32)
         contexts = np.zeros((k,) * DEPTH, np.int32)
         for depth in range(DEPTH + 1):
             key = np.zeros(len(window), np.int64)
             for j in range(DEPTH - depth, DEPTH):
                 key = key * k + window[:, j]
             seen, at = np.unique(key, return_inverse=True)
-            count = np.zeros((len(seen), k, languages))
+            count = np.zeros((len(seen), k, languages), np.float32)
             np.add.at(count, (at, window[:, DEPTH], code), n)
             total, kinds = count.sum(1, keepdims=True), (count > 0).sum(1, keepdims=True)
             if depth:
@@ -127,7 +127,9 @@ def train(labelled: DataFrame, rows_per_language: int = 1500) -> ContextTrees:
     share = F.lit(False)
     for lang, n in sizes.items():
         share = share | ((F.col("lang") == lang) & (draw < int(1_000_000 * min(1.0, rows_per_language / n))))
-    return ContextTrees(context_counts(labelled.where(share)).toPandas())
+    trees = ContextTrees(context_counts(labelled.where(share)).toPandas())
+    return_memory()
+    return trees
 
 
 def identify(documents: DataFrame, trees: ContextTrees) -> DataFrame:

@@ -23,7 +23,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, LongType, StructField, StructType
+from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField, StructType
 
 from gridrisk.llm.common import sent_if_small, ship_package, slices, stored, text_buffer, text_or_empty
 from gridrisk.llm.rolling import Substrings
@@ -108,8 +108,9 @@ def _cut_further(length: int, step: int):
             for part in slices(batch, "text", PART):
                 data, offsets = text_buffer(part.column("text"))
                 owner = np.repeat(np.arange(part.num_rows), pc.list_value_length(part.column("runs")).to_numpy(zero_copy_only=False))
-                runs = part.column("runs").flatten()
-                first, last, anchor = (pc.struct_field(runs, k).to_numpy(zero_copy_only=False).astype(np.int64) for k in ("first", "last", "anchor"))
+                runs = part.column("runs").flatten().to_numpy(zero_copy_only=False)
+                first = runs >> 32
+                last, anchor = first + (runs >> 16 & 0xFFFF), first + (runs & 0xFFFF)
                 found = blocks(data, offsets[owner], first, last, anchor, length, step)
                 yield _pieces(part, owner[found["run"]], found)
     return run
@@ -124,20 +125,24 @@ def keyed(documents: DataFrame) -> DataFrame:
 def repeated_spans(documents: DataFrame, length: int) -> DataFrame:
     """Parts of each text covered by ``length``-byte strings that also start anywhere else.
 
-    ``documents`` comes from ``keyed``. Returns doc_key, text_hash and spans, an array of
-    (start, end) byte ranges that may overlap. Texts without repeats have no row.
+    ``documents`` comes from ``keyed``; ``length`` is below 65,536. Returns doc_key, text_hash
+    and spans, an array of separate byte ranges, each as start << 32 | end. Texts without
+    repeats have no row.
     """
+    whole_number = lambda c: F.col(c).cast("long")
+    run = F.shiftleft(whole_number("first"), 32) + F.shiftleft(F.col("last") - F.col("first"), 16) + F.col("anchor") - F.col("first")
     texts = documents.select(*KEY, "text")
     pieces, found = texts.mapInArrow(_cut(length), PIECE), []
     for step in STEPS:
         marked = _marked(stored(pieces, "window-runs"))
         found.append(marked.where("whole"))
-        edges = stored(marked.where("edge").groupBy(*KEY).agg(F.collect_set(F.struct("first", "last", "anchor")).alias("runs")), "edge-runs")
+        edges = stored(marked.where("edge").groupBy(*KEY).agg(F.collect_set(run).alias("runs")), "edge-runs")
         pieces = texts.join(sent_if_small(edges), KEY).mapInArrow(_cut_further(length, step), PIECE)
     windows = stored(pieces.select(*KEY, "first", "last", "content"), "edge-windows")
     found.append(windows.join(windows.groupBy("content").count().where("count > 1"), "content"))
-    spans = reduce(DataFrame.union, (f.select(*KEY, F.col("first").alias("start"), (F.col("last") + length).alias("end")) for f in found))
-    return stored(spans.groupBy(*KEY).agg(F.collect_list(F.struct("start", "end")).alias("spans")), "repeated-spans")
+    span = F.shiftleft(whole_number("first"), 32) + F.col("last") + length
+    spans = reduce(DataFrame.union, (f.select(*KEY, span.alias("span")) for f in found))
+    return stored(spans.groupBy(*KEY).agg(F.collect_list("span").alias("spans")).withColumn("spans", _merged("spans")), "repeated-spans")
 
 
 def _marked(pieces: DataFrame) -> DataFrame:
@@ -150,16 +155,27 @@ def _marked(pieces: DataFrame) -> DataFrame:
         (F.col("kinds") > 1) & ((F.col("copies") == 1) | (F.col("one") == F.struct(*KEY, "first")))).alias("edge")), "repeated-runs")
 
 
-def kept_bytes(text: bytes, spans: list[dict] | None) -> tuple[bytes, int]:
-    """The bytes outside all spans, and the number of separate removed runs."""
-    if not spans:
-        return text, 0
-    depth = np.zeros(len(text) + 1, np.int32)
-    np.add.at(depth, [s["start"] for s in spans], 1)
-    np.add.at(depth, [s["end"] for s in spans], -1)
-    gone = np.cumsum(depth[:-1]) > 0
-    runs = int(gone[0]) + int(np.count_nonzero(gone[1:] & ~gone[:-1]))
-    return np.frombuffer(text, np.uint8)[~gone].tobytes(), runs
+@F.arrow_udf(ArrayType(LongType()))
+def _merged(spans: pa.Array) -> pa.Array:
+    """Join the overlapping and touching spans of each row."""
+    flat = spans.flatten().to_numpy(zero_copy_only=False)
+    if not len(flat):
+        return spans
+    row = np.repeat(np.arange(len(spans)), pc.list_value_length(spans).to_numpy(zero_copy_only=False)) << 32
+    start, end = row | flat >> 32, row | flat & 0xFFFFFFFF
+    order = np.argsort(start)
+    start, reach = start[order], np.maximum.accumulate(end[order])
+    first = np.flatnonzero(np.concatenate([[True], start[1:] > reach[:-1]]))
+    last = np.append(first[1:], len(start)) - 1
+    joined = (start[first] & 0xFFFFFFFF) << 32 | reach[last] & 0xFFFFFFFF
+    ends = np.cumsum(np.bincount(start[first] >> 32, minlength=len(spans)))
+    return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], ends]), pa.int32()), pa.array(joined))
+
+
+def kept_bytes(text: bytes, spans: list[int] | None) -> bytes:
+    """The bytes outside all spans."""
+    borders = [0, *(x for s in spans or () for x in (s >> 32, s & 0xFFFFFFFF)), len(text)]
+    return b"".join(text[a:b] for a, b in zip(borders[::2], borders[1::2], strict=True))
 
 
 CUT = StructType([StructField("kept", BinaryType()), *(StructField(c, LongType()) for c in ("n_bytes", "n_removed", "n_spans"))])
@@ -169,9 +185,10 @@ CUT = StructType([StructField("kept", BinaryType()), *(StructField(c, LongType()
 def _cut_out(texts: pa.Array, spans: pa.Array) -> pa.Array:
     raw = [t.encode() for t in texts.to_pylist()]
     kept = [kept_bytes(t, s) for t, s in zip(raw, spans.to_pylist(), strict=True)]
+    removed = pc.fill_null(pc.list_value_length(spans), 0).cast(pa.int64())
     size = np.array([len(t) for t in raw], np.int64)
-    left = np.array([len(k) for k, _ in kept], np.int64)
-    return pa.StructArray.from_arrays([pa.array([k for k, _ in kept], pa.binary()), pa.array(size), pa.array(size - left), pa.array([n for _, n in kept], pa.int64())],
+    left = np.array([len(k) for k in kept], np.int64)
+    return pa.StructArray.from_arrays([pa.array(kept, pa.binary()), pa.array(size), pa.array(size - left), removed],
                                       ["kept", "n_bytes", "n_removed", "n_spans"])
 
 

@@ -259,6 +259,23 @@ def operating_points(curve: DataFrame, targets: DataFrame, group: Sequence[str])
     return j.groupBy(*g, "target").agg(best.alias("p")).select(*g, "target", "p.threshold", "p.fpr", "p.tpr")
 
 
+def points_at_rates(curve: DataFrame, targets: Mapping[str, Sequence[float]], group: Sequence[str]) -> DataFrame:
+    """Point of each group's ROC curve nearest to each wanted rate.
+
+    ``targets`` maps 'tpr' or 'fpr' to the wanted values. Distances within 1e-12 are equal;
+    of equally near points the highest threshold wins. Where the rate is undefined, because
+    the group lacks that class, the row stays with a null point.
+    """
+    key = [*group, "rate", "target"]
+    wanted = F.array(*[F.struct(F.lit(r).alias("rate"), F.lit(float(t)).alias("target")) for r, ts in targets.items() for t in ts])
+    each = curve.select("*", F.inline(wanted))
+    each = each.withColumn("gap", F.abs(F.when(F.col("rate") == "tpr", F.col("tpr")).otherwise(F.col("fpr")) - F.col("target")))
+    least = each.groupBy(*key).agg(F.min("gap").alias("least"))
+    near = F.when(F.col("gap") <= F.col("least") + 1e-12, F.col("threshold"))
+    best = each.join(least, on=key).groupBy(*key).agg(F.max_by(F.struct("threshold", "tpr", "fpr"), near).alias("p"))
+    return best.select(*key, "p.threshold", "p.tpr", "p.fpr")
+
+
 def probability_metrics(scores: DataFrame, group: Sequence[str], label: str = "label", score: str = "score",
                         eps: float = 1e-7) -> DataFrame:
     """Clipped cross-entropy, accuracy at 0.5, and precision, recall and F1 on rounded

@@ -15,6 +15,7 @@ JOBS = {
     "pr_curve_auc": evaluation.pr_curve_auc,
     "operating_points": evaluation.operating_points,
     "compare_models": evaluation.compare_models,
+    "target_rate_thresholds": evaluation.target_rate_thresholds,
     "probability_metrics": evaluation.probability_metrics,
     "errors_by_cell": evaluation.errors_by_cell,
     "daily_outcomes": evaluation.daily_outcomes,

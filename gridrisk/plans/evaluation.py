@@ -62,6 +62,13 @@ def operating_points(spark: SparkSession, data_dir: str) -> DataFrame:
     return ev.operating_points(curve, targets, ["model"])
 
 
+def target_rate_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Threshold at which each model catches 80, 90 or 95 % of the fires, or raises a false
+    alarm on 40 % of the quiet cell-days."""
+    curve = ev.roc_curve(model_scores(spark, data_dir), ["model"])
+    return ev.points_at_rates(curve, {"tpr": (0.8, 0.9, 0.95), "fpr": (0.4,)}, ["model"])
+
+
 def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, positives, AUC and thresholded metrics of every stored model in one table."""
     scores = model_scores(spark, data_dir)

@@ -4,6 +4,7 @@ histograms, column summaries and interquartile outliers."""
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -173,6 +174,36 @@ def exact_quantiles(values: DataFrame, group: Sequence[str], value: str, probs:
     return out if group else out.drop("_all")
 
 
+def medians(df: DataFrame, group: Sequence[str], columns: Sequence[str], margin: float = 1e-3) -> DataFrame:
+    """Rows with a value, mean and exact median of each column per group, in long form:
+    group columns, measure, n, mean, median (of an even number the mean of the middle two).
+    Null group values form groups of their own.
+
+    One pass brackets every median between approximate quantiles whose rank error is a
+    tenth of ``margin``. Only the distinct values inside a bracket, about 2 x ``margin`` of a
+    group's rows, are then counted and ranked.
+    """
+    g, ends = list(group), F.array(F.lit(0.5 - margin), F.lit(0.5 + margin))
+    stats = df.groupBy(*g).agg(*[a for i, c in enumerate(columns) for a in (
+        F.count(c).alias(f"_n{i}"), F.avg(c).alias(f"_m{i}"), F.percentile_approx(c, ends, int(10 / margin)).alias(f"_q{i}"))])
+    per_column = F.array(*[F.struct(F.lit(c).alias("measure"), F.col(f"_n{i}").alias("n"), F.col(f"_m{i}").alias("mean"),
+                                    F.col(f"_q{i}").alias("_q")) for i, c in enumerate(columns)])
+    stats = stats.select(*g, per_column.alias("_stats")).checkpoint()
+    same = reduce(lambda a, b: a & b, [F.col(f"v.{c}").eqNullSafe(F.col(f"s.{c}")) for c in g])
+    joined = df.alias("v").join(stats.alias("s"), same)
+    cells = F.array(*[F.struct(F.lit(i).alias("_i"), F.col(f"v.{c}").cast("double").alias("_v"), F.col("s._stats")[i]["_q"].alias("_q"))
+                      for i, c in enumerate(columns)])
+    cells = joined.select(*[F.col(f"s.{c}") for c in g], F.inline(cells)).where(F.col("_v") <= F.col("_q")[1])
+    # Everything below the bracket is one value to count; partial counts shrink it before the shuffle.
+    counts = cells.groupBy(*g, "_i", F.when(F.col("_v") >= F.col("_q")[0], F.col("_v")).alias("_v")).agg(F.count(F.lit(1)).alias("_k"))
+    upto = counts.withColumn("_upto", F.sum("_k").over(Window.partitionBy(*g, "_i").orderBy(F.col("_v").asc_nulls_first())))
+    long = stats.select(*g, F.posexplode("_stats").alias("_i", "_s")).select(*g, "_i", "_s.measure", "_s.n", "_s.mean")
+    at = lambda rank: F.min(F.when(F.col("_upto") >= rank, F.col("_v")))
+    match = reduce(lambda a, b: a & b, [F.col(f"u.{c}").eqNullSafe(F.col(f"l.{c}")) for c in [*g, "_i"]])
+    found = long.alias("l").join(upto.alias("u"), match, "left").groupBy(*[F.col(f"l.{c}") for c in g], "measure", "n", "mean")
+    return found.agg(((at(F.floor((F.col("n") + 1) / 2)) + at(F.floor(F.col("n") / 2) + 1)) / 2).alias("median"))
+
+
 def describe(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """count, mean, sample deviation, min, linearly interpolated quartiles and max per
     column; the quartiles are exact (:func:`exact_quantiles`)."""

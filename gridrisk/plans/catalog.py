@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from gridrisk.plans import evaluation, fires, ingest, modelling, panel, splits, trials, tuning
+from gridrisk.plans import ensemble, evaluation, fires, ingest, modelling, panel, splits, trials, tuning
 from gridrisk.streaming import jobs as streaming
 
 JOBS = {
@@ -89,6 +89,12 @@ JOBS = {
     "grid_search_cv": tuning.grid_search_cv,
     "boosting_cv_early_stop": tuning.boosting_cv_early_stop,
     "budgeted_search": tuning.budgeted_search,
+    "train_fire_stack": ensemble.train_fire_stack,
+    "score_new_days": ensemble.score_new_days,
+    "season_backtest": ensemble.season_backtest,
+    "stack_cv_macro_f1": ensemble.stack_cv_macro_f1,
+    "outcome_weather_profile": evaluation.outcome_weather_profile,
+    "panel_csv_exchange": panel.panel_csv_exchange,
     "stream_weather_daily_max": streaming.stream_weather_daily_max,
     "stream_fire_counts": streaming.stream_fire_counts,
 }

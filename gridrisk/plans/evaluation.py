@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridrisk.operators import evaluate as ev
+from gridrisk.operators.profile import medians
+from gridrisk.plans.panel import HISTORY_COLUMNS, history_features
+from gridrisk.sources.store import ensure_checkpoint_dir, stored_table
 from gridrisk.sources.tables import model_scores
 
 KEY = ["latitude", "longitude", "date"]
@@ -148,3 +151,23 @@ def stored_score_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return stats.join(auc, on=g, how="inner").select(
         *g, F.col("scored_rows").cast("long").alias("scored_rows"), "positives", "negatives",
         (F.col("positives") / F.col("scored_rows")).alias("positive_rate"), "mean_score", "auc")
+
+
+def outcome_weather_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, mean and median of every panel measure per model and outcome class, to see in
+    what weather a model misses fires or raises false alarms.
+
+    The scored cell-days joined to their panel features are stored as a table. Days without
+    a panel row count in ``rows`` but not in ``n``.
+    """
+    labels = ["fire", "type_of_high_vegetation", "type_of_low_vegetation"]
+
+    def build() -> DataFrame:
+        return _predictions(spark, data_dir).join(history_features(spark, data_dir).drop("fire"), KEY, "left")
+
+    joined = stored_table(spark, "outcomes_with_features", data_dir, None, build)
+    ensure_checkpoint_dir(spark)
+    group = ["model", "outcome"]
+    measures = [c for c in HISTORY_COLUMNS if c not in KEY + labels]
+    rows = joined.groupBy(*group).agg(F.count(F.lit(1)).alias("rows"))
+    return medians(joined, group, measures).join(rows, group).select(*group, "measure", "rows", "n", "mean", "median")

@@ -149,14 +149,17 @@ def _score_and_store(spark: SparkSession, data_dir: str, model_name: str, scored
     return stored.select(*DAY_KEY, F.col("label").alias("fire"), "score")
 
 
-def forest_model(spark: SparkSession, data_dir: str, trees: int = 800, depth: int = 10, min_leaf: int = 2):
-    pipe = Pipeline(stages=[
+def forest_pipeline(trees: int = 800, depth: int = 10, min_leaf: int = 2) -> Pipeline:
+    return Pipeline(stages=[
         VectorAssembler(inputCols=FOREST_FEATURES, outputCol="features"),
         RandomForestClassifier(featuresCol="features", labelCol="fire", numTrees=trees, maxDepth=depth,
                                impurity="gini", featureSubsetStrategy="sqrt", minInstancesPerNode=min_leaf,
                                seed=SEED, **TREE_SETTINGS),
     ])
-    return fit_or_load(pipe, training_rows(spark, data_dir),
+
+
+def forest_model(spark: SparkSession, data_dir: str, trees: int = 800, depth: int = 10, min_leaf: int = 2):
+    return fit_or_load(forest_pipeline(trees, depth, min_leaf), training_rows(spark, data_dir),
                        model_location(spark, f"forest_{trees}_{depth}_{min_leaf}", data_dir))
 
 

@@ -16,8 +16,8 @@ from gridrisk.operators.panel import LAGGED, LAGS, TRAILING_COUNTS, add_history,
 from gridrisk.operators.sampling import case_control_sample, negative_candidate_rows
 from gridrisk.plans.fires import active_cells_of, snapped_reports
 from gridrisk.plans.ingest import merge_weather_and_indices
-from gridrisk.sources.store import stored_table
-from gridrisk.sources.tables import PANEL_MEASURES, fire_records
+from gridrisk.sources.store import is_complete, stored_table, table_location
+from gridrisk.sources.tables import PANEL_MEASURES, fire_records, read_panel_csv
 
 DAY_KEY = ["date", "latitude", "longitude"]
 COUNT_COLUMNS = [f"fire_count_past_{n}Days" for n in TRAILING_COUNTS]
@@ -54,6 +54,17 @@ def history_features(spark: SparkSession, data_dir: str, out_dir: str | None = N
         *HISTORY_COLUMNS)
 
 
+def panel_csv_exchange(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The full panel handed over as CSV files, in the naming other tools expect (a nameless
+    row-number column, ERA5 coordinates), and loaded back with repaired names and types."""
+    path = table_location(spark, "panel_csv", data_dir, out_dir)
+    if not is_complete(spark, path):
+        named = history_features(spark, data_dir, out_dir).withColumnsRenamed(
+            {"latitude": "latitude_ERA5", "longitude": "longitude_ERA5"})
+        named.select(F.monotonically_increasing_id().alias(""), "*").write.mode("overwrite").csv(path, header=True)
+    return read_panel_csv(spark, path).select(*HISTORY_COLUMNS)
+
+
 def next_day_label(spark: SparkSession, data_dir: str, k: int = 1, out_dir: str | None = None) -> DataFrame:
     """Each panel cell-day with the label of its cell k rows later."""
     panel = build_cell_day_panel(spark, data_dir, out_dir)

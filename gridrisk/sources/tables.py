@@ -7,6 +7,8 @@ number, so ``max`` would otherwise return it.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -91,3 +93,24 @@ def model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def tuning_trials(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hyperparameter search trials, one row per (study, trial_id)."""
     return read_table(spark, data_dir, "tuning_trials")
+
+
+def read_panel_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Load a panel exported as CSV with header lines, from one file or a folder of them.
+
+    Columns without a name (row numbers) are dropped, ``latitude_ERA5`` and
+    ``longitude_ERA5`` get their plain names back, ``date`` becomes a date, vegetation types
+    become integers truncated toward zero, ``fire`` an integer, fire counts longs and all
+    else doubles. Empty fields are null.
+    """
+    text = spark.read.csv(path, header=True, inferSchema=False)
+    named = text.select(*[F.col(f"`{c}`").alias(c.removesuffix("_ERA5")) for c in text.columns if not re.fullmatch(r"_c\d+", c)])
+
+    def typed(c: str) -> F.Column:
+        if c == "date":
+            return F.to_date(F.substring(c, 1, 10))
+        if c in ("type_of_high_vegetation", "type_of_low_vegetation"):
+            return F.col(c).cast("double").cast("int")
+        return F.col(c).cast("int" if c == "fire" else "long" if c.startswith("fire_count_") else "double")
+
+    return named.select(*[typed(c).alias(c) for c in named.columns])

@@ -105,11 +105,16 @@ def train_fire_stack(spark: SparkSession, data_dir: str, k: int = 5, c: float =
             seen, held = rows.where(F.col("fold") != f), rows.where(F.col("fold") == f)
             return reduce(lambda df, name: with_base_score(df, fitted(seen, name), name), BASE, held)
 
-        with ThreadPoolExecutor(k) as pool:
+        def save(name: str) -> None:
+            if name == "rf":
+                forest_model(spark, data_dir)  # saved by its own job
+            else:
+                fitted(rows, name).write().overwrite().save(_location(spark, data_dir, name))
+
+        with ThreadPoolExecutor(k + len(BASE)) as pool:
+            saved = pool.map(save, BASE)
             parts = list(pool.map(one, range(k)))
-        forest_model(spark, data_dir)  # fitted on the same rows and saved by its own job
-        for name in ("ann", "svm"):
-            fitted(rows, name).write().overwrite().save(_location(spark, data_dir, name))
+            list(saved)
         return reduce(DataFrame.unionByName, parts).select(*DAY_KEY, "fire", "fold", *STACK_INPUTS)
 
     base = stored_table(spark, "fire_stack_base_scores", data_dir, None, build)

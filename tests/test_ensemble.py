@@ -4,16 +4,15 @@ import math
 import random
 from statistics import median
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from gridrisk.operators.profile import medians
-from gridrisk.plans.ensemble import score_new_days, stack_cv_macro_f1, train_fire_stack
+from gridrisk.plans.ensemble import score_new_days, season_backtest, stack_cv_macro_f1, train_fire_stack
 from gridrisk.plans.evaluation import outcome_weather_profile
 from gridrisk.plans.panel import history_features, panel_csv_exchange
 from gridrisk.sources.store import ensure_checkpoint_dir
 
-KEY = ["date", "latitude", "longitude"]
-
 
 def test_medians_equal_sorting(spark):
     ensure_checkpoint_dir(spark)
@@ -59,6 +58,14 @@ def test_perfect_base_scores_give_perfect_stacks(spark, tmp_path):
     assert all((r["rows"], r["positives"], r["mean_macro_f1"]) == (240, 120, 1.0) for r in got.values())
 
 
+def test_backtest_trains_on_earlier_seasons_only(spark, small_dir):
+    years = {r["year"]: r["count"] for r in history_features(spark, small_dir).groupBy(F.year("date").alias("year")).count().collect()}
+    got = sorted(season_backtest(spark, small_dir).collect(), key=lambda r: r["year"])
+    assert {r["year"]: r["rows"] for r in got} == {y: n for y, n in years.items() if y > min(years)}
+    assert all(a["train_rows"] < b["train_rows"] for a, b in zip(got, got[1:]))
+    assert all(r["auc"] is None or 0 <= r["auc"] <= 1 for r in got)
+
+
 def test_new_days_are_scored_by_the_saved_stack(spark, small_dir):
     trained = train_fire_stack(spark, small_dir).collect()
     new = score_new_days(spark, small_dir).collect()
@@ -70,7 +77,6 @@ def test_new_days_are_scored_by_the_saved_stack(spark, small_dir):
     # The log-odds are one linear function of the base scores, in training and afterwards.
     odds = lambda r: math.log(r["score"] / (1 - r["score"]))
     inputs = lambda r: [1.0, r["ann_Prediction"], r["rf_Prediction"], r["svm_Prediction"]]
-    import numpy as np
     weights = np.linalg.lstsq(np.array([inputs(r) for r in trained]), np.array([odds(r) for r in trained]), rcond=None)[0]
     assert max(abs(odds(r) - np.dot(inputs(r), weights)) for r in [*trained, *new] if 0 < r["score"] < 1) < 1e-3
     assert all(r["prediction"] == int(r["score"] > 0.9) for r in new)

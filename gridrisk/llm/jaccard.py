@@ -16,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridrisk.llm.common import sent_if_small, ship_package, slices, stored, text_buffer, text_or_empty
@@ -27,6 +27,7 @@ SHINGLE = 5
 BANDS, ROWS = 36, 3
 BITMAP_WORDS = 8
 PERCENT = 75
+NO_ID = (1 << 63) - 1
 
 _random = np.random.default_rng(7)
 WORD_FACTORS = _random.integers(1, 1 << 63, SHINGLE, np.uint64) * np.uint64(2) + np.uint64(1)
@@ -117,19 +118,18 @@ def similar(pairs: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
     return stored(exact.select("a", "b"), "similar-pairs")
 
 
-def near_duplicates(documents: DataFrame) -> DataFrame:
-    """Group documents whose shingle sets link them, directly or through others.
+def _key() -> dict[str, Column]:
+    """What tells documents apart: their id (the highest long for null) and their text's hash."""
+    return {"id": F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)), "text_hash": F.xxhash64(text_or_empty())}
 
-    Returns for every row doc_id, text_hash (xxhash64 of the text), n_shingles and
-    component_id, the smallest doc_id of its group. Documents without words are linked with
-    nothing, not even each other. Rows with a null doc_id take part and are grouped, but
-    their id can't name a group unless it has no other.
-    """
-    text = text_or_empty()
-    docs = ship_package(documents).select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("text"), F.xxhash64(text).alias("text_hash")).withColumn("id", F.coalesce("doc_id", F.lit((1 << 63) - 1)))
+
+def _grouped(documents: DataFrame) -> DataFrame:
+    """doc_id, text_hash and n (shingles) of every row, and for rows with words the
+    component, a number of their group, and least, the smallest doc_id in it."""
+    docs = ship_package(documents).select(F.col("doc_id").cast("long").alias("doc_id"), text_or_empty().alias("text"), *(c.alias(k) for k, c in _key().items()))
     signed = stored(docs.mapInArrow(_signed, "doc_id long, text_hash long, node long, n long, bitmap array<long>, tiles array<long>"), "signatures")
     worded = signed.where("n > 0")
-    chosen = worded.groupBy("node").agg(F.min(F.struct(F.coalesce("doc_id", F.lit((1 << 63) - 1)).alias("id"), "text_hash", "n", "bitmap")).alias("first"))
+    chosen = worded.groupBy("node").agg(F.min(F.struct(F.coalesce("doc_id", F.lit(NO_ID)).alias("id"), "text_hash", "n", "bitmap")).alias("first"))
     nodes = stored(chosen.select("node", "first.*"), "nodes")
     members = worded.select("node", F.explode("tiles").alias("tile")).distinct()
     heads = members.groupBy("tile").agg(F.min("node").alias("head"), F.max("node").alias("last")).where("head <> last").select("tile", "head")
@@ -147,14 +147,32 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
 
     grouped = nodes.select("node", "id").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     least = grouped.groupBy("component").agg(F.min("id").alias("least"))
-    named = grouped.join(least, "component").select("node", F.when(F.col("least") < (1 << 63) - 1, F.col("least")).alias("least"))
-    found = signed.select("doc_id", "text_hash", "node", "n").join(named, "node", "left")
-    return found.select("doc_id", "text_hash", F.col("n").alias("n_shingles"), F.when(F.col("n") > 0, F.coalesce("least", "doc_id")).otherwise(F.col("doc_id")).alias("component_id"))
+    named = grouped.join(least, "component").select("node", "component", F.when(F.col("least") < NO_ID, F.col("least")).alias("least"))
+    return signed.select("doc_id", "text_hash", "node", "n").join(named, "node", "left").drop("node")
+
+
+def near_duplicates(documents: DataFrame) -> DataFrame:
+    """Group documents whose shingle sets link them, directly or through others.
+
+    Returns for every row doc_id, text_hash (xxhash64 of the text), n_shingles and
+    component_id, the smallest doc_id of its group. Documents without words are linked with
+    nothing, not even each other. Rows with a null doc_id take part and are grouped, but
+    their id can't name a group unless it has no other.
+    """
+    return _grouped(documents).select("doc_id", "text_hash", F.col("n").alias("n_shingles"), F.coalesce("least", "doc_id").alias("component_id"))
 
 
 def one_of_each(documents: DataFrame) -> DataFrame:
-    """Keep one document of each near-duplicate group, with its columns: the one with the
-    smallest doc_id. Documents without words are all kept."""
-    found = near_duplicates(documents)
-    dropped = found.where("component_id <> doc_id").select("doc_id").distinct()
-    return documents.join(dropped, "doc_id", "left_anti")
+    """Keep one row of each near-duplicate group, with its columns: one with the smallest
+    doc_id, a null id only if the group has no other. Documents without words are all kept."""
+    rows = _grouped(documents).where("n > 0").groupBy("component", F.coalesce("doc_id", F.lit(NO_ID)).alias("id"), "text_hash").agg(F.count("*").alias("copies"))
+    rows = stored(rows, "grouped-rows")
+    first = rows.groupBy("component").agg(F.min(F.struct("id", "text_hash")).alias("first"))
+    marked = rows.join(first, "component").withColumn("kept", F.col("first") == F.struct("id", "text_hash"))
+    # Rows alike in id and text can't be told apart by their key, so one of them is taken.
+    marked = stored(marked.where("not kept or copies > 1").select("id", "text_hash", "kept"), "surplus-rows")
+    keyed = documents.withColumns({f"_{k}": c for k, c in _key().items()})
+    key = lambda table: table.select(*(F.col(k).alias(f"_{k}") for k in ("id", "text_hash")))
+    single = keyed.join(sent_if_small(key(marked)), ["_id", "_text_hash"], "left_anti")
+    copied = keyed.join(sent_if_small(key(marked.where("kept"))), ["_id", "_text_hash"], "left_semi").dropDuplicates(["_id", "_text_hash"])
+    return single.union(copied.select(*single.columns)).select(*documents.columns)

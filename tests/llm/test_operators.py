@@ -9,7 +9,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from gridrisk.llm import bpe, decontaminate, fingerprints, html_text, jaccard, language, repeats, sharding, token_files, toxicity
+from gridrisk.llm.common import stored
 from gridrisk.llm.components import connected_components
 
 VOCABULARY = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "byte_bpe_50k.json")
@@ -106,6 +108,26 @@ def test_near_duplicates_match_all_pairs(docs, empty):
     assert jaccard.near_duplicates(empty).count() == 0
 
 
+def test_one_row_of_each_group_goes_on_to_the_next_stages(spark, empty):
+    r = random.Random(8)
+    # Made-up texts of random words, each longer than the passages that are cut out.
+    text = lambda: " ".join("".join(r.choices("abcdefgh", k=6)) for _ in range(90))
+    copied, nameless, shared_id, clean, alone = (text() for _ in range(5))
+    rows = [(1, copied)] * 3 + [(None, nameless), (None, nameless), (None, nameless + " more")]
+    rows += [(2, shared_id), (7, shared_id + " more"), (None, shared_id), (7, clean), (None, alone), (8, None), (8, None), (9, " \n")]
+    docs = spark.createDataFrame([(i, t, "s", None) for i, t in rows], SCHEMA)
+    kept = corpus_pipeline.one_of_near_duplicates(spark, docs, "")
+    assert kept.columns == docs.columns
+    found = [(x["doc_id"], x["text"]) for x in kept.collect()]
+    chosen = [t for i, t in found if i is None and t != alone]
+    assert len(chosen) == 1 and chosen[0] in (nameless, nameless + " more")
+    want = [(1, copied), (None, chosen[0]), (2, shared_id), (7, clean), (None, alone), (8, None), (8, None), (9, " \n")]
+    assert sorted(found, key=repr) == sorted(want, key=repr)
+    left = corpus_pipeline.without_repeated_passages(spark, stored(kept, "test-rows"), "")
+    assert sorted(((x["doc_id"], x["text"]) for x in left.collect()), key=repr) == sorted(((i, t or "") for i, t in want), key=repr)
+    assert jaccard.one_of_each(empty).count() == 0
+
+
 def test_components_of_a_long_path(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 101), (101, 100)], "a long, b long")
     found = {r["node"]: r["component"] for r in connected_components(edges).collect()}

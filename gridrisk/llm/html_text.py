@@ -4,14 +4,17 @@ The pages of a host come from one template. Their DOM trees are aligned from the
 nodes match when their labels and their parents match, repeated siblings as one node. So a
 node's path of labels names its slot in the host's template. A slot whose text is the same on
 every page belongs to the template; slots that vary hold content. Menus, adverts, comments
-and other parts that vary without being content are known by their tags, classes and roles.
+and other parts that vary without being content are known by their tags, classes and roles,
+unless they hold most of the page's own text.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -30,17 +33,37 @@ SELF_CLOSING = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}
 ENDS_PARAGRAPH = frozenset("address article aside blockquote div dl fieldset footer form h1 h2 h3 h4 h5 h6 header hr main nav ol p pre section table ul".split())
 MAIN = frozenset(("article", "main"))
 ASIDE = frozenset("head nav footer aside form button select dialog menu".split())
-#: Words in a class, id or role that mark parts outside the article.
-ASIDE_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|login|masthead|menu|modal|nav|navbar|navigation|newsletter"
-    r"|notices?|pagination|popup|promo\w*|related|replies|respond|share|sharing|sidebar|signup|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])", re.I)
+#: Names of parts that often hold more text than the article.
+OTHER_TEXTS = r"ads?|advert\w*|comments?|cookies?|disqus|promo\w*|related|replies|respond|sponsor\w*"
+_ASIDE_WORD = rf"(?:{OTHER_TEXTS}|banner|breadcrumbs?|consent|footer|login|masthead|menu|modal|nav|navbar|navigation|newsletter|notices?|pagination|popup|share|sharing|sidebar|signup|social|subscribe|toolbar|widget)"
+_PLACE = r"(?:\d+|area|bar|block|bottom|box|buttons?|container|form|header|inner|items?|left|links?|list|main|page|posts?|primary|right|secondary|section|site|slot|top|unit|wrap|wrapper)"
+#: A whole class, id or role that marks a part outside the article: "site-footer" does, "no-sidebar" doesn't.
+ASIDE_NAMES = re.compile(rf"(?<!\S)(?:{_PLACE}[_-]+)*{_ASIDE_WORD}(?:[_-]+(?:{_ASIDE_WORD}|{_PLACE}))*(?!\S)", re.I)
+_OTHER_TEXTS = re.compile(rf"(?:^|[_-])(?:{OTHER_TEXTS})(?:$|[_-])", re.I)
 
 
-def pieces(page: str) -> Iterator[tuple[str, bool, str]]:
-    """Texts of a page outside menus, adverts and the like: slot, whether it is inside an
-    article element, and text. A blank stands where a block begins or ends."""
-    stack: list[tuple[str, str, bool, bool]] = [("", "", False, False)]  # tag, slot, aside, in an article
-    at = 0
+class Named(NamedTuple):
+    """An element whose name marks it as outside the article."""
+
+    number: int
+    other_text: bool
+
+
+class Piece(NamedTuple):
+    """A text of a page: its slot, the named elements around it, how many of them are also
+    around its article element (None outside articles), and the text."""
+
+    slot: str
+    named: tuple[Named, ...]
+    article: int | None
+    text: str
+
+
+def pieces(page: str) -> Iterator[Piece]:
+    """Texts of a page outside menus, forms and the like. A blank stands where a block begins
+    or ends."""
+    stack: list[tuple[str, str, bool, tuple[Named, ...], int | None]] = [("", "", False, (), None)]  # tag, slot, aside, named, article
+    at = count = 0
 
     def close(tags: set[str] | frozenset[str], stop: frozenset[str]) -> None:
         for i in range(len(stack) - 1, 0, -1):
@@ -51,15 +74,15 @@ def pieces(page: str) -> Iterator[tuple[str, bool, str]]:
                 return
 
     for m in TAG.finditer(page):
-        _, slot, aside, inside = stack[-1]
+        _, slot, aside, named, article = stack[-1]
         if m.start() > at and not aside:
-            yield slot, inside, html.unescape(page[at:m.start()])
+            yield Piece(slot, named, article, html.unescape(page[at:m.start()]))
         at = m.end()
         name = (m[3] or "").lower()
         if not name:
             continue
         if name not in INLINE and not aside:
-            yield slot, inside, " "
+            yield Piece(slot, named, article, " ")
         if m[2]:
             close({name}, frozenset() if name not in INLINE else ENDS_PARAGRAPH)
         elif name not in VOID:
@@ -67,14 +90,45 @@ def pieces(page: str) -> Iterator[tuple[str, bool, str]]:
                 close({"p"}, frozenset(("article", "body", "button", "div", "li", "main", "section", "table", "td")))
             elif name in SELF_CLOSING:
                 close(SELF_CLOSING[name], frozenset(("dl", "ol", "select", "table", "ul")))
-            _, slot, aside, inside = stack[-1]
+            _, slot, aside, named, article = stack[-1]
             marks = " ".join(x.strip("\"'") for x in NAMES.findall(m[4])) if "=" in m[4] else ""
-            out = aside or name in ASIDE or name == "header" and not inside or name not in ("html", "body", "article", "main") and bool(ASIDE_NAMES.search(marks))
-            stack.append((name, slot if name in INLINE else f"{slot}/{name}" + (f".{marks}" if marks else ""), out, inside or name in MAIN))
+            if marks and name not in ("html", "body", "article", "main") and (mark := ASIDE_NAMES.search(marks)):
+                count += 1
+                named = (*named, Named(count, bool(_OTHER_TEXTS.search(mark[0]))))
+            out = aside or name in ASIDE or name == "header" and article is None
+            if name in MAIN and article is None:
+                article = len(named)
+            stack.append((name, slot if name in INLINE else f"{slot}/{name}" + (f".{marks}" if marks else ""), out, named, article))
         elif name == "br":
-            yield slot, inside, " "
+            yield Piece(slot, named, article, " ")
     if at < len(page) and not stack[-1][2]:
-        yield stack[-1][1], stack[-1][3], html.unescape(page[at:])
+        _, slot, _, named, article = stack[-1]
+        yield Piece(slot, named, article, html.unescape(page[at:]))
+
+
+def without_asides(found: list[Piece], template: frozenset[str] = frozenset()) -> list[Piece]:
+    """The pieces outside named elements, where an element around most of the page's own text
+    doesn't count, whatever its name. Adverts, comments and the like can be longer than the
+    article; they only count as content if there is no other text.
+
+    Once an article element is found, only the text inside it matters.
+    """
+    open_elements: set[Named] = set()
+    while True:
+        closed = [next((i for i, e in enumerate(p.named) if e not in open_elements), None) for p in found]
+        in_article = [p.article is not None and (c is None or c >= p.article) for p, c in zip(found, closed)]
+        bare = any(in_article)
+        total, held = 0, Counter()
+        for p, c, inside in zip(found, closed, in_article):
+            if (inside or not bare) and (p.article is not None or p.slot not in template):
+                size = len(p.text.strip())
+                total += size
+                if c is not None:
+                    held[p.named[c]] += size
+        wrappers = {e for e, size in held.items() if size and (size == total or 2 * size > total and not e.other_text)}
+        if not wrappers:
+            return [p for p, c in zip(found, closed) if c is None]
+        open_elements |= wrappers
 
 
 def main_text(page: str, template: frozenset[str] = frozenset()) -> str:
@@ -82,9 +136,9 @@ def main_text(page: str, template: frozenset[str] = frozenset()) -> str:
 
     ``template`` holds the slots that the host's pages have in common.
     """
-    found = list(pieces(page))
-    inside = any(i and not t.isspace() for _, i, t in found)
-    return " ".join("".join(t if not t.isspace() else " " for s, i, t in found if (i or not inside) and (i or s not in template)).split())
+    found = without_asides(list(pieces(page)), template)
+    inside = any(p.article is not None and not p.text.isspace() for p in found)
+    return " ".join("".join(p.text if not p.text.isspace() else " " for p in found if (p.article is not None or not inside and p.slot not in template)).split())
 
 
 def _slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -93,9 +147,9 @@ def _slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             hosts, slots, texts = [], [], []
             for host, page in zip(part.column("host").to_pylist(), part.column("html").to_pylist(), strict=True):
                 by_slot: dict[str, list[str]] = {}
-                for slot, inside, text in pieces(page):
-                    if not inside:
-                        by_slot.setdefault(slot, []).append(text)
+                for piece in pieces(page):
+                    if piece.article is None:
+                        by_slot.setdefault(piece.slot, []).append(piece.text)
                 for slot, found in by_slot.items():
                     if text := " ".join("".join(found).split()):
                         hosts.append(host)

@@ -172,6 +172,24 @@ def test_page_text_without_template_parts(spark):
     assert found[9] == "" and found[10] == "plain < text"
 
 
+@pytest.mark.parametrize("wrapper", ["layout with-sidebar", "no-sidebar", "post comments-open", "sidebar-right", "widget"])
+@pytest.mark.parametrize("tag", ["article", "main", "div"])
+def test_page_wrappers_are_kept_whatever_their_name(wrapper, tag):
+    text = "The article is longer than all that stands around it."
+    page = f'<body><div class="{wrapper}"><{tag}><p>{text}</p></{tag}><div class="sidebar">Aside</div><ol class="comment-list"><li>Me</li></ol></div></body>'
+    assert html_text.main_text(page) == text
+    assert html_text.main_text(f'<main><h1>Title</h1><div class="{wrapper}"><p>{text}</p></div></main>') == "Title " + text
+
+
+def test_long_parts_around_an_article_stay_out():
+    long = "word " * 50
+    for part in (f'<div id="comments"><article>{long}</article></div>', f'<div class="ad">{long}</div>', f'<div class="site-footer">{long}</div>'):
+        assert html_text.main_text(f"<body><article>Short</article>{part}</body>") == "Short"
+        assert html_text.main_text(f"<body><article></article>{part}</body>") == ""
+    assert html_text.main_text(f'<body><article>Short<div class="comments">{long}</div></article></body>') == "Short"
+    assert html_text.main_text(f'<body><p>Short</p><div class="related">{long}</div></body>') == "Short"
+
+
 @needs_vocabulary
 def test_tokens_equal_the_library_and_decode(docs, empty):
     from tokenizers import Tokenizer

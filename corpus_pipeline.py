@@ -16,8 +16,12 @@ from gridrisk.sources.tables import read_table
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents without a letter, and those that no known language explains best."""
-    found = language.identify(docs, language.train(docs))
+    """Drop documents without a letter, and those that no known language explains best. If no
+    document names its language, there is nothing to compare with, and all with a letter stay."""
+    trees = language.train(docs)
+    if not trees.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = language.identify(docs, trees)
     return found.where((F.col("lang_pred") != language.UNDETERMINED) & (F.col("score") >= 0.5)).select(*docs.columns)
 
 

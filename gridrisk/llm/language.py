@@ -35,7 +35,7 @@ class ContextTrees:
 
     def __init__(self, grams: pd.DataFrame):
         self.languages = sorted(grams["lang"].unique())
-        code, gram = grams["lang"].map({x: i for i, x in enumerate(self.languages)}).to_numpy(), grams["gram"].to_numpy(np.int64)
+        code, gram = grams["lang"].map({x: i for i, x in enumerate(self.languages)}).to_numpy(np.int64), grams["gram"].to_numpy(np.int64)
         window = np.stack([gram >> s & 255 for s in (24, 16, 8, 0)], 1)
         known = np.union1d(window, [0])
         #: Class of each byte: one for every byte seen in training, and the last for all others.
@@ -117,12 +117,11 @@ def train(labelled: DataFrame, rows_per_language: int = 1500) -> ContextTrees:
     """Fit the trees on at most about ``rows_per_language`` texts of each language.
 
     Rows are taken by a hash of their text, so the same table gives the same trees, and
-    copies of a text are taken or left together. Rows without a language or text are skipped.
+    copies of a text are taken or left together. Rows without a language or text are skipped;
+    if no others are left, the trees know no language.
     """
     labelled = ship_package(labelled).where("lang is not null and text is not null").select("lang", "text")
     sizes = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
-    if not sizes:
-        raise ValueError("no labelled text to learn from")
     draw = F.pmod(F.xxhash64("text"), F.lit(1_000_000))
     share = F.lit(False)
     for lang, n in sizes.items():
@@ -137,9 +136,11 @@ def identify(documents: DataFrame, trees: ContextTrees) -> DataFrame:
 
     The prediction reads the whole text and nothing else. ``score`` is the winner's share of
     the languages' likelihoods with the evidence of each text tempered by the root of its
-    length. A null text, or one without a letter, is 'und' with score 0. Columns of these
-    names in the input are replaced.
+    length. A null text, or one without a letter, is 'und' with score 0, and so is every text
+    if the trees know no language. Columns of these names in the input are replaced.
     """
+    if not trees.languages:
+        return documents.withColumns({"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0)})
     shared = ship_package(documents).sparkSession.sparkContext.broadcast(trees)
 
     @F.arrow_udf(FOUND)

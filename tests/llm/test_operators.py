@@ -241,6 +241,16 @@ def test_languages_are_told_apart(spark):
     assert [r["lang_pred"] == "und" for r in language.identify(odd, trees).orderBy("doc_id").collect()] == [True, True, False]
 
 
+def test_texts_without_any_known_language(spark):
+    schema = "doc_id long, text string, lang string"
+    unnamed = spark.createDataFrame([(1, "some words", None), (2, None, None), (3, "12 !", None)], schema)
+    for docs in (unnamed, unnamed.limit(0), spark.createDataFrame([(1, "", "aa")], schema)):
+        found = language.identify(docs, language.train(docs)).collect()
+        assert len(found) == docs.count() and all((r["lang_pred"], r["score"]) == ("und", 0.0) for r in found)
+    assert [r["doc_id"] for r in corpus_pipeline.known_language(spark, unnamed, "").collect()] == [1]
+    assert corpus_pipeline.known_language(spark, unnamed.limit(0), "").count() == 0
+
+
 def test_gapped_insults_are_recognised():
     r = random.Random(11)
     word = lambda: "".join(r.choices("the an ing er on st ou ha re".split(), k=r.randint(1, 3)))

@@ -8,8 +8,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridrisk.llm import bpe, decontaminate, fingerprints, html_text, jaccard, language, repeats, sharding, token_files, toxicity
-from gridrisk.llm.common import documents
+from gridrisk.llm import bpe, centroids, decontaminate, fingerprints, html_text, jaccard, language, repeats, sharding, token_files, toxicity
+from gridrisk.llm.common import documents, stored
 from gridrisk.sources.store import checkpoint_dir
 from gridrisk.sources.tables import read_table
 
@@ -83,3 +83,10 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = read_table(spark, data_dir, "labels").select("doc_id", "toxic").where(fold(5) != 0)
     machine = toxicity.train(docs, labels)
     return toxicity.score(docs, machine).select("doc_id", (fold(5) == 0).alias("held_out"), "score", "predicted")
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forty exact k-means clusters of all embeddings, after five rounds."""
+    vectors = stored(centroids.whole_vectors(read_table(spark, data_dir, "embeddings"), "embedding", 64, 256), "whole-vectors")
+    found, final = centroids.cluster(vectors, centroids.hashed_seeds(vectors, 40, 2), 5)
+    return centroids.inertia(found, final)

@@ -45,7 +45,8 @@ def _node(text: str, depth: Column) -> Column:
 
 
 def _letter(code: Column) -> Column:
-    """The bit that stands for a letter in a node's set of next letters; several may share one."""
+    """The bit that stands for a letter in a node's set of next letters; several may share one. The
+    end of a word counts as letter 0."""
     return F.call_function("shiftleft", F.lit(1).cast("long"), (code % 64).cast("int"))
 
 
@@ -96,8 +97,12 @@ def _next_level(states: DataFrame, edges: DataFrame) -> DataFrame:
     shorter word is found from the longer: pairs are mirrored in the end.
     """
     n, piece, longer = F.length("label"), F.col("piece"), F.col("longer")
-    met = states.join(edges, "node").withColumns({"piece": F.substring("rest", F.lit(1), n), "longer": F.substring("rest", F.lit(1), n + 1)})
-    one_off = lambda taken, letters: ~F.col("edited") & (F.length(taken) == letters) & (F.levenshtein(taken, F.col("label"), 1) == 1)
+    goes_on = lambda letters: F.col("follow").bitwiseAND(_letter(F.ascii(F.substring("rest", letters + 1, F.lit(1))))) != 0
+    # Most edges of a node lead nowhere; the join itself drops them by the letter that must come next.
+    fits = F.startswith("rest", "label") | (~F.col("edited") & (goes_on(n) | goes_on(n + 1)))
+    met = states.join(edges.withColumnRenamed("node", "from"), (F.col("node") == F.col("from")) & fits)
+    met = met.withColumns({"piece": F.substring("rest", F.lit(1), n), "longer": F.substring("rest", F.lit(1), n + 1)})
+    one_off = lambda taken, letters: ~F.col("edited") & goes_on(letters) & (F.length(taken) == letters) & (F.levenshtein(taken, F.col("label"), 1) == 1)
     move = lambda allowed, letters, edited: F.when(allowed, F.struct(letters.alias("letters"), edited.alias("edited")))
     moves = F.array_compact(F.array(
         move(piece == F.col("label"), n, F.col("edited")),
@@ -107,9 +112,8 @@ def _next_level(states: DataFrame, edges: DataFrame) -> DataFrame:
     moved = taken.select("backward", "text", F.concat("read", "label").alias("read"), F.substring("rest", F.col("move.letters") + 1, F.length("rest")).alias("rest"),
                          F.col("child").alias("node"), F.col("move.edited").alias("edited"), "ends", "follow")
     left = F.length("rest")
-    leads_on = F.col("follow").bitwiseAND(_letter(F.ascii("rest"))) != 0
     hit = F.col("ends") & F.when(F.col("edited"), left == 0).otherwise(left == 1)
-    return moved.withColumns({"hit": hit, "open": (left > 0) & (~F.col("edited") | leads_on)}).where("hit or open").drop("ends", "follow")
+    return moved.withColumns({"hit": hit, "open": (left > 0) & (~F.col("edited") | goes_on(F.lit(0)))}).where("hit or open").drop("ends", "follow")
 
 
 def roots(forms: DataFrame) -> DataFrame:

@@ -22,11 +22,12 @@ SHORTEST = 5
 LEAST_USES = 3
 
 
-def letter_runs(documents: DataFrame) -> DataFrame:
-    """Every run of Latin letters in the texts, A-Z in lower case: doc_id, word. A null text has
-    none; other columns are left out."""
-    runs = F.regexp_extract_all(F.translate(text_or_empty(), UPPER, LOWER), F.lit("[a-zÀ-ÿ]+"), F.lit(0))
-    return documents.select("doc_id", F.explode(runs).alias("word"))
+def letter_runs(documents: DataFrame, shortest: int = SHORTEST) -> DataFrame:
+    """Every whole run of at least ``shortest`` Latin letters in the texts, A-Z in lower case:
+    doc_id, word. A null text has none; other columns are left out."""
+    runs = F.regexp_extract_all(text_or_empty(), F.lit(f"[A-Za-zÀ-ÿ]{{{shortest},}}"), F.lit(0))
+    plain = F.octet_length("word") == F.length("word")  # lower() would change letters beyond A-Z too
+    return documents.select("doc_id", F.explode(runs).alias("word")).withColumn("word", F.when(plain, F.lower("word")).otherwise(F.translate("word", UPPER, LOWER)))
 
 
 def vocabulary(uses: DataFrame, shortest: int = SHORTEST, least: int = LEAST_USES) -> DataFrame:
@@ -44,35 +45,37 @@ def _node(text: str, depth: Column) -> Column:
     return F.xxhash64("backward", F.substring(text, F.lit(1), depth))
 
 
-def _letter(code: Column) -> Column:
-    """The bit that stands for a letter in a node's set of next letters; several may share one. The
-    end of a word counts as letter 0."""
-    return F.call_function("shiftleft", F.lit(1).cast("long"), (code % 64).cast("int"))
+def _ending(letters: Column) -> Column:
+    """The bit that stands for the last letters of a word in a node's set of endings; several
+    endings may share one."""
+    return F.call_function("shiftleft", F.lit(1).cast("long"), F.hash(letters))
 
 
 def trie_edges(words: DataFrame) -> DataFrame:
     """Edges of the trie below the middle of words: node, label (letters to read), child, whether
-    a word ends at the child, and the set of letters that follow it.
+    a word ends at the child, and the set of endings that words have below it.
 
     Where words begin their search, end or part, there is a node. All rows of a node are
     counted by map-side aggregation, so a common prefix gathers nothing in one task.
     """
-    depth = lambda d: F.struct(d.alias("depth"), _node("text", d).alias("node"), F.ascii(F.substring("text", d + 1, F.lit(1))).alias("next"),
+    depth = lambda d: F.struct(d.alias("depth"), _node("text", d).alias("node"), F.ascii(F.substring("text", d + 1, F.lit(1))).alias("next"), _ending(F.substring("text", d + 1, F.length("text"))).alias("ending"),
                                (d <= F.ceil(F.length("text") / 2)).alias("entry"))
     paths = _read_both_ways(words).select("backward", "text", F.explode(F.transform(F.sequence("half", F.length("text")), depth)).alias("at")).select("backward", "text", "at.*")
-    nodes = paths.groupBy("node").agg(F.min("next").alias("low"), F.max("next").alias("high"), F.max("entry").alias("entry"), F.bit_or(_letter(F.col("next"))).alias("follow"))
-    nodes = nodes.where("entry or low = 0 or low <> high").select("node", (F.col("low") == 0).alias("ends"), "follow")
+    nodes = paths.groupBy("node").agg(F.min("next").alias("low"), F.max("next").alias("high"), F.max("entry").alias("entry"), F.bit_or("ending").alias("endings"))
+    nodes = nodes.where("entry or low = 0 or low <> high").select("node", (F.col("low") == 0).alias("ends"), "endings")
     along = Window.partitionBy("backward", "text").orderBy("depth")
-    reached = F.lead(F.struct("depth", "node", "ends", "follow")).over(along)
+    reached = F.lead(F.struct("depth", "node", "ends", "endings")).over(along)
     steps = paths.select("backward", "text", "depth", "node").join(nodes, "node").withColumn("to", reached).where("to is not null")
     return steps.select("node", F.substring("text", F.col("depth") + 1, F.col("to.depth") - F.col("depth")).alias("label"),
-                        F.col("to.node").alias("child"), "to.ends", "to.follow").distinct()
+                        F.col("to.node").alias("child"), "to.ends", "to.endings").distinct()
 
 
 def one_edit_pairs(words: DataFrame) -> DataFrame:
     """All pairs of words that are one inserted, deleted or replaced letter apart: word, near, in
     both orders. ``words`` holds distinct words of three letters or more in column ``word``."""
-    edges = stored(trie_edges(words), "trie-edges")
+    # An edited state can only follow the edge of its next letter; others, under '', may follow any.
+    entrance = F.explode(F.array(F.lit(""), F.substring("label", F.lit(1), F.lit(1))))
+    edges = stored(trie_edges(words).withColumn("entrance", entrance), "trie-edges")
     states = _read_both_ways(words).select("backward", "text", F.substring("text", F.lit(1), F.col("half")).alias("read"), F.substring("text", F.col("half") + 1, F.length("text")).alias("rest"),
                                            _node("text", F.col("half")).alias("node"), F.lit(False).alias("edited"))
     found = None
@@ -84,10 +87,9 @@ def one_edit_pairs(words: DataFrame) -> DataFrame:
         if not states.take(1):
             break
     upright = lambda c: F.when(F.col("backward"), F.reverse(c)).otherwise(F.col(c))
-    pairs = found.select(upright("text").alias("word"), upright("read").alias("near"))
-    pairs = pairs.union(pairs.select("near", "word")).distinct()
     # Nodes are known by hashes of prefixes; two that clash can only add pairs, which end here.
-    return pairs.where(F.levenshtein("word", "near", 1) == 1)
+    pairs = found.select(upright("text").alias("word"), upright("read").alias("near")).where(F.levenshtein("word", "near", 1) == 1).distinct()
+    return pairs.union(pairs.select("near", "word"))
 
 
 def _next_level(states: DataFrame, edges: DataFrame) -> DataFrame:
@@ -97,10 +99,11 @@ def _next_level(states: DataFrame, edges: DataFrame) -> DataFrame:
     shorter word is found from the longer: pairs are mirrored in the end.
     """
     n, piece, longer = F.length("label"), F.col("piece"), F.col("longer")
-    goes_on = lambda letters: F.col("follow").bitwiseAND(_letter(F.ascii(F.substring("rest", letters + 1, F.lit(1))))) != 0
-    # Most edges of a node lead nowhere; the join itself drops them by the letter that must come next.
+    goes_on = lambda letters: F.col("endings").bitwiseAND(_ending(F.substring("rest", letters + 1, F.length("rest")))) != 0
+    # Most edges of a node lead nowhere; the join itself drops them by what must follow after an edit.
     fits = F.startswith("rest", "label") | (~F.col("edited") & (goes_on(n) | goes_on(n + 1)))
-    met = states.join(edges.withColumnRenamed("node", "from"), (F.col("node") == F.col("from")) & fits)
+    entrance = F.when(F.col("edited"), F.substring("rest", F.lit(1), F.lit(1))).otherwise("")
+    met = states.withColumn("at", entrance).join(edges.withColumnRenamed("node", "from"), (F.col("node") == F.col("from")) & (F.col("at") == F.col("entrance")) & fits)
     met = met.withColumns({"piece": F.substring("rest", F.lit(1), n), "longer": F.substring("rest", F.lit(1), n + 1)})
     one_off = lambda taken, letters: ~F.col("edited") & goes_on(letters) & (F.length(taken) == letters) & (F.levenshtein(taken, F.col("label"), 1) == 1)
     move = lambda allowed, letters, edited: F.when(allowed, F.struct(letters.alias("letters"), edited.alias("edited")))
@@ -108,12 +111,12 @@ def _next_level(states: DataFrame, edges: DataFrame) -> DataFrame:
         move(piece == F.col("label"), n, F.col("edited")),
         move((piece < F.col("label")) & one_off(piece, n), n, F.lit(True)),
         move(one_off(longer, n + 1), n + 1, F.lit(True))))
-    taken = met.select("backward", "text", "read", "label", "rest", "child", "ends", "follow", F.explode(moves).alias("move"))
+    taken = met.select("backward", "text", "read", "label", "rest", "child", "ends", "endings", F.explode(moves).alias("move"))
     moved = taken.select("backward", "text", F.concat("read", "label").alias("read"), F.substring("rest", F.col("move.letters") + 1, F.length("rest")).alias("rest"),
-                         F.col("child").alias("node"), F.col("move.edited").alias("edited"), "ends", "follow")
+                         F.col("child").alias("node"), F.col("move.edited").alias("edited"), "ends", "endings")
     left = F.length("rest")
     hit = F.col("ends") & F.when(F.col("edited"), left == 0).otherwise(left == 1)
-    return moved.withColumns({"hit": hit, "open": (left > 0) & (~F.col("edited") | goes_on(F.lit(0)))}).where("hit or open").drop("ends", "follow")
+    return moved.withColumns({"hit": hit, "open": (left > 0) & (~F.col("edited") | goes_on(F.lit(0)))}).where("hit or open").drop("ends", "endings")
 
 
 def roots(forms: DataFrame) -> DataFrame:

@@ -93,6 +93,7 @@ JOBS = {
     "score_new_days": ensemble.score_new_days,
     "season_backtest": ensemble.season_backtest,
     "stack_cv_macro_f1": ensemble.stack_cv_macro_f1,
+    "tree_stack_grid_search": ensemble.tree_stack_grid_search,
     "outcome_weather_profile": evaluation.outcome_weather_profile,
     "panel_csv_exchange": panel.panel_csv_exchange,
     "stream_weather_daily_max": streaming.stream_weather_daily_max,

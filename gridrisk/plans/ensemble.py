@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
+from itertools import product
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LinearSVC, LogisticRegression, MultilayerPerceptronClassifier, \
@@ -14,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridrisk.operators import evaluate as ev
+from gridrisk.operators import trees
 from gridrisk.operators.features import LEAF, NETWORK_SCALED, SVM_SCALED, VEG_TYPE, ArrayToVector, CategoryIndicator, \
     preparation
 from gridrisk.operators.learners import FourierFeatures
@@ -29,8 +31,7 @@ from gridrisk.operators.models import (
 from gridrisk.plans.modelling import SEED, forest_model, forest_pipeline, holdout_rows, training_rows
 from gridrisk.plans.panel import history_features, training_sample
 from gridrisk.plans.splits import fold_column
-from gridrisk.plans.tuning import STACK_INPUTS, svm_stack_features, svm_stack_learner, \
-    tree_stack_pipeline
+from gridrisk.plans.tuning import STACK_INPUTS, svm_stack_features, svm_stack_learner
 from gridrisk.sources.store import ensure_checkpoint_dir, path_exists, stored_table
 from gridrisk.sources.tables import nan_to_null, read_table
 
@@ -185,11 +186,7 @@ def stack_rows(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
 
 
 def stack_cv_macro_f1(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
-    """Mean macro F1 of each stacking meta-learner over the same class-balanced folds.
-
-    Spark's trees know a least leaf size but no least size of a node to split, so the tree
-    may split nodes of eight or nine rows.
-    """
+    """Mean macro F1 of each stacking meta-learner over the same class-balanced folds."""
     ensure_checkpoint_dir(spark)
     rows = stack_rows(spark, data_dir, k).checkpoint()
     counts = class_counts(rows)
@@ -198,13 +195,10 @@ def stack_cv_macro_f1(spark: SparkSession, data_dir: str, k: int = 5) -> DataFra
     gamma = 1.0 / (len(STACK_INPUTS) * spread) if spread else 1.0
     seen = n - n // k
     vector = VectorAssembler(inputCols=STACK_INPUTS, outputCol="features")
-    tree = tree_stack_pipeline(STACK_INPUTS)
-    tree.getStages()[-1].setMinInstancesPerNode(4)
     learners = {
         "logistic": Pipeline(stages=[vector, LogisticRegression(
             featuresCol="features", labelCol="fire", regParam=1.0 / (10.0 * max(seen, 1)), elasticNetParam=1.0,
             standardization=False, maxIter=200)]),
-        "tree": tree,
         "svm": Pipeline(stages=[*svm_stack_features(STACK_INPUTS, gamma).getStages(), svm_stack_learner(0.1, seen)]),
         "forest": Pipeline(stages=[vector, RandomForestClassifier(
             featuresCol="features", labelCol="fire", numTrees=200, maxDepth=10, seed=SEED, **TREE_SETTINGS)]),
@@ -214,11 +208,39 @@ def stack_cv_macro_f1(spark: SparkSession, data_dir: str, k: int = 5) -> DataFra
     for name, pipeline in learners.items():
         labelled = weighted if name == "svm" else rows
         hits.append(_predicted(labelled, pipeline, k).select(F.lit(name).alias("meta_learner"), "fold", "fire", F.col("prediction").cast("int").alias("prediction")))
-    folds = ev.macro_f1(reduce(DataFrame.unionByName, hits), ["meta_learner", "fold"], "fire")
+    grown = trees.grow(rows, STACK_INPUTS, "fire", [trees.Rule("entropy", 4, held_fold=f) for f in range(k)])
+    tree = trees.held_out_macro_f1(grown, [(10, 10)]).select(F.lit("tree").alias("meta_learner"), F.col("tree").alias("fold"), "macro_f1")
+    folds = ev.macro_f1(reduce(DataFrame.unionByName, hits), ["meta_learner", "fold"], "fire").select(*tree.columns).union(tree)
     return folds.groupBy("meta_learner").agg(F.avg("macro_f1").alias("mean_macro_f1")).select(
         "meta_learner", F.lit(n).cast("long").alias("rows"), F.lit(counts.get(1, 0)).cast("long").alias("positives"), "mean_macro_f1")
 
 
+def tree_stack_grid_search(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """Mean macro F1 of every setting of the decision-tree meta-learner over class-balanced
+    folds; the best setting, the first among equals, is fitted on all rows and saved.
+
+    Trees are grown once per class weighting, criterion, leaf size and fold. All depth limits
+    and sizes to split are read off them.
+    """
+    ensure_checkpoint_dir(spark)
+    rows = stack_rows(spark, data_dir, k).checkpoint()
+    grown = list(product(("none", "balanced"), ("gini", "entropy"), (1, 2, 4)))
+    limits = list(product((None, 10, 20, 30, 50), (2, 5, 10)))
+    rule = lambda setting, fold: trees.Rule(setting[1], setting[2], setting[0] == "balanced", fold)
+    nodes = trees.grow(rows, STACK_INPUTS, "fire", [rule(setting, f) for setting in grown for f in range(k)])
+    means = {}
+    for r in trees.held_out_macro_f1(nodes, limits).collect():  # one row per setting and fold
+        means.setdefault((*grown[r["tree"] // k], r["max_depth"], r["min_split"]), []).append(r["macro_f1"])
+    grid = [(w, c, depth, leaf, split) for w, c, depth, leaf, split in product(("none", "balanced"), ("gini", "entropy"), (None, 10, 20, 30, 50), (1, 2, 4), (2, 5, 10))]
+    scores = [sum(sorted(means.get((w, c, leaf, depth, split), [0.0]))) / k for w, c, depth, leaf, split in grid]
+    best = scores.index(max(scores))
+    w, c, depth, leaf, split = grid[best]
+    final = trees.cut_to(trees.grow(rows, STACK_INPUTS, "fire", [rule((w, c, leaf), None)]), depth, split)
+    final.write.mode("overwrite").parquet(_location(spark, data_dir, "tree"))
+    return spark.createDataFrame([(*setting, score, i == best) for i, (setting, score) in enumerate(zip(grid, scores, strict=True))],
+                                 "class_weight string, criterion string, max_depth int, min_samples_leaf int, min_samples_split int, mean_macro_f1 double, best boolean")
+
+
 def _predicted(rows: DataFrame, pipeline: Pipeline, k: int) -> DataFrame:
     """Each fold labelled by the pipeline fitted on the others."""
     rows = spread_for_fitting(rows).checkpoint()

@@ -11,7 +11,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridrisk.operators.ranking import running_sums
+from gridrisk.operators.ranking import ranges, running_sums
 
 # Operating thresholds of the stored models: a score strictly above gives 1.
 MODEL_THRESHOLDS = {
@@ -26,9 +26,6 @@ MODEL_THRESHOLDS = {
 }
 DEFAULT_THRESHOLD = 0.5
 
-# Buckets of the score range used to split curve computations into parallel windows.
-SCORE_BUCKETS = 1024
-
 
 def threshold_for(model_col: str = "model", thresholds: Mapping[str, float] = MODEL_THRESHOLDS,
                   default: float = DEFAULT_THRESHOLD) -> Column:
@@ -147,12 +144,8 @@ def score_points(scores: DataFrame, group: Sequence[str], label: str = "label",
         F.count_if(F.col(label) == 1).alias("pos"),
         F.count_if(F.col(label) == 0).alias("neg"),
     )
-    # Buckets in descending score order; scores outside [0, 1] fall in the end buckets.
-    bucket = (F.lit(SCORE_BUCKETS - 1)
-              - F.least(F.greatest(F.floor(F.col("threshold") * SCORE_BUCKETS), F.lit(0)),
-                        F.lit(SCORE_BUCKETS - 1))).cast("int")
     order = [F.col("threshold").desc()]
-    cum = running_sums(per_score.withColumn("one", F.lit(1)), order, bucket, ["pos", "neg", "one"], g)
+    cum = running_sums(ranges(per_score.withColumn("one", F.lit(1)), [*g, *order]), order, F.col("range"), ["pos", "neg", "one"], g).drop("range")
     return (cum.withColumnRenamed("pos_cum", "tp").withColumnRenamed("neg_cum", "fp")
             .withColumn("idx", F.col("one_cum").cast("long")).drop("one", "one_cum"))
 

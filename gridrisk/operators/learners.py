@@ -28,6 +28,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
+from gridrisk.sources.store import ensure_checkpoint_dir
+
 
 def _fourier_weights(d: int, n: int, gamma: float, seed: int):
     rng = np.random.default_rng(seed)
@@ -100,7 +102,8 @@ def fit_adaboost(train: DataFrame, features_col: str = "features", array_col: st
     counts = {r[label]: r["n"] for r in train.groupBy(label).agg(F.count(F.lit(1)).alias("n")).collect()}
     n = sum(counts.values())
     w0 = F.when(F.col(label) == 1, n / (2.0 * counts.get(1, 1))).otherwise(n / (2.0 * counts.get(0, 1)))
-    base = train.select(features_col, array_col, label, w0.alias("_w0"))
+    ensure_checkpoint_dir(train.sparkSession)
+    base = train.select(features_col, array_col, label, w0.alias("_w0")).checkpoint()  # read in every round
     stumps: list[str] = []
     alphas: list[float] = []
     boost = F.lit(0.0)

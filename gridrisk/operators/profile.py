@@ -3,7 +3,8 @@ histograms, column summaries and interquartile outliers."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -204,40 +205,70 @@ def medians(df: DataFrame, group: Sequence[str], columns: Sequence[str], margin:
     return found.agg(((at(F.floor((F.col("n") + 1) / 2)) + at(F.floor(F.col("n") / 2) + 1)) / 2).alias("median"))
 
 
+def column_profile(df: DataFrame, columns: Sequence[str], probs: Sequence[float], aggregates: dict[str, Callable],
+                   margin: float = 1e-3, small: int = 20_000) -> dict[str, tuple[dict, list[float] | None]]:
+    """Aggregates and exact quantiles of every column: {column: (values by name, quantiles)}.
+
+    Quantiles are interpolated linearly between order statistics (position ``(n - 1) p``), and
+    None for a column without values. All columns are handled side by side in three passes,
+    without a row per value: approximate quantiles bracket each wanted one, a count tells how
+    many values lie below the bracket, and only the values inside it, about 2 x ``margin`` of
+    the rows, are ranked. Up to ``small`` values are ranked without a bracket.
+    """
+    x = [F.col(c).cast("double") for c in columns]
+    ends = F.array(*(F.lit(min(max(p + side, 0.0), 1.0)) for p in probs for side in (-margin, margin)))
+    first = df.agg(*(a for i, c in enumerate(x) for a in (
+        F.count(c).alias(f"n{i}"), F.percentile_approx(c, ends, int(10 / margin)).alias(f"q{i}"),
+        *(f(c).alias(f"{name}{i}") for name, f in aggregates.items())))).first()
+
+    def bracket(i: int, j: int) -> tuple[int, float, float]:
+        low, high = first[f"q{i}"][2 * j:2 * j + 2]
+        whole = first[f"n{i}"] <= small
+        return i, float("-inf") if whole or probs[j] <= margin else low, float("inf") if whole or probs[j] >= 1 - margin else high
+
+    wanted, brackets = [], {}
+    for i in range(len(columns)):
+        for j, p in enumerate(probs if first[f"n{i}"] else ()):
+            at = (first[f"n{i}"] - 1) * p
+            key = brackets.setdefault(bracket(i, j), len(brackets))
+            wanted += [(key, i, j, side, int(r)) for side, r in enumerate((math.floor(at), math.ceil(at)))]
+    found = {}
+    if wanted:
+        below = df.agg(*(F.count_if(x[i] < low).alias(f"b{key}") for (i, low, _), key in brackets.items())).first()
+        inside = F.array_compact(F.array(*(F.when(x[i].between(low, high), F.struct(F.lit(key).alias("key"), x[i].alias("v"))) for (i, low, high), key in brackets.items())))
+        counts = df.select(F.inline(inside)).groupBy("key", "v").agg(F.count(F.lit(1)).alias("k"))
+        upto = counts.withColumn("upto", F.sum("k").over(Window.partitionBy("key").orderBy("v")))
+        ranks = df.sparkSession.createDataFrame([(k, i, j, side, r - below[f"b{k}"]) for k, i, j, side, r in wanted], "key int, i int, j int, side int, rank long")
+        hits = upto.join(F.broadcast(ranks), "key").where((F.col("rank") < F.col("upto")) & (F.col("rank") >= F.col("upto") - F.col("k")))
+        found = {(r["i"], r["j"], r["side"]): r["v"] for r in hits.select("i", "j", "side", "v").collect()}
+
+    def quantile(i: int, j: int) -> float:
+        at, low, high = (first[f"n{i}"] - 1) * probs[j], found[i, j, 0], found[i, j, 1]
+        return low if low == high else (math.ceil(at) - at) * low + (at - math.floor(at)) * high
+
+    return {c: ({name: first[f"{name}{i}"] for name in aggregates}, [quantile(i, j) for j in range(len(probs))] if first[f"n{i}"] else None)
+            for i, c in enumerate(columns)}
+
+
 def describe(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """count, mean, sample deviation, min, linearly interpolated quartiles and max per
-    column; the quartiles are exact (:func:`exact_quantiles`)."""
-    lv = long_values(df, columns).where(F.col("value").isNotNull())
-    agg = lv.groupBy("column_name").agg(
-        F.count("value").alias("count"), F.avg("value").alias("mean"), F.stddev_samp("value").alias("std"),
-        F.min("value").alias("min"), F.max("value").alias("max"))
-    agg = agg.join(exact_quantiles(lv, ["column_name"], "value", [0.25, 0.5, 0.75]), on="column_name", how="left")
-    names = lv.sparkSession.createDataFrame([(c,) for c in columns], "column_name string")
-    out = names.join(agg, on="column_name", how="left")
-    return out.select("column_name", F.coalesce(F.col("count"), F.lit(0)).cast("long").alias("count"), "mean", "std",
-                      "min", F.col("_q")[0].alias("q25"), F.col("_q")[1].alias("q50"), F.col("_q")[2].alias("q75"),
-                      "max")
+    column; the quartiles are exact."""
+    stats = {"count": F.count, "mean": F.avg, "std": F.stddev_samp, "min": F.min, "max": F.max}
+    rows = [(c, v["count"], v["mean"], v["std"], v["min"], *(q or (None,) * 3), v["max"])
+            for c, (v, q) in column_profile(df, columns, [0.25, 0.5, 0.75], stats).items()]
+    return df.sparkSession.createDataFrame(rows, "column_name string, count long, mean double, std double, min double, "
+                                                 "q25 double, q50 double, q75 double, max double")
 
 
 def iqr_outliers(df: DataFrame, columns: Sequence[str], k: float = 1.5) -> DataFrame:
     """Quartiles, mean, population deviation, fences ``q1 - k iqr`` and ``q3 + k iqr``,
-    and the count of values strictly beyond them, per column. The fence table (one
-    row per column) is broadcast back to the values for the count."""
-    lv = long_values(df, columns).where(F.col("value").isNotNull())
-    stats = lv.groupBy("column_name").agg(F.avg("value").alias("mean"), F.stddev_pop("value").alias("std"))
-    stats = stats.join(exact_quantiles(lv, ["column_name"], "value", [0.25, 0.75]), on="column_name", how="left")
-    stats = stats.select("column_name", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("q3"), "mean", "std")
-    stats = stats.withColumns({
-        "lower_fence": F.col("q1") - k * (F.col("q3") - F.col("q1")),
-        "upper_fence": F.col("q3") + k * (F.col("q3") - F.col("q1")),
-    })
-    # One row per profiled column: bounded by the column list.
-    counted = lv.join(F.broadcast(stats.select("column_name", "lower_fence", "upper_fence")), "column_name").groupBy(
-        "column_name").agg(F.count_if((F.col("value") < F.col("lower_fence"))
-                                      | (F.col("value") > F.col("upper_fence"))).alias("outliers"))
-    return stats.join(counted, "column_name", "left").select(
-        "column_name", "q1", "q3", "mean", "std", "lower_fence", "upper_fence",
-        F.coalesce(F.col("outliers"), F.lit(0)).cast("long").alias("outliers"))
+    and the count of values strictly beyond them, per column that has values."""
+    found = {c: (v, q[0], q[1], q[0] - k * (q[1] - q[0]), q[1] + k * (q[1] - q[0]))
+             for c, (v, q) in column_profile(df, columns, [0.25, 0.75], {"mean": F.avg, "std": F.stddev_pop}).items() if q}
+    beyond = df.agg(F.count(F.lit(1)), *(F.count_if((F.col(c) < low) | (F.col(c) > high)).alias(c) for c, (*_, low, high) in found.items())).first()
+    rows = [(c, q1, q3, v["mean"], v["std"], low, high, beyond[c]) for c, (v, q1, q3, low, high) in found.items()]
+    return df.sparkSession.createDataFrame(rows, "column_name string, q1 double, q3 double, mean double, std double, "
+                                                 "lower_fence double, upper_fence double, outliers long")
 
 
 def approx_quantiles(df: DataFrame, columns: Sequence[str], percents: Sequence[int],

@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gridrisk.sources.store import ensure_checkpoint_dir
+
 HASH_BUCKETS_HEX_DIGITS = 3  # 4096 buckets of a uniform hash
 
 
@@ -106,6 +108,17 @@ def running_sums(
     ).drop("_bucket", *[f"_o_{v}" for v in values])
 
 
+def ranges(df: DataFrame, order: Sequence) -> DataFrame:
+    """Add ``range``, a bucket number that ascends with ``order``.
+
+    Spark samples the rows and cuts the order where about equally many lie on each side, so
+    values that crowd together spread over as many ranges as their number asks for. The rows
+    are checkpointed: another run could cut elsewhere.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.repartitionByRange(*_cols(order)).withColumn("range", F.spark_partition_id()).checkpoint()
+
+
 def date_bucket(date_col: str = "date") -> Column:
     """Bucket of a date that respects date order: days since 1970-01-01."""
     return F.unix_date(F.col(date_col))

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridrisk.operators.grid import CORE_BOX, GridSpec
 from gridrisk.operators.neighbours import exclude_near
-from gridrisk.operators.ranking import hash_rank
+from gridrisk.operators.ranking import seeded_hash
 
 DAY_KEY = ["date", "latitude", "longitude"]
 
@@ -27,17 +27,13 @@ def draw_negatives(panel: DataFrame, candidates: DataFrame, seed: int = 42, fact
     candidates on a date with p positives, else ``min(candidates, quiet_quota)``.
 
     Candidates are ranked per date on a seeded hash of their key (repeatable, and the
-    same under any partitioning); the ranking splits each date into hash buckets, so
-    one very large date does not end up in a single task.
+    same under any partitioning). A date has at most one row per grid cell.
     """
-    pos = panel.groupBy("date").agg(F.count_if(F.col(label) == 1).alias("_p"))
-    cnt = candidates.groupBy("date").agg(F.count(F.lit(1)).alias("_c"))
-    quota = cnt.join(pos, "date", "left").select(
-        "date", F.least(F.col("_c"), F.when(F.coalesce(F.col("_p"), F.lit(0)) > 0,
-                                            F.floor(F.lit(float(factor)) * F.col("_p")))
-                        .otherwise(F.lit(quiet_quota))).cast("long").alias("_quota"))
-    ranked = hash_rank(candidates, seed, DAY_KEY, ["date"], name="_rank")
-    return ranked.join(quota, "date", "inner").where(F.col("_rank") <= F.col("_quota")).drop("_rank", "_quota")
+    pos = panel.where(F.col(label) == 1).groupBy("date").agg(F.count(F.lit(1)).alias("_p"))
+    quota = F.when(F.col("_p") > 0, F.floor(F.lit(float(factor)) * F.col("_p"))).otherwise(F.lit(quiet_quota))
+    rank = F.row_number().over(Window.partitionBy("date").orderBy("_h", *DAY_KEY))
+    ranked = candidates.withColumn("_h", seeded_hash(seed, DAY_KEY)).withColumn("_rank", rank)
+    return ranked.join(pos, "date", "left").where(F.col("_rank") <= quota).drop("_h", "_rank", "_p")
 
 
 def case_control_sample(panel: DataFrame, radius_km: float = 30.0, seed: int = 42, factor: float = 3.0,

@@ -186,26 +186,27 @@ def same_day_pairs(fires: DataFrame, block_rows: int = 4096,
     distances dropped.
 
     The pair count of a day grows with the square of its reports, so one busy day can
-    dominate. The join is salted per day: a day of ``n`` reports gets
-    ``ceil(n / block_rows)`` salts, each report of the left side takes one of them and
-    the right side is copied once per salt. A quiet day is not copied at all; a busy
-    day's pairs are produced by as many tasks as it has blocks of ``block_rows`` left
-    rows, each pairing one block with the whole day.
+    dominate. A day of ``n`` reports is cut into ``ceil(n / block_rows)`` blocks on both
+    sides, and each pair of blocks is a join key of its own. A quiet day is not copied at
+    all; a busy day's pairs come from many tasks, none with more than about the square of
+    ``block_rows``.
     """
     f = (distinct_reports(fires).where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
          .select("fire_number", F.to_date("date").alias("day"), "latitude", "longitude"))
     # One row per day; the join back is a broadcast when the runtime size allows
     # (adaptive execution measures it), else a skew-split shuffle join.
     per_day = f.groupBy("day").agg(
-        F.greatest(F.lit(1), F.ceil(F.count(F.lit(1)) / F.lit(block_rows))).cast("int").alias("_salts"))
+        F.greatest(F.lit(1), F.ceil(F.count(F.lit(1)) / F.lit(block_rows))).cast("int").alias("_blocks"))
     f = f.join(per_day, on="day")
+    block = F.pmod(F.xxhash64("fire_number"), F.col("_blocks")).cast("int")
+    blocks = F.sequence(F.lit(0), F.col("_blocks") - 1)
     a = f.select(F.col("fire_number").alias("fire_a"), "day", F.col("latitude").alias("lat_a"),
                  F.col("longitude").alias("lon_a"),
-                 F.pmod(F.xxhash64("fire_number"), F.col("_salts")).cast("int").alias("salt"))
+                 block.alias("block_a"), F.explode(blocks).alias("block_b"))
     b = f.select(F.col("fire_number").alias("fire_b"), "day", F.col("latitude").alias("lat_b"),
                  F.col("longitude").alias("lon_b"),
-                 F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)).alias("salt"))
-    pairs = a.join(b, on=["day", "salt"], how="inner").where(F.col("fire_a") != F.col("fire_b"))
+                 block.alias("block_b"), F.explode(blocks).alias("block_a"))
+    pairs = a.join(b, on=["day", "block_a", "block_b"], how="inner").where(F.col("fire_a") != F.col("fire_b"))
     d = haversine_km("lat_a", "lon_a", "lat_b", "lon_b", radius_km)
     return pairs.select("day", "fire_a", "fire_b", d.alias("distance_km")).where(F.col("distance_km") > 0)
 

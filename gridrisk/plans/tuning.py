@@ -169,7 +169,8 @@ def svm_stack_labels(spark: SparkSession, data_dir: str, c: float = 0.1, k: int
         *DAY_KEY, "fire", "fold", "_w", "rff_vector").checkpoint()
 
     def one(f: int) -> DataFrame:
-        model = svm_stack_learner(c, n).fit(spread_for_fitting(feats.where(F.col("fold") != f)))
+        seen = spread_for_fitting(feats.where(F.col("fold") != f))
+        model = svm_stack_learner(c, seen.count()).fit(seen)
         return model.transform(feats.where(F.col("fold") == f))
 
     with ThreadPoolExecutor(4) as pool:
@@ -285,7 +286,8 @@ def boosting_cv_early_stop(spark: SparkSession, data_dir: str, k: int = 5, patie
             return {x["round"]: x["auc"] for x in _round_aucs(model, rows.where(F.col("fold") == f), DAY_KEY)
                     .collect()}
         curves = [one(f) for f in range(k)]
-        return [sum((c.get(i) or 0.5) for c in curves) / k for i in range(1, budget + 1)]
+        chance = lambda auc: 0.5 if auc is None else auc  # a fold without one of the classes
+        return [sum(chance(c.get(i)) for c in curves) / k for i in range(1, budget + 1)]
 
     def search(setting):
         budget = first_budget

@@ -4,6 +4,8 @@ import datetime as dt
 import math
 import random
 
+import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from gridrisk.operators.neighbours import nearest_distance, nearest_k
@@ -181,3 +183,39 @@ def test_spread_for_fitting_keeps_rows_and_sizes_partitions(spark):
         assert sorted(tuple(r) for r in out.collect()) == sorted(rows)
     empty = spread_for_fitting(df.limit(0))
     assert empty.rdd.getNumPartitions() == 1 and empty.count() == 0
+
+
+def test_column_profile_matches_numpy(spark):
+    from gridrisk.operators.profile import column_profile
+
+    r = np.random.default_rng(2)
+    n = 3000
+    x = {"crowded": r.random(n) ** 9, "few": r.integers(0, 3, n).astype(float), "same": np.full(n, 2.0), "sparse": np.where(r.random(n) < 0.9, np.nan, r.random(n))}
+    rows = [tuple(None if np.isnan(v) else float(v) for v in row) for row in zip(*x.values())]
+    df = spark.createDataFrame([(*row, None) for row in rows], "crowded double, few double, same double, sparse double, none double")
+    probs = [0.0, 0.25, 0.5, 0.9, 1.0]
+    for margin, small in ((0.01, 100), (0.2, 10), (0.001, 20_000)):
+        found = column_profile(df, df.columns, probs, {"high": F.max}, margin, small)
+        assert found["none"] == ({"high": None}, None)
+        for c, values in x.items():
+            assert found[c][0]["high"] == np.nanmax(values)
+            assert np.allclose(found[c][1], np.nanquantile(values, probs), rtol=1e-12)
+
+
+def test_crowded_scores_spread_over_ranges(spark):
+    from gridrisk.operators.evaluate import roc_auc
+    from gridrisk.operators.ranking import ranges
+
+    r = np.random.default_rng(6)
+    rows = [("rare", int(s > 2e-6 * r.random()), float(s)) for s in r.random(4000) * 1e-6] + [("other", 1, 0.9), ("other", 0, 0.1)]
+    df = spark.createDataFrame(rows, "model string, label int, score double")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        sizes = [x["count"] for x in ranges(df, ["model", F.col("score").desc()]).groupBy("range").count().collect()]
+        found = {x["model"]: x["auc"] for x in roc_auc(df, ["model"]).collect()}
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len(sizes) > 2 and max(sizes) < len(rows) / 2
+    up, down = ([s for m, label, s in rows if m == "rare" and label == k] for k in (1, 0))
+    wins = (np.subtract.outer(up, down) > 0).mean()
+    assert found == {"rare": pytest.approx(wins), "other": 1.0}

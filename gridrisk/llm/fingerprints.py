@@ -1,12 +1,12 @@
 """Document fingerprints: a Merkle tree over the sections and paragraphs of a text.
 
-A text is cut into sections at blank lines, a section into paragraphs at line ends and a
-paragraph into sentences, the leaves (a long sentence is cut every 64 characters). A node's
-hash covers the hashes below it. Equal roots mean equal texts; where roots differ, only
-branches with differing hashes hold edits.
+A text is cut into sections at blank lines and a section into paragraphs at line ends. A
+paragraph's digest is the sha256 of its text; a node's digest covers the digests below it. Equal
+roots mean equal texts; where roots differ, only branches with differing digests hold edits.
 
-A fingerprint is text: ``root:section;section...``, a section is ``hash=paragraph|paragraph...``
-and a paragraph ``hash>leaf.leaf...``, all hashes in hex.
+A fingerprint is text: ``root:section;section...``, a section is ``digest=paragraph|paragraph...``
+and a paragraph ``digest>sentence.sentence...``, all in hex. Only the root's digest is whole. Short
+hashes of the sentences (cut every 64 characters) serve to tell how like two texts are.
 """
 
 from __future__ import annotations
@@ -23,24 +23,25 @@ LEAF = r"[^.!?]{1,64}[.!?]*|[.!?]+"
 RANGE_BYTES = 32_000_000
 
 
-def tree(text: Column) -> Column:
-    """Leaf hashes of a text by section and paragraph: array<array<array<bigint>>>."""
+def sentences(text: Column) -> Column:
+    """Short hashes of a text's sentences by section and paragraph: array<array<array<bigint>>>."""
     leaf = lambda x: F.xxhash64(x).bitwiseAND(F.lit(0xFFFFFFFF))
     paragraph = lambda p: F.transform(F.regexp_extract_all(p, F.lit(LEAF), F.lit(0)), leaf)
     return F.transform(F.split(text, "\n\n"), lambda s: F.transform(F.split(s, "\n"), paragraph))
 
 
-def fingerprint(leaves: Column) -> Column:
-    """The fingerprint of a tree of leaf hashes, as text."""
-    hashed = lambda x: F.lower(F.hex(F.xxhash64(x)))
-    branch = lambda p: F.concat(hashed(p), F.lit(">"), F.concat_ws(".", F.transform(p, lambda x: F.lower(F.hex(x)))))
-    section = lambda s: F.concat(hashed(F.transform(s, lambda p: F.xxhash64(p))), F.lit("="), F.concat_ws("|", F.transform(s, branch)))
-    root = F.sha2(F.concat_ws(",", F.transform(leaves, lambda s: hashed(F.transform(s, lambda p: F.xxhash64(p))))), 256)
-    return F.concat(root, F.lit(":"), F.concat_ws(";", F.transform(leaves, section)))
+def fingerprint(text: Column, leaves: Column) -> Column:
+    """The fingerprint of a text whose :func:`sentences` are ``leaves``."""
+    digests = F.transform(F.split(text, "\n\n"), lambda s: F.transform(F.split(s, "\n"), lambda p: F.sha2(p, 256)))
+    above = lambda below: F.sha2(F.concat_ws(",", below), 256)
+    named = lambda digest, end, below: F.concat(F.substring(digest, 1, 16), F.lit(end), below)
+    paragraph = lambda digest, leaf: named(digest, ">", F.concat_ws(".", F.transform(leaf, lambda x: F.lower(F.hex(x)))))
+    section = lambda digest, leaf: named(above(digest), "=", F.concat_ws("|", F.zip_with(digest, leaf, paragraph)))
+    return F.concat(above(F.transform(digests, above)), F.lit(":"), F.concat_ws(";", F.zip_with(digests, leaves, section)))
 
 
 def likeness(a: Column, b: Column) -> Column:
-    """Share of distinct leaves that two trees have in common (Dice), 0 to 1; equal trees have 1."""
+    """Share of distinct sentences that two texts have in common (Dice), 0 to 1; equal texts have 1."""
     a, b = F.array_distinct(F.flatten(F.flatten(a))), F.array_distinct(F.flatten(F.flatten(b)))
     total = F.size(a) + F.size(b)
     return F.when(total == 0, F.lit(1.0)).otherwise(2.0 * F.size(F.array_intersect(a, b)) / total)
@@ -95,12 +96,12 @@ def fingerprint_edits(documents: DataFrame) -> DataFrame:
     edited_fingerprint, near_edited and near_next (likeness to the edited text and to the
     next document). A null text counts as empty.
     """
-    docs = documents.select("doc_id", text_or_empty().alias("text")).withColumn("tree", tree(F.col("text")))
+    docs = documents.select("doc_id", text_or_empty().alias("text")).withColumn("tree", sentences(F.col("text")))
     n = F.length("text")
     half = F.floor(n / 2).cast("int")
     edited = with_next_document(docs, ["text", "tree"]).withColumn(
         "edited_text", F.concat(F.expr("substring(text, 1, length(text) - cast(floor(length(text) / 2) as int))"), F.substring("next_text", F.lit(1), half)))
-    edited = edited.withColumn("edited_tree", tree(F.col("edited_text")))
-    return edited.select("doc_id", n.cast("long").alias("n_chars"), "edited_text", fingerprint(F.col("tree")).alias("fingerprint"),
-                         fingerprint(F.col("edited_tree")).alias("edited_fingerprint"), likeness(F.col("tree"), F.col("edited_tree")).alias("near_edited"),
+    edited = edited.withColumn("edited_tree", sentences(F.col("edited_text")))
+    return edited.select("doc_id", n.cast("long").alias("n_chars"), "edited_text", fingerprint(F.col("text"), F.col("tree")).alias("fingerprint"),
+                         fingerprint(F.col("edited_text"), F.col("edited_tree")).alias("edited_fingerprint"), likeness(F.col("tree"), F.col("edited_tree")).alias("near_edited"),
                          likeness(F.col("tree"), F.col("next_tree")).alias("near_next"))

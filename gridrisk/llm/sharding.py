@@ -1,10 +1,10 @@
 """Shards of near-equal bytes by sampled splitters.
 
 A sample of keys, drawn with chances in proportion to record size, gives splitters that cut
-the key space into many ranges of like size. The ranges are then measured exactly. A range
-that is overfull, because one key fills it, is subdivided by record id. The ranges are dealt
-to the shards, largest first, each to the shard with the fewest bytes so far. Records with
-equal keys stay in one shard unless their range had to be subdivided.
+the key space into many ranges of like size. The ranges are then measured exactly. An overfull
+range is subdivided by key; only a key that is too large by itself is subdivided by record id.
+The pieces are dealt to the shards, largest first, each to the shard with the fewest bytes so
+far. So records with equal keys stay in one shard, unless they fill a good part of one.
 """
 
 from __future__ import annotations
@@ -19,7 +19,8 @@ from gridrisk.llm.common import count_below, long_array, stored
 
 RANGES_PER_SHARD = 64
 SAMPLES_PER_RANGE = 8
-#: Share of a shard beyond which a range is overfull, and the share its pieces aim at.
+#: Share of a shard beyond which a range is overfull, and the share its pieces aim at. A key
+#: with more than a piece's share is subdivided.
 OVERFULL, PIECE = 1 / 4, 1 / 16
 
 
@@ -60,12 +61,20 @@ def assign_shards(records: DataFrame, shards: int) -> DataFrame:
     ranged = records.withColumn("_range", count_below(bounds, F.col("key")))
     bytes_in = {r["_range"]: r["bytes"] for r in ranged.groupBy("_range").agg(F.sum("size").alias("bytes")).collect()}
     share = sum(bytes_in.values()) / shards
-    pieces = [math.ceil(b / (share * PIECE)) if (b := bytes_in.get(r, 0)) > share * OVERFULL else 1 for r in range(len(bounds) + 1)]
+    overfull = [r for r, b in bytes_in.items() if b > share * OVERFULL]
+    by_key = ranged.where(F.col("_range").isin(overfull)).groupBy("_range", "key").agg(F.sum("size").alias("bytes"))
+    large = by_key.where(F.col("bytes") > share * PIECE).collect() if overfull else []  # at most shards / PIECE keys
+    for r in large:
+        bytes_in[r["_range"]] -= r["bytes"]
+    parts = lambda size: max(1, math.ceil(size / (share * PIECE)))
+    pieces = [parts(bytes_in[r]) if r in overfull else 1 for r in range(len(bounds) + 1)] + [parts(r["bytes"]) for r in large]
     first = [0]
     for n in pieces:
         first.append(first[-1] + n)
-    within = F.pmod(F.xxhash64("id", F.lit("piece")), F.get(long_array(pieces), F.col("_range")))
-    placed = ranged.withColumn("_piece", F.get(long_array(first), F.col("_range")) + within)
+    own = F.array_position(long_array([r["key"] for r in large]), F.col("key"))
+    group = F.when(own > 0, len(bounds) + own).otherwise(F.col("_range")).cast("int")
+    within = F.pmod(F.when(own > 0, F.xxhash64("id", F.lit("piece"))).otherwise(F.xxhash64("key")), F.get(long_array(pieces), group))
+    placed = ranged.withColumn("_piece", F.get(long_array(first), group) + within)
     measured = {r["_piece"]: r for r in placed.groupBy("_piece").agg(F.sum("size").alias("bytes"), F.count("*").alias("n")).collect()}
     shard_of = deal([measured[p]["bytes"] if p in measured else 0 for p in range(first[-1])], shards)
     filled, start = [0] * shards, []

@@ -14,6 +14,7 @@ document, end id included) index the documents, ``tokens`` is the wavelet matrix
 from __future__ import annotations
 
 import json
+import re
 import struct
 import zlib
 from collections.abc import Iterator
@@ -25,9 +26,12 @@ from pyspark import SparkFiles, TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridrisk.llm.bpe import SPLIT, byte_letters, share_file
+from gridrisk.llm.bpe import SPLIT, BytePairCodec, byte_letters, share_file
 from gridrisk.llm.common import slices, text_or_empty
 
+#: White space without a break that the fast encoder still takes; it gives up on far longer runs.
+LONG_RUN = 100_000
+
 FILE_COLUMNS = "part int, seq int, n_tokens long, doc_ids array<long>, lengths array<int>, tokens binary"
 MAGIC = b"WVM1"
 BLOCK = 64  # bytes of a plane between two entries of its bit-count directory
@@ -166,7 +170,8 @@ def write_token_files(documents: DataFrame, folder: str, tokenizer: str, end_id:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         with open(SparkFiles.get(name), encoding="utf-8") as f:
-            encoder, size = byte_level_encoder(f.read())
+            definition = f.read()
+        (encoder, size), patient = byte_level_encoder(definition), None
         bits, part, seq = max(1, int(size - 1).bit_length()), TaskContext.get().partitionId(), 0
         kind = np.uint16 if bits <= 16 else np.uint32
         doc_ids, ids, held = [], [], 0
@@ -182,7 +187,12 @@ def write_token_files(documents: DataFrame, folder: str, tokenizer: str, end_id:
             for few in slices(batch, "text"):
                 for doc, text in zip(few.column("doc_id").to_pylist(), few.column("text").to_pylist(), strict=True):
                     doc_ids.append(doc)
-                    ids.append(np.append(encoder.encode_to_numpy(text, allowed_special="all"), end_id).astype(kind))
+                    if len(text) > LONG_RUN and re.search(rf"\s{{{LONG_RUN}}}", text):
+                        patient = patient or BytePairCodec(definition)
+                        found = patient.encode_batch([text])[0]
+                    else:
+                        found = encoder.encode_to_numpy(text, allowed_special="all")
+                    ids.append(np.append(found, end_id).astype(kind))
                     held += len(ids[-1])
                     if held >= tokens_per_file:
                         yield file()

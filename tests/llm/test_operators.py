@@ -54,10 +54,16 @@ def test_fingerprints_locate_edits(spark, docs, empty):
         assert by_text.setdefault(t or "", r["fingerprint"]) == r["fingerprint"]
         assert 0 <= r["near_next"] <= 1 and r["n_chars"] == len(t or "")
     assert len(set(by_text.values())) == len(by_text)
-    pair = spark.createDataFrame([("a\nb\n\nc\nd", "a\nb\n\nc\nX")], "a string, b string").select(*(fingerprints.fingerprint(fingerprints.tree(F.col(c))).alias(c) for c in "ab"))
+    pair = spark.createDataFrame([("a\nb\n\nc\nd", "a\nb\n\nc\nX")], "a string, b string").select(*(fingerprints.fingerprint(F.col(c), fingerprints.sentences(F.col(c))).alias(c) for c in "ab"))
     assert [tuple(x) for x in pair.select(fingerprints.differing_paragraphs(F.col("a"), F.col("b"))).first()[0]] == [(2, 2)]
 
 
+def test_short_texts_have_fingerprints_of_their_own(spark):
+    texts = spark.range(400_000).select(F.concat(F.lit("Text number "), "id").alias("t"))
+    roots = texts.select(fingerprints.fingerprint(F.col("t"), fingerprints.sentences(F.col("t"))).alias("f"))
+    assert roots.distinct().count() == 400_000
+
+
 def test_next_document_wraps_around(spark):
     rows = spark.createDataFrame([(i, str(i)) for i in (5, 1, 9)], "doc_id long, text string")
     found = {r["text"]: r["next_text"] for r in fingerprints.with_next_document(rows, ["text"]).collect()}
@@ -144,6 +150,12 @@ def test_shards_are_even_and_gapless(spark, empty):
     assert sharding.shard_documents(empty, 8).count() == 0
 
 
+def test_only_large_groups_of_equal_texts_are_parted(spark):
+    rows = [(i, "hot" * 50 if i % 3 == 0 else f"group {i % 700}") for i in range(4200)]
+    found = sharding.shard_documents(spark.createDataFrame(rows, "doc_id long, text string"), 4).groupBy("key").agg(F.count("*").alias("n"), F.count_distinct("shard").alias("shards"))
+    assert {(r["n"] > 1000, r["shards"] > 1) for r in found.collect()} == {(True, True), (False, False)}
+
+
 def test_repeated_strings_are_cut_out(docs, empty):
     length, texts = 400, [(t or "").encode() for _, t, *_ in made_up()]
     seen = {}
@@ -220,6 +232,17 @@ def test_token_files_hold_every_id(docs, tmp_path):
     assert token_files.count_token(files, 0).agg(F.sum("occurrences")).first()[0] == sum(x.count(0) for i, t, *_ in made_up() for x in [[*known.encode(t or "", add_special_tokens=False).ids, 0]])
 
 
+@needs_vocabulary
+def test_token_files_take_very_long_white_space(spark, tmp_path):
+    from tokenizers import Tokenizer
+
+    text = "a" + " " * 1_000_000 + "b"
+    files = token_files.write_token_files(spark.createDataFrame([(1, text)], "doc_id long, text string"), str(tmp_path / "files"), VOCABULARY)
+    ids = [*Tokenizer.from_file(VOCABULARY).encode(text, add_special_tokens=False).ids, 0]
+    found = token_files.read_documents(files).first()
+    assert (found["n_tokens"], found["ids_crc32"]) == (len(ids), zlib.crc32(np.array(ids, "<u4").tobytes()))
+
+
 def test_wavelet_matrix_queries():
     ids = np.random.default_rng(3).integers(0, 37, 3000).astype(np.uint16)
     matrix = token_files.WaveletMatrix.from_bytes(token_files.WaveletMatrix.build(ids, 6).to_bytes())

@@ -6,8 +6,10 @@ threshold meets in none with a chance below 1e-8. Within a tile only sets of com
 sizes are compared. Hashed bitmaps go first: the bits in which two bitmaps differ bound the
 overlap of the sets from above. Pairs that pass are intersected exactly.
 
-Only groups are asked for, so the first round compares each node of a tile with the tile's
-first node; the second compares the pairs of a tile that are not yet connected.
+Only groups are asked for, so a few rounds first compare the nodes of each tile with one of them.
+Many texts that share a long passage, but are not alike, are still apart then. Two alike sets
+must share one of the rarest quarter of their shingles, which such a passage does not hold; so
+the remaining nodes are paired by these.
 """
 
 from __future__ import annotations
@@ -16,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridrisk.llm.common import sent_if_small, ship_package, slices, stored, text_buffer, text_or_empty
@@ -28,6 +30,9 @@ BANDS, ROWS = 36, 3
 BITMAP_WORDS = 8
 PERCENT = 75
 NO_ID = (1 << 63) - 1
+#: Rounds that compare the nodes of a tile with one of them, and bytes of text hashed at a time.
+HEAD_ROUNDS = 2
+PART = 250_000
 
 _random = np.random.default_rng(7)
 WORD_FACTORS = _random.integers(1, 1 << 63, SHINGLE, np.uint64) * np.uint64(2) + np.uint64(1)
@@ -82,7 +87,7 @@ def signature(shingles: np.ndarray) -> tuple[int, np.ndarray, np.ndarray]:
 
 def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for part in slices(batch, "text", 1_000_000):
+        for part in slices(batch, "text", PART):
             sets = shingle_sets(*text_buffer(part.column("text")))
             rows = [signature(s) for s in sets]
             longs = lambda values: pa.array([v.tolist() for v in values], pa.list_(pa.int64()))
@@ -93,16 +98,39 @@ def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for part in slices(batch, "text", 1_000_000):
+        for part in slices(batch, "text", PART):
             sets = shingle_sets(*text_buffer(part.column("text")))
             yield pa.RecordBatch.from_arrays([part.column("node"), pa.array([s.view(np.int64).tolist() for s in sets], pa.list_(pa.int64()))], ["node", "shingles"])
 
 
-def similar(pairs: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
+def shingle_table(wanted: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
+    """The shingle sets of the nodes in ``wanted``: node, shingles."""
+    source = stored(nodes.join(wanted, "node", "left_semi").select("id", "text_hash", "node"), "needed-sets")
+    return stored(docs.join(sent_if_small(source), ["id", "text_hash"]).select("node", "text").mapInArrow(_sets, "node long, shingles array<long>"), "shingle-sets")
+
+
+def sharing_rare_shingles(sets: DataFrame, components: DataFrame) -> DataFrame:
+    """Pairs (a, b) of nodes in different components that may reach the threshold.
+
+    With shingles in one order for all, rarest first, sets as alike as that share one among the
+    first n - ceil(PERCENT % of n) + 1 of each. A shingle of one node only pairs nothing.
+    """
+    each = sets.select("node", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
+    shared = each.groupBy("shingle").agg(F.count("*").alias("uses")).where("uses > 1")
+    of_node = Window.partitionBy("node")
+    first = F.col("n") - F.ceil(F.col("n") * PERCENT / 100) + 1
+    ranked = each.join(shared, "shingle").withColumns({"alone": F.col("n") - F.count("*").over(of_node), "rank": F.row_number().over(of_node.orderBy("uses", "shingle"))})
+    rare = stored(ranked.where(F.col("rank") + F.col("alone") <= first).join(components, "node").select("node", "n", "shingle", "component"), "rare-shingles")
+    other = rare.select("shingle", F.col("node").alias("b"), F.col("component").alias("component_b"), F.col("n").alias("n_b"))
+    fits = (100 * F.least("n", "n_b") >= PERCENT * F.greatest("n", "n_b")) & (F.col("component") < F.col("component_b"))
+    return rare.withColumnRenamed("node", "a").join(other, (rare["shingle"] == other["shingle"]) & fits).select("a", "b").distinct()
+
+
+def similar(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, sets: DataFrame | None = None) -> DataFrame:
     """The pairs (a, b) of nodes whose sets reach the threshold.
 
     ``nodes`` has node, n, bitmap and the id and text_hash of the document whose text stands
-    for the node.
+    for the node. ``sets`` are those of :func:`shingle_table`, if they are at hand.
     """
     left, right = (nodes.select(F.col("node").alias(x), F.col("n").alias(f"n_{x}"), F.col("bitmap").alias(f"bits_{x}")) for x in "ab")
     sized = pairs.join(left, "a").join(right, "b")
@@ -110,9 +138,8 @@ def similar(pairs: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
     enough = lambda overlap: 100 * overlap >= PERCENT * (F.col("n_a") + F.col("n_b") - overlap)
     total = F.col("n_a") + F.col("n_b")
     likely = stored(sized.where(enough(F.least("n_a", "n_b"))).where(enough(F.floor((total - apart) / 2))).select("a", "b", "n_a", "n_b"), "likely-pairs")
-    needed = likely.select(F.col("a").alias("node")).union(likely.select("b")).distinct()
-    source = stored(nodes.join(needed, "node", "left_semi").select("id", "text_hash", "node"), "needed-sets")
-    sets = stored(docs.join(sent_if_small(source), ["id", "text_hash"]).select("node", "text").mapInArrow(_sets, "node long, shingles array<long>"), "shingle-sets")
+    if sets is None:
+        sets = shingle_table(likely.select(F.col("a").alias("node")).union(likely.select("b")).distinct(), nodes, docs)
     left, right = (sets.select(F.col("node").alias(x), F.col("shingles").alias(f"set_{x}")) for x in "ab")
     exact = likely.join(left, "a").join(right, "b").where(enough(F.size(F.array_intersect("set_a", "set_b"))))
     return stored(exact.select("a", "b"), "similar-pairs")
@@ -134,16 +161,20 @@ def _grouped(documents: DataFrame) -> DataFrame:
     members = worded.select("node", F.explode("tiles").alias("tile")).distinct()
     heads = members.groupBy("tile").agg(F.min("node").alias("head"), F.max("node").alias("last")).where("head <> last").select("tile", "head")
     shared = stored(members.join(heads, "tile"), "tiles")
-    first = similar(shared.where("node <> head").select(F.col("head").alias("a"), F.col("node").alias("b")).distinct(), nodes, docs)
-    joined = connected_components(first)
-    placed = shared.join(joined, "node", "left").select("tile", "node", F.coalesce("component", "node").alias("component"))
-    mixed_tiles = placed.groupBy("tile").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high").select("tile")
-    placed = stored(placed.join(mixed_tiles, "tile").join(nodes.select("node", "n"), "node"), "open-tiles")
-    other = placed.select("tile", F.col("node").alias("b"), F.col("component").alias("component_b"), F.col("n").alias("n_b"))
-    fits = (100 * F.least("n", "n_b") >= PERCENT * F.greatest("n", "n_b")) & (F.col("component") < F.col("component_b"))
-    open_pairs = placed.withColumnRenamed("node", "a").join(other, "tile").where(fits).select("a", "b").distinct()
-    second = similar(open_pairs, nodes, docs)
-    groups = connected_components(first.union(second))
+    links = similar(shared.where("node <> head").select(F.col("head").alias("a"), F.col("node").alias("b")).distinct(), nodes, docs)
+    for turn in range(1, HEAD_ROUNDS + 1):
+        joined = connected_components(links)
+        placed = shared.select("tile", "node").join(joined, "node", "left").select("tile", "node", F.coalesce("component", "node").alias("component"))
+        # Another node of each tile becomes its head; tiles of one component are done.
+        drawn = F.min_by(F.struct("node", "component"), F.xxhash64("node", F.lit(turn))).alias("head")
+        heads = placed.groupBy("tile").agg(drawn, F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high").select("tile", "head")
+        shared = stored(placed.join(heads, "tile"), "open-tiles")
+        if turn < HEAD_ROUNDS:
+            apart = shared.where(F.col("component") != F.col("head.component"))
+            links = links.union(similar(apart.select(F.least("node", "head.node").alias("a"), F.greatest("node", "head.node").alias("b")).distinct(), nodes, docs))
+    components = shared.select("node", "component").distinct()
+    sets = shingle_table(components.select("node"), nodes, docs)
+    groups = connected_components(links.union(similar(sharing_rare_shingles(sets, components), nodes, docs, sets)))
 
     grouped = nodes.select("node", "id").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     least = grouped.groupBy("component").agg(F.min("id").alias("least"))

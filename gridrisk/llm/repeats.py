@@ -29,8 +29,9 @@ from gridrisk.llm.common import sent_if_small, ship_package, slices, stored, tex
 from gridrisk.llm.rolling import Substrings
 
 NAME = 32
-#: Text bytes whose hashes a task holds at once; each takes some 150 bytes of memory.
-PART = 1_000_000
+#: Text bytes whose hashes a task holds at once; each takes some 150 bytes of memory. A longer
+#: text is hashed in overlapping blocks of this size.
+PART = 250_000
 KEY = ["doc_key", "text_hash"]
 #: Windows per block where runs are cut further; the last cut must be 1.
 STEPS = (16, 1)
@@ -97,8 +98,16 @@ def _cut(length: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text", PART):
-                found = window_runs(*text_buffer(part.column("text")), length)
-                yield _pieces(part, found["text"], found)
+                data, offsets = text_buffer(part.column("text"))
+                if part.num_rows > 1:
+                    found = window_runs(data, offsets, length)
+                    yield _pieces(part, found["text"], found)
+                    continue
+                for start in range(0, max(len(data) - length + 1, 0), PART):
+                    block = data[start:start + PART + length - 1]
+                    found = window_runs(block, np.array([0, len(block)]), length)
+                    found |= {k: found[k] + start for k in ("first", "last", "anchor")}
+                    yield _pieces(part, found["text"], found)
     return run
 
 
@@ -111,15 +120,24 @@ def _cut_further(length: int, step: int):
                 runs = part.column("runs").flatten().to_numpy(zero_copy_only=False)
                 first = runs >> 32
                 last, anchor = first + (runs >> 16 & 0xFFFF), first + (runs & 0xFFFF)
-                found = blocks(data, offsets[owner], first, last, anchor, length, step)
-                yield _pieces(part, owner[found["run"]], found)
+                if part.num_rows > 1:
+                    found = blocks(data, offsets[owner], first, last, anchor, length, step)
+                    yield _pieces(part, owner[found["run"]], found)
+                    continue
+                for start in range(0, len(data), PART):
+                    here = np.flatnonzero((first >= start) & (first < start + PART))
+                    if len(here):
+                        near = data[start:int(last[here].max()) + length]
+                        found = blocks(near, np.zeros(len(here), np.int64), *(x[here] - start for x in (first, last, anchor)), length, step)
+                        found |= {k: found[k] + start for k in ("first", "last", "anchor")}
+                        yield _pieces(part, np.zeros(len(found["run"]), np.int64), found)
     return run
 
 
 def keyed(documents: DataFrame) -> DataFrame:
-    """Documents with text_hash and doc_key (their id, or the lowest long for null)."""
-    text = text_or_empty()
-    return ship_package(documents).withColumns({"text": text, "text_hash": F.xxhash64(text), "doc_key": F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63)))})
+    """Each document as ``row``, beside doc_key (its id, or the lowest long for null) and text_hash."""
+    key = F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63)))
+    return ship_package(documents).select(F.struct("*").alias("row"), key.alias("doc_key"), F.xxhash64(text_or_empty()).alias("text_hash"))
 
 
 def repeated_spans(documents: DataFrame, length: int) -> DataFrame:
@@ -131,7 +149,7 @@ def repeated_spans(documents: DataFrame, length: int) -> DataFrame:
     """
     whole_number = lambda c: F.col(c).cast("long")
     run = F.shiftleft(whole_number("first"), 32) + F.shiftleft(F.col("last") - F.col("first"), 16) + F.col("anchor") - F.col("first")
-    texts = documents.select(*KEY, "text")
+    texts = documents.select(*KEY, text_or_empty("row.text").alias("text"))
     pieces, found = texts.mapInArrow(_cut(length), PIECE), []
     for step in STEPS:
         marked = _marked(stored(pieces, "window-runs"))
@@ -192,22 +210,29 @@ def _cut_out(texts: pa.Array, spans: pa.Array) -> pa.Array:
                                       ["kept", "n_bytes", "n_removed", "n_spans"])
 
 
+def _with_cuts(documents: DataFrame, length: int) -> DataFrame:
+    """Each document as ``row``, beside what :func:`remove_repeats` says of it as ``cut``."""
+    docs = keyed(documents)
+    with_spans = docs.join(sent_if_small(repeated_spans(docs, length), 200_000), KEY, "left")
+    return with_spans.select("row", _cut_out(text_or_empty("row.text"), "spans").alias("cut"))
+
+
 def remove_repeats(documents: DataFrame, length: int = 400) -> DataFrame:
     """Cut every byte out that lies in a string of ``length`` bytes which starts anywhere else
     too, in the same text or another.
 
-    Returns every row with its columns and ``cut``: kept (binary, as a cut can fall inside a
-    character), n_bytes, n_removed and n_spans (removed runs). Null texts are empty; texts
-    shorter than ``length`` stay whole; of equal long texts nothing stays.
+    Returns every row with its columns and ``cut`` (which replaces a column of that name): kept
+    (binary, as a cut can fall inside a character), n_bytes, n_removed and n_spans (removed
+    runs). Null texts count as empty; texts shorter than ``length`` stay whole; of equal long
+    texts nothing stays. Texts of any length are hashed in blocks.
     """
-    docs = keyed(documents)
-    with_spans = docs.join(sent_if_small(repeated_spans(docs, length), 200_000), KEY, "left")
-    return with_spans.select(*documents.columns, _cut_out("text", "spans").alias("cut"))
+    return _with_cuts(documents, length).select(*(F.col("row")[c].alias(c) for c in documents.columns if c != "cut"), "cut")
 
 
 def without_repeats(documents: DataFrame, length: int = 400) -> DataFrame:
     """Documents with the repeated strings cut out of their text, as UTF-8 (pieces of cut
     characters go too). Documents of which nothing stays are left out."""
-    cut = remove_repeats(documents, length).where("cut.n_removed = 0 or cut.n_removed < cut.n_bytes")
+    found = _with_cuts(documents, length).where("cut.n_removed = 0 or cut.n_removed < cut.n_bytes")
     valid = F.replace(F.make_valid_utf8(F.col("cut.kept").cast("string")), F.lit("\ufffd"), F.lit(""))
-    return cut.withColumn("text", F.when(F.col("cut.n_removed") > 0, valid).otherwise(F.col("text"))).select(*documents.columns)
+    text = F.when(F.col("cut.n_removed") > 0, valid).otherwise(text_or_empty("row.text"))
+    return found.select(*((text if c == "text" else F.col("row")[c]).alias(c) for c in documents.columns))

@@ -175,6 +175,18 @@ def test_repeated_strings_are_cut_out(docs, empty):
     assert sum(x[2] for x in want) > 1000 and repeats.remove_repeats(empty).count() == 0
 
 
+def test_repeats_across_the_blocks_of_a_long_text(spark):
+    r = np.random.default_rng(9)
+    long = "".join(map(chr, r.integers(97, 123, 3 * repeats.PART)))
+    at = [repeats.PART - 700, 2 * repeats.PART - 399, 2 * repeats.PART + 5000]
+    size = [1500, 400, 399]
+    rows = [(1, long, 1, 2), *((i + 2, "-" * i + long[a:a + n], 1, 2) for i, (a, n) in enumerate(zip(at, size)))]
+    cut = repeats.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string, text_hash int, spans int"), 400)
+    found = {x["doc_id"]: (bytes(x["cut"]["kept"]).decode(), x["cut"]["n_spans"]) for x in cut.collect()}
+    kept = long[:at[0]] + long[at[0] + 1500:at[1]] + long[at[1] + 400:]
+    assert found == {1: (kept, 2), 2: ("", 1), 3: ("-", 1), 4: ("--" + rows[3][1][2:], 0)}
+
+
 def test_page_text_without_template_parts(spark):
     page = lambda k: (f'<html><head><title>t</title></head><body><header>Site</header><nav><a>Menu {k}</a></nav><div class="cookie-notice">Ok?</div><p>Same on all pages</p>'
                       f'<div><h1>Title {k}</h1><p>Text &amp; more<b>bold</b><br>line {k}<p>second  par</div><div id="comments"><p>me {k}</p></div><script>var t="</p>";</script></body></html>')

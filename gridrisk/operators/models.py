@@ -24,18 +24,19 @@ def model_location(spark: SparkSession, name: str, data_dir: str, out_dir: str |
     return f"{checkpoint_dir(spark)}/gridrisk/models/{fingerprint(spark, data_dir)}/{name}"
 
 
-def spread_for_fitting(train: DataFrame, min_rows_per_task: int = 2000) -> DataFrame:
-    """The training rows dealt evenly over the session's cores.
+def spread_for_fitting(train: DataFrame, min_rows_per_task: int = 2000, max_rows_per_task: int = 500_000) -> DataFrame:
+    """The training rows dealt evenly over the session's cores, or over more tasks if they are many.
 
     Iterative learners pass over every partition of their input at each step, and tree
     learners also ship a statistics buffer per partition and pass. An input left in a
     few uneven partitions (as a small stored table often is) idles most cores; one cut
     into tiny partitions spends its time on the buffers. The rows are dealt round-robin
-    into ``min(cores, rows / min_rows_per_task)`` partitions, at least one.
+    into ``min(cores, rows / min_rows_per_task)`` partitions, at least one. A session that
+    starts with few cores still gets no partition above ``max_rows_per_task``.
     """
     n = train.count()
     cores = train.sparkSession.sparkContext.defaultParallelism
-    return train.repartition(max(1, min(cores, math.ceil(n / min_rows_per_task))))
+    return train.repartition(max(1, math.ceil(n / max_rows_per_task), min(cores, math.ceil(n / min_rows_per_task))))
 
 
 def fit_or_load(pipeline, train: DataFrame, path: str) -> PipelineModel:

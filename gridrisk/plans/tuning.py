@@ -7,16 +7,17 @@ import random
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import DecisionTreeClassifier, GBTClassifier, LinearSVC, LogisticRegression, \
+from pyspark.ml.classification import DecisionTreeClassifier, LinearSVC, LogisticRegression, \
     MultilayerPerceptronClassifier, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridrisk.operators import boosting
 from gridrisk.operators import evaluate as ev
 from gridrisk.operators.features import BOOSTING_SCALED, FOREST_FEATURES, LEAF, NETWORK_SCALED, SLOPE, VEG_TYPE, \
     WIDE, ArrayAssembler, ArrayToVector, CategoryIndicator
-from gridrisk.operators.learners import FourierFeatures, tree_expression
+from gridrisk.operators.learners import FourierFeatures
 from gridrisk.operators.models import (
     TREE_SETTINGS,
     fit_or_load,
@@ -251,69 +252,26 @@ def grid_search_cv(spark: SparkSession, data_dir: str, k: int = 5, parallelism:
     return spark.createDataFrame(out, "trees int, depth int, min_leaf int, mean_macro_f1 double, best boolean")
 
 
-def _round_aucs(model, held: DataFrame, key: list[str]) -> DataFrame:
-    """ROC AUC of the held-out rows after each boosting round: every tree becomes a column
-    expression, the per-round margins are running sums over the rounds."""
-    trees, weights = model.trees, model.treeWeights
-    parts = F.array(*[F.lit(w) * tree_expression(t.toDebugString, F.col("features_array"))
-                      for t, w in zip(trees, weights)])
-    exploded = held.select(*key, "fire", F.posexplode(parts).alias("round", "m"))
-    w = Window.partitionBy(*key).orderBy("round").rowsBetween(Window.unboundedPreceding, 0)
-    margins = exploded.withColumn("score", F.sum("m").over(w)).withColumn("round", F.col("round") + 1)
-    return ev.roc_auc(margins.withColumnRenamed("fire", "label"), ["round"])
-
-
 def boosting_cv_early_stop(spark: SparkSession, data_dir: str, k: int = 5, patience: int = 10,
-                           max_rounds: int = 400, first_budget: int = 30, parallelism: int = 6) -> DataFrame:
+                           max_rounds: int = 400) -> DataFrame:
     """Boosted-tree settings (depth 3, 5, 7 x rate 0.05, 0.1) cross-validated on the
     pre-2019 panel: rounds are added until the mean held-out fold AUC has not improved
-    for ``patience`` rounds. Each (setting, fold) model is fitted once per budget (30,
-    60, ... 400 rounds, boosting being deterministic) and every round is scored from it."""
-    ensure_checkpoint_dir(spark)
+    for ``patience`` rounds. All settings and folds grow side by side from stored margins.
+    The best setting is fitted again on all rows with its best round count and saved."""
     h = _before_holdout(history_features(spark, data_dir))
-    prep, _ = _prepared(spark, data_dir, "boosting", BOOSTING_SCALED, train=h)
-    rows = fold_column(prep.transform(h), k, SEED).select(*DAY_KEY, "fire", "fold", "features", "features_array")
+    prep, names = _prepared(spark, data_dir, "boosting", BOOSTING_SCALED, train=h)
+    ensure_checkpoint_dir(spark)
+    rows = spread_for_fitting(fold_column(prep.transform(h), k, SEED).select("fire", "fold", "features_array"))
     rows = rows.checkpoint()
+    edges = boosting.bin_edges(rows, len(names))
     settings = [(d, r) for d in (3, 5, 7) for r in (0.05, 0.1)]
-
-    def mean_curve(setting, budget):
-        d, r = setting
-
-        def one(f):
-            gbt = GBTClassifier(featuresCol="features", labelCol="fire", maxIter=budget, maxDepth=d, stepSize=r,
-                                seed=SEED, **TREE_SETTINGS)
-            model = gbt.fit(spread_for_fitting(rows.where(F.col("fold") != f)))
-            return {x["round"]: x["auc"] for x in _round_aucs(model, rows.where(F.col("fold") == f), DAY_KEY)
-                    .collect()}
-        curves = [one(f) for f in range(k)]
-        chance = lambda auc: 0.5 if auc is None else auc  # a fold without one of the classes
-        return [sum(chance(c.get(i)) for c in curves) / k for i in range(1, budget + 1)]
-
-    def search(setting):
-        budget = first_budget
-        while True:
-            curve = mean_curve(setting, budget)
-            best_i, best_v, since = 0, -1.0, 0
-            for i, v in enumerate(curve):
-                if v > best_v:
-                    best_i, best_v, since = i, v, 0
-                else:
-                    since += 1
-                    if since >= patience:
-                        break
-            stopped = since >= patience
-            if stopped or budget >= max_rounds:
-                return setting, best_i + 1, best_v
-            budget = min(2 * budget, max_rounds)
-
-    with ThreadPoolExecutor(parallelism) as pool:
-        results = list(pool.map(search, settings))
-    best = max(results, key=lambda x: (x[2], -x[0][0], -x[0][1]))
-    (d, r), rounds, _ = best
-    fit_or_load(Pipeline(stages=[GBTClassifier(featuresCol="features", labelCol="fire", maxIter=rounds, maxDepth=d,
-                                               stepSize=r, seed=SEED, **TREE_SETTINGS)]),
-                rows, model_location(spark, f"boosting_cv_best_{d}_{r}_{rounds}", data_dir))
-    out = [(d_, float(r_), int(n_), float(v_), (d_, r_) == (d, r)) for (d_, r_), n_, v_ in results]
+    curves = boosting.rounds_by_cross_validation(boosting.start(rows, edges, len(settings) * k), settings, k, patience,
+                                                 max_rounds)
+    results = {s: (curve.index(max(curve)) + 1, max(curve)) for s, curve in curves.items()}
+    d, r = best = max(settings, key=lambda s: (results[s][1], -s[0], -s[1]))
+    path = model_location(spark, f"boosting_cv_best_{d}_{r}_{results[best][0]}", data_dir)
+    boosting.fit(rows, edges, d, r, results[best][0]).coalesce(1).write.mode("overwrite").parquet(path)
+    out = [(*s, *results[s], s == best) for s in settings]
     return spark.createDataFrame(out, "depth int, learning_rate double, best_rounds int, mean_auc double, "
                                       "best boolean")
 

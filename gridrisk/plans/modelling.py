@@ -14,13 +14,13 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import (
     GBTClassifier,
     LinearSVC,
-    MultilayerPerceptronClassifier,
     RandomForestClassifier,
 )
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridrisk.operators import networks
 from gridrisk.operators.features import (
     BOOSTING_SCALED,
     FOREST_FEATURES,
@@ -43,9 +43,11 @@ from gridrisk.operators.models import (
     model_location,
     positive_probability,
     score_store_location,
+    spread_for_fitting,
     store_scores,
 )
 from gridrisk.plans.panel import COUNT_COLUMNS, HOLDOUT_START, LAG_COLUMNS, history_features, training_sample
+from gridrisk.sources.store import ensure_checkpoint_dir
 from gridrisk.sources.tables import PANEL_MEASURES
 
 DAY_KEY = ["date", "latitude", "longitude"]
@@ -253,29 +255,32 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return is_complete(spark, path)
 
 
-NETWORK_VARIANTS = {"ann": (2, 1), "lstm": (3, 1), "transformer": (4, 2)}
+#: Hidden units as multiples of the inputs, and the activation.
+NETWORK_VARIANTS = {"ann": (2, 1, "relu"), "lstm": (3, 1, "tanh"), "transformer": (4, 2, "swish")}
 
 
 def neural_network_scores(spark: SparkSession, data_dir: str, variants: tuple[str, ...] = ("ann", "lstm",
                                                                                              "transformer"),
-                          max_iter: int = 200) -> DataFrame:
-    """Dense network with two hidden layers (between d and 4d units) on the sampled panel.
+                          epochs: int = 10, dropout: float = 0.3, rate: float = 3e-4) -> DataFrame:
+    """Dense networks with two hidden layers (between d and 4d units) on the sampled panel,
+    trained side by side; fire probability of every holdout cell-day.
 
     The project's one-step recurrent and attention models see a single row, so they
-    are this network under their own names with other layer widths."""
+    are this network under their own names with other layer widths and activations."""
     train = training_rows(spark, data_dir)
     prep, names = _prepared(spark, data_dir, "network", NETWORK_SCALED, train=train)
     d = len(names)
-    prepared_train = prep.transform(train)
+    path = model_location(spark, f"networks_{'_'.join(variants)}_{epochs}_{dropout}_{rate}", data_dir)
+    if not _exists(spark, path):
+        ensure_checkpoint_dir(spark)
+        rows = spread_for_fitting(prep.transform(train).select("features_array", "fire")).checkpoint()
+        chosen = [networks.Network((a * d, b * d), (kind, kind), dropout, rate, SEED + i)
+                  for i, (a, b, kind) in enumerate(NETWORK_VARIANTS[v] for v in variants)]
+        networks.save(spark, dict(zip(variants, networks.train(rows, d, chosen, epochs))), path)
     holdout = prep.transform(holdout_rows(spark, data_dir))
     out = None
-    for i, name in enumerate(variants):
-        a, b = NETWORK_VARIANTS[name]
-        mlp = MultilayerPerceptronClassifier(featuresCol="features", labelCol="fire", layers=[d, a * d, b * d, 2],
-                                             maxIter=max_iter, seed=SEED + i)
-        model = fit_or_load(Pipeline(stages=[mlp]), prepared_train,
-                            model_location(spark, f"network_{name}_{max_iter}", data_dir))
-        scored = model.transform(holdout).withColumn("score", positive_probability())
+    for name, fitted in networks.load(spark, path).items():
+        scored = holdout.withColumn("score", networks.probability(fitted))
         part = _score_and_store(spark, data_dir, name, scored).withColumn("model", F.lit(name))
         out = part if out is None else out.unionByName(part)
     return out

@@ -7,13 +7,12 @@ import random
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import DecisionTreeClassifier, LinearSVC, LogisticRegression, \
-    MultilayerPerceptronClassifier, RandomForestClassifier
+from pyspark.ml.classification import DecisionTreeClassifier, LinearSVC, LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridrisk.operators import boosting
+from gridrisk.operators import boosting, networks
 from gridrisk.operators import evaluate as ev
 from gridrisk.operators.features import BOOSTING_SCALED, FOREST_FEATURES, LEAF, NETWORK_SCALED, SLOPE, VEG_TYPE, \
     WIDE, ArrayAssembler, ArrayToVector, CategoryIndicator
@@ -276,60 +275,42 @@ def boosting_cv_early_stop(spark: SparkSession, data_dir: str, k: int = 5, patie
                                       "best boolean")
 
 
-def budgeted_search(spark: SparkSession, data_dir: str, n_trials: int = 9, min_budget: int = 5, factor: int = 3,
-                    rungs: int = 3, seed: int = SEED) -> DataFrame:
-    """Successive halving (Li et al., 2018) over dense-network settings: every trial gets
-    a small iteration budget, the best third get ``factor`` times more, and so on. Trials
-    are scored by validation AUC on a held-out fold of the training rows; every trial is
-    recorded like a tuning trial table (study, trial_id, hyperparameters, observations,
-    score, best_step, status, message)."""
+def budgeted_search(spark: SparkSession, data_dir: str, most_epochs: int = 10, factor: int = 3,
+                    seed: int = SEED) -> DataFrame:
+    """Hyperband (Li et al., 2018) over dense-network settings: layer widths, activations,
+    dropout and learning rate. Brackets weigh many short trials against few long ones. Trials of
+    all brackets train in the same passes and go on from their weights when they are promoted.
+
+    Trials are scored by ROC AUC on a held-out fold of the training rows; every trial is
+    recorded like a tuning trial table (study, trial_id, hyperparameters, observations per
+    epoch, score, best_step, status, message). A trial whose weights are no longer finite
+    numbers has failed."""
     ensure_checkpoint_dir(spark)
     train = training_rows(spark, data_dir)
     prep, names = _prepared(spark, data_dir, "network", NETWORK_SCALED, train=train)
     d = len(names)
-    rows = fold_column(prep.transform(train), 5, seed).select(*DAY_KEY, "fire", "fold", "features").checkpoint()
-    fit_rows, val_rows = rows.where(F.col("fold") != 0), rows.where(F.col("fold") == 0)
+    rows = fold_column(prep.transform(train), 5, seed).select("features_array", "fire", "fold").checkpoint()
+    fit_rows, held = (spread_for_fitting(rows.where(c)).checkpoint() for c in (F.col("fold") != 0, F.col("fold") == 0))
     rng = random.Random(seed)
-    trials = []
-    for i in range(n_trials):
-        solver = rng.choice(["l-bfgs", "gd"])
-        trials.append({"trial_id": f"trial_{i:04d}", "units_1": rng.randint(d, 4 * d), "units_2": rng.randint(d, 4 * d),
-                       "solver": solver, "learning_rate": 10 ** rng.uniform(-3, -1), "observations": [],
-                       "status": "RUNNING", "message": None})
-
-    def run(trial, budget):
-        try:
-            mlp = MultilayerPerceptronClassifier(featuresCol="features", labelCol="fire",
-                                                 layers=[d, trial["units_1"], trial["units_2"], 2], maxIter=budget,
-                                                 solver=trial["solver"], stepSize=trial["learning_rate"], seed=seed)
-            scored = mlp.fit(fit_rows).transform(val_rows).withColumn("score", positive_probability())
-            auc = ev.roc_auc(scored.withColumnRenamed("fire", "label").withColumn("g", F.lit(1)), ["g"]).first()["auc"]
-            trial["observations"].append(float(auc) if auc is not None else None)
-        except Exception as e:  # a failed trial is recorded, not fatal
-            trial["status"] = "FAILED"
-            trial["message"] = f"{type(e).__name__}: {e}"
-
-    alive = list(trials)
-    budget = min_budget
-    for rung in range(rungs):
-        with ThreadPoolExecutor(4) as pool:
-            list(pool.map(lambda t: run(t, budget), alive))
-        alive = [t for t in alive if t["status"] != "FAILED"]
-        alive.sort(key=lambda t: -(t["observations"][-1] or 0.0))
-        if rung < rungs - 1:
-            alive = alive[:max(1, len(alive) // factor)]
-            budget *= factor
+
+    def drawn(i: int) -> networks.Network:
+        return networks.Network(
+            units=tuple(rng.randrange(d, 4 * d + 1, 4) for _ in range(2)),
+            activations=tuple(rng.choice(sorted(networks.ACTIVATIONS)) for _ in range(2)),
+            dropout=rng.choice([0.0, rng.uniform(0.2, 0.5)]), rate=10 ** rng.uniform(-4, -2), seed=seed + i)
+
     out = []
-    for t in trials:
-        obs = t["observations"]
-        status = t["status"] if t["status"] == "FAILED" else "COMPLETED"
-        valid = [(v, i) for i, v in enumerate(obs) if v is not None]
-        score, step = (max(valid)[0], max(valid, key=lambda x: (x[0], -x[1]))[1]) if valid and status == "COMPLETED" \
-            else (None, None)
-        hp = [("units_1", str(t["units_1"])), ("units_2", str(t["units_2"])), ("activation", "sigmoid"),
-              ("dropout", "False"), ("learning_rate", repr(t["learning_rate"])), ("solver", t["solver"]),
-              ("tuner/epochs", str(min_budget * factor ** max(len(obs) - 1, 0)))]
-        out.append(("dense_budgeted_search", t["trial_id"], hp, "val_auc", obs, score, step, status, t["message"]))
+    for i, t in enumerate(networks.hyperband(fit_rows, held, d, drawn, most_epochs, factor)):
+        n = t.fitted.network
+        best = max(t.aucs, default=None)
+        settings = [(f"units_{j + 1}", str(u)) for j, u in enumerate(n.units)]
+        settings += [(f"activation_{j + 1}", a) for j, a in enumerate(n.activations)]
+        settings += [("dropout", repr(n.dropout)), ("learning_rate", repr(n.rate)), ("tuner/bracket", str(t.bracket)),
+                     ("tuner/epochs", str(len(t.aucs)))]
+        done = not t.failed and best is not None
+        out.append(("dense_budgeted_search", f"trial_{i:04d}", settings, "val_auc", t.aucs, best if done else None,
+                    t.aucs.index(best) if done else None, "FAILED" if t.failed else "COMPLETED",
+                    "weights are not finite" if t.failed else None))
     schema = ("study string, trial_id string, hyperparameters array<struct<name:string,value:string>>, "
               "objective string, observations array<double>, score double, best_step int, status string, "
               "message string")

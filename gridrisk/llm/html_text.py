@@ -5,7 +5,10 @@ nodes match when their labels and their parents match, repeated siblings as one
 node's path of labels names its slot in the host's template. A slot whose text is the same on
 every page belongs to the template; slots that vary hold content. Menus, adverts, comments
 and other parts that vary without being content are known by their tags, classes and roles,
-unless they hold most of the page's own text.
+unless they hold most of the page's own text. Inside an article, a slot that never varies is
+template if its element is also named like one: an article may say the same as another.
+
+The time for a page grows with its length, also with unclosed or deeply nested tags.
 """
 
 from __future__ import annotations
@@ -14,6 +17,7 @@ import html
 import re
 from collections import Counter
 from collections.abc import Iterator
+from hashlib import blake2b
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -22,15 +26,20 @@ from pyspark.sql import functions as F
 
 from gridrisk.llm.common import sent_if_small, ship_package, slices, stored
 
+#: A comment, an element whose text is never shown, a tag, or a declaration. Every "<" that could
+#: start a tag ends a match, at the end of the page if need be, so no text is read twice.
 TAG = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|title|textarea|iframe|svg)\b[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-zA-Z][\w:-]*)((?:\"[^\"]*\"|'[^']*'|[^>\"'])*)>|<[!?][^>]*>", re.S | re.I)
+    r"|<(/?)([a-zA-Z][\w:-]*)((?:=\s*(?:\"[^\"]*\"|'[^']*')|[^>])*+)(>|\Z)|<[!?][^>]*(?:>|\Z)", re.S | re.I)
 NAMES = re.compile(r"""\b(?:class|id|role|aria-label)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-INLINE = frozenset("a abbr b bdi bdo cite code data del dfn em font i ins kbd mark q s samp small span strong sub sup time tt u var wbr".split())
 #: Tags whose start ends an open element of the same kind.
 SELF_CLOSING = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 ENDS_PARAGRAPH = frozenset("address article aside blockquote div dl fieldset footer form h1 h2 h3 h4 h5 h6 header hr main nav ol p pre section table ul".split())
+#: Elements that begin and end a line; all others, unknown ones too, run on in the text.
+BLOCKS = ENDS_PARAGRAPH | frozenset("body caption center dd details dialog dir dt figcaption figure frameset head hgroup html legend li listing menu optgroup option search select summary tbody td tfoot th thead tr xmp".split())
+#: Named elements inside each other that are told apart; deeper ones count with the last.
+MOST_NAMED = 30
 MAIN = frozenset(("article", "main"))
 ASIDE = frozenset("head nav footer aside form button select dialog menu".split())
 #: Names of parts that often hold more text than the article.
@@ -50,7 +59,7 @@ class Named(NamedTuple):
 
 
 class Piece(NamedTuple):
-    """A text of a page: its slot, the named elements around it, how many of them are also
+    """A text of a page: its slot (a digest of its path of labels), the named elements around it, how many of them are also
     around its article element (None outside articles), and the text."""
 
     slot: str
@@ -64,10 +73,14 @@ def pieces(page: str) -> Iterator[Piece]:
     or ends."""
     stack: list[tuple[str, str, bool, tuple[Named, ...], int | None]] = [("", "", False, (), None)]  # tag, slot, aside, named, article
     at = count = 0
+    opened: Counter[str] = Counter()
 
     def close(tags: set[str] | frozenset[str], stop: frozenset[str]) -> None:
+        if not any(opened[t] for t in tags):
+            return
         for i in range(len(stack) - 1, 0, -1):
             if stack[i][0] in tags:
+                opened.subtract(x[0] for x in stack[i:])
                 del stack[i:]
                 return
             if stack[i][0] in stop:
@@ -81,10 +94,13 @@ def pieces(page: str) -> Iterator[Piece]:
         name = (m[3] or "").lower()
         if not name:
             continue
-        if name not in INLINE and not aside:
+        if not m[5]:  # the page ends inside a tag: text
+            at = m.start()
+            break
+        if name in BLOCKS and not aside:
             yield Piece(slot, named, article, " ")
         if m[2]:
-            close({name}, frozenset() if name not in INLINE else ENDS_PARAGRAPH)
+            close({name}, frozenset() if name in BLOCKS else ENDS_PARAGRAPH)
         elif name not in VOID:
             if name in ENDS_PARAGRAPH:
                 close({"p"}, frozenset(("article", "body", "button", "div", "li", "main", "section", "table", "td")))
@@ -92,13 +108,16 @@ def pieces(page: str) -> Iterator[Piece]:
                 close(SELF_CLOSING[name], frozenset(("dl", "ol", "select", "table", "ul")))
             _, slot, aside, named, article = stack[-1]
             marks = " ".join(x.strip("\"'") for x in NAMES.findall(m[4])) if "=" in m[4] else ""
-            if marks and name not in ("html", "body", "article", "main") and (mark := ASIDE_NAMES.search(marks)):
+            if marks and name not in ("html", "body", "article", "main") and (mark := ASIDE_NAMES.search(marks)) and len(named) < MOST_NAMED:
                 count += 1
                 named = (*named, Named(count, bool(_OTHER_TEXTS.search(mark[0]))))
             out = aside or name in ASIDE or name == "header" and article is None
             if name in MAIN and article is None:
                 article = len(named)
-            stack.append((name, slot if name in INLINE else f"{slot}/{name}" + (f".{marks}" if marks else ""), out, named, article))
+            if name in BLOCKS or marks:
+                slot = blake2b(f"{slot}/{name}.{marks}".encode("utf-8", "replace"), digest_size=8).hexdigest()
+            opened[name] += 1
+            stack.append((name, slot, out, named, article))
         elif name == "br":
             yield Piece(slot, named, article, " ")
     if at < len(page) and not stack[-1][2]:
@@ -106,7 +125,7 @@ def pieces(page: str) -> Iterator[Piece]:
         yield Piece(slot, named, article, html.unescape(page[at:]))
 
 
-def without_asides(found: list[Piece], template: frozenset[str] = frozenset()) -> list[Piece]:
+def without_asides(found: list[Piece]) -> list[Piece]:
     """The pieces outside named elements, where an element around most of the page's own text
     doesn't count, whatever its name. Adverts, comments and the like can be longer than the
     article; they only count as content if there is no other text.
@@ -120,7 +139,7 @@ def without_asides(found: list[Piece], template: frozenset[str] = frozenset()) -
         bare = any(in_article)
         total, held = 0, Counter()
         for p, c, inside in zip(found, closed, in_article):
-            if (inside or not bare) and (p.article is not None or p.slot not in template):
+            if inside or not bare:
                 size = len(p.text.strip())
                 total += size
                 if c is not None:
@@ -131,14 +150,18 @@ def without_asides(found: list[Piece], template: frozenset[str] = frozenset()) -
         open_elements |= wrappers
 
 
+def may_be_template(piece: Piece) -> bool:
+    return piece.article is None or len(piece.named) > piece.article
+
+
 def main_text(page: str, template: frozenset[str] = frozenset()) -> str:
     """A page's article as one line; if it has article elements, only what is inside them.
 
     ``template`` holds the slots that the host's pages have in common.
     """
-    found = without_asides(list(pieces(page)), template)
+    found = without_asides([p for p in pieces(page) if p.text.isspace() or not (p.slot in template and may_be_template(p))])
     inside = any(p.article is not None and not p.text.isspace() for p in found)
-    return " ".join("".join(p.text if not p.text.isspace() else " " for p in found if (p.article is not None or not inside and p.slot not in template)).split())
+    return " ".join("".join(p.text for p in found if p.article is not None or not inside).split())
 
 
 def _slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -148,8 +171,8 @@ def _slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for host, page in zip(part.column("host").to_pylist(), part.column("html").to_pylist(), strict=True):
                 by_slot: dict[str, list[str]] = {}
                 for piece in pieces(page):
-                    if piece.article is None:
-                        by_slot.setdefault(piece.slot, []).append(piece.text)
+                    # Article texts only show whether the host's pages differ.
+                    by_slot.setdefault(piece.slot if may_be_template(piece) else "article", []).append(piece.text)
                 for slot, found in by_slot.items():
                     if text := " ".join("".join(found).split()):
                         hosts.append(host)
@@ -159,7 +182,7 @@ def _slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def templates(pages: DataFrame, least_pages: int = 3) -> DataFrame:
-    """Slots outside articles that hold one and the same text on ``least_pages`` pages of a
+    """Slots outside articles, or in named elements inside them, that hold one and the same text on ``least_pages`` pages of a
     host or more, and no other: host, slots. Hosts where nothing varies have none, since
     copies of one page don't show what is template."""
     found = pages.select("host", "html").mapInArrow(_slots, "host string, slot string, text string").withColumn("text", F.xxhash64("text"))

@@ -7,7 +7,8 @@ projection, so preparation never leaves the JVM.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from importlib import import_module
 
 from pyspark import keyword_only
 from pyspark.ml import Estimator, Model, Pipeline, Transformer
@@ -184,3 +185,31 @@ def anova_f(rows: DataFrame, features: Sequence[str], label: str = "fire") -> Da
         "feature", F.when(F.col("ssw") > 0, (F.col("ssb") / (F.col("k") - 1))
                           / (F.col("ssw") / (F.col("n") - F.col("k")))).alias("f_stat"))
     return out
+
+
+class FunctionStage(Transformer, DefaultParamsReadable, DefaultParamsWritable):
+    """A caller's own step in a pipeline: a function from DataFrame to DataFrame.
+
+    The function is saved by its import name ("module:function"), so it must be defined at the
+    top of a module that can also be imported where the pipeline is loaded."""
+
+    function = Param(Params._dummy(), "function", "import name, module:function", TypeConverters.toString)
+
+    @keyword_only
+    def __init__(self, function=None):
+        super().__init__()
+        self._set(**self._input_kwargs)
+
+    @classmethod
+    def of(cls, function: Callable[[DataFrame], DataFrame]) -> "FunctionStage":
+        stage = cls(function=f"{function.__module__}:{function.__qualname__}")
+        if stage._found() is not function:
+            raise ValueError(f"{stage.getOrDefault(stage.function)} can't be imported by name")
+        return stage
+
+    def _found(self) -> Callable[[DataFrame], DataFrame] | None:
+        module, _, name = self.getOrDefault(self.function).partition(":")
+        return getattr(import_module(module), name, None)
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        return self._found()(dataset)

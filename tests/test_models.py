@@ -2,12 +2,13 @@
 
 import random
 
+import pytest
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LinearSVC
 from pyspark.sql import functions as F
 
 from gridrisk.operators import evaluate as ev
-from gridrisk.operators.features import ArrayToVector, CategoryIndicator, Standardizer
+from gridrisk.operators.features import ArrayToVector, CategoryIndicator, FunctionStage, Standardizer
 from gridrisk.operators.learners import FourierFeatures, adaboost_score, fit_adaboost
 
 
@@ -121,3 +122,16 @@ def test_stack_jobs_cover_every_fully_scored_cell_day(spark, sf_dir):
     svm = svm_stack_labels(spark, sf_dir)
     assert sorted(tuple(r) for r in svm.select("date", "latitude", "longitude", "fire").collect()) == want
     assert {r[0] for r in svm.select("prediction").distinct().collect()} <= {0, 1}
+
+
+def warmer(df):
+    return df.withColumn("a", F.col("a") + 1)
+
+
+def test_a_callers_function_is_a_pipeline_stage(spark, tmp_path):
+    df = spark.createDataFrame([(1.0,), (4.0,)], "a double")
+    pipe = Pipeline(stages=[FunctionStage.of(warmer), Standardizer(inputCols=["a"], outputCol="s")])
+    pipe.fit(df).write().save(f"{tmp_path}/pipe")
+    assert [tuple(r) for r in PipelineModel.load(f"{tmp_path}/pipe").transform(df).collect()] == [(2.0, [-1.0]), (5.0, [1.0])]
+    with pytest.raises(ValueError):
+        FunctionStage.of(lambda x: x)

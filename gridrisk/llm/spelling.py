@@ -8,6 +8,9 @@ One edit leaves the first or the last half of a word as it is. So each word is r
 and backwards, starts at the node of its first half and may change only after it, where few
 branches are left. A prefix that nothing branches off from is no node of its own, so the number
 of levels follows the branches on a path, not the length of words.
+
+Tables here grow with the vocabulary. Words pack well, so a file of a few megabytes can hold a
+million of them, too many to send to every machine: all joins are merge joins.
 """
 
 from __future__ import annotations
@@ -65,7 +68,7 @@ def trie_edges(words: DataFrame) -> DataFrame:
     nodes = nodes.where("entry or low = 0 or low <> high").select("node", (F.col("low") == 0).alias("ends"), "endings")
     along = Window.partitionBy("backward", "text").orderBy("depth")
     reached = F.lead(F.struct("depth", "node", "ends", "endings")).over(along)
-    steps = paths.select("backward", "text", "depth", "node").join(nodes, "node").withColumn("to", reached).where("to is not null")
+    steps = paths.select("backward", "text", "depth", "node").join(nodes.hint("merge"), "node").withColumn("to", reached).where("to is not null")
     return steps.select("node", F.substring("text", F.col("depth") + 1, F.col("to.depth") - F.col("depth")).alias("label"),
                         F.col("to.node").alias("child"), "to.ends", "to.endings").distinct()
 
@@ -103,7 +106,7 @@ def _next_level(states: DataFrame, edges: DataFrame) -> DataFrame:
     # Most edges of a node lead nowhere; the join itself drops them by what must follow after an edit.
     fits = F.startswith("rest", "label") | (~F.col("edited") & (goes_on(n) | goes_on(n + 1)))
     entrance = F.when(F.col("edited"), F.substring("rest", F.lit(1), F.lit(1))).otherwise("")
-    met = states.withColumn("at", entrance).join(edges.withColumnRenamed("node", "from"), (F.col("node") == F.col("from")) & (F.col("at") == F.col("entrance")) & fits)
+    met = states.withColumn("at", entrance).join(edges.withColumnRenamed("node", "from").hint("merge"), (F.col("node") == F.col("from")) & (F.col("at") == F.col("entrance")) & fits)
     met = met.withColumns({"piece": F.substring("rest", F.lit(1), n), "longer": F.substring("rest", F.lit(1), n + 1)})
     one_off = lambda taken, letters: ~F.col("edited") & goes_on(letters) & (F.length(taken) == letters) & (F.levenshtein(taken, F.col("label"), 1) == 1)
     move = lambda allowed, letters, edited: F.when(allowed, F.struct(letters.alias("letters"), edited.alias("edited")))
@@ -125,7 +128,7 @@ def roots(forms: DataFrame) -> DataFrame:
     reached = stored(forms.select("word", F.col("form").alias("root")), "roots")
     while True:
         further = reached.select(F.col("word").alias("root"), F.col("root").alias("_next"))
-        step = stored(reached.join(further, "root", "left").select("word", F.coalesce("_next", "root").alias("root"), F.col("_next").isNotNull().alias("moved")), "roots")
+        step = stored(reached.join(further.hint("merge"), "root", "left").select("word", F.coalesce("_next", "root").alias("root"), F.col("_next").isNotNull().alias("moved")), "roots")
         reached = step.drop("moved")
         if not step.where("moved").take(1):
             return reached
@@ -140,10 +143,10 @@ def spelling_variants(words: DataFrame) -> DataFrame:
     if it has at least twice the word's), form_n, and root (where following forms ends; the
     word itself without one). An empty table gives an empty result.
     """
-    pairs = one_edit_pairs(words).join(words.select(F.col("word").alias("near"), F.col("n").alias("near_n")), "near")
+    pairs = one_edit_pairs(words).join(words.select(F.col("word").alias("near"), F.col("n").alias("near_n")).hint("merge"), "near")
     best = pairs.groupBy("word").agg(F.count("*").alias("n_near"), F.min(F.struct((-F.col("near_n")).alias("less"), "near")).alias("best"))
     used = -F.col("best.less") >= 2 * F.col("n")
-    found = stored(words.select("word", "n").join(best, "word", "left").select(
+    found = stored(words.select("word", "n").join(best.hint("merge"), "word", "left").select(
         "word", "n", F.coalesce("n_near", F.lit(0)).cast("long").alias("n_near"), F.when(used, F.col("best.near")).alias("form"), F.when(used, -F.col("best.less")).alias("form_n")), "forms")
     last = roots(found.where("form is not null"))
-    return found.join(last, "word", "left").select("word", "n", "n_near", "form", "form_n", F.coalesce("root", "word").alias("root"))
+    return found.join(last.hint("merge"), "word", "left").select("word", "n", "n_near", "form", "form_n", F.coalesce("root", "word").alias("root"))

@@ -114,3 +114,11 @@ def test_conversations_are_read_back_whole(spark):
 def test_only_conflicting_content_is_escaped(spark):
     plain = spark.createDataFrame([("user", "a \\ b: </ turn>")], "role string, text string")
     assert tuple(plain.select(chat.safe_turn(F.col("role"), F.col("text"))).first()[0]) == ("user", "a \\ b: </ turn>")
+
+
+def test_no_join_sends_the_vocabulary_to_every_machine(spark, capsys):
+    table = spark.createDataFrame([("label", 9), ("lable", 3), ("labels", 4)], "word string, n long")
+    spelling.spelling_variants(table).explain()
+    spelling.trie_edges(table).explain()
+    plans = capsys.readouterr().out
+    assert "SortMergeJoin" in plans and "Broadcast" not in plans

@@ -5,7 +5,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from gridrisk.operators.profile import crosstab_full
-from gridrisk.plans.ingest import ingest_weather_daily
+from gridrisk.plans.ingest import index_file_catalog, ingest_weather_daily
 from gridrisk.streaming.jobs import stream_fire_counts, stream_weather_daily_max
 
 
@@ -50,3 +50,9 @@ def test_cross_table_takes_any_category_text(spark):
     found = {(r["kind"], r["fuel"]): r["n"] for r in crosstab_full(spark.createDataFrame(rows, "kind string, fuel string"), "kind", "fuel").collect()}
     assert len(found) == 9
     assert {k: n for k, n in found.items() if n} == {("a", "SP1.0"): 1, ("a", "x y"): 1, ("kind", "kind"): 1, ("b", "SP1.0"): 1}
+
+
+def test_index_files_are_counted_without_sorting_their_rows(spark, small_dir, capsys):
+    index_file_catalog(spark, small_dir).explain()
+    plan = capsys.readouterr().out
+    assert "HashAggregate" in plan and "SortAggregate" not in plan and "Sort " not in plan

@@ -14,7 +14,7 @@ from gridrisk.operators import profile
 from gridrisk.operators.grid import snap_to_grid
 from gridrisk.operators.neighbours import exclude_near
 from gridrisk.operators.panel import add_history
-from gridrisk.operators.sampling import draw_negatives
+from gridrisk.operators.sampling import case_control_sample, draw_negatives
 from gridrisk.plans.ingest import INDEX_FILE_PATTERN
 
 
@@ -124,3 +124,12 @@ def test_threshold_is_strict_and_zero_denominators(spark):
     assert [r["prediction"] for r in pred.collect()] == [0, 0]
     m = ev.binary_metrics(pred, ["model"]).first()
     assert (m["precision"], m["recall"], m["f1"]) == (0.0, 0.0, 0.0)
+
+
+def test_controls_are_drawn_without_moving_whole_rows(spark, capsys):
+    days = [(dt.date(2018, 7, 1 + i % 3), 34.0 + i, -120.0, int(i == 0), float(i)) for i in range(6)]
+    panel = spark.createDataFrame(days, "date date, latitude double, longitude double, fire int, measure double")
+    case_control_sample(panel).explain()
+    ranking = capsys.readouterr().out.split("Window [", 1)[1].split("LeftAnti")[0]
+    assert "Exchange" in ranking and "measure" not in ranking
+    assert {r["measure"] for r in case_control_sample(panel).collect()} == {float(i) for i in range(6)}

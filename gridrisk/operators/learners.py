@@ -38,6 +38,12 @@ def _fourier_weights(d: int, n: int, gamma: float, seed: int):
     return w, b
 
 
+def fourier_features(x: np.ndarray, n: int, gamma: float, seed: int) -> np.ndarray:
+    """The ``n`` features of every row of ``x``, as ``FourierFeatures`` gives them."""
+    w, b = _fourier_weights(x.shape[1], n, gamma, seed)
+    return math.sqrt(2.0 / n) * np.cos(x @ w + b)
+
+
 class FourierFeatures(Transformer, HasInputCol, HasOutputCol, HasSeed, DefaultParamsReadable, DefaultParamsWritable):
     """``sqrt(2 / n) cos(x W + b)`` with ``W ~ N(0, 2 gamma)``, ``b ~ U(0, 2 pi)``:
     inner products approximate ``exp(-gamma |x - y|^2)``. Input array<double>."""

@@ -15,9 +15,13 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark import TaskContext
+from pyspark import TaskContext, keyword_only
+from pyspark.ml import Model
 from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.param import Param, Params, TypeConverters
+from pyspark.ml.param.shared import HasInputCol
 from pyspark.ml.stat import Summarizer
+from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -138,33 +142,43 @@ def _result(number: int, seen: int, found: np.ndarray) -> pa.RecordBatch:
                                       ["number", "seen", "found"])
 
 
-def one_epoch(rows: DataFrame, fitted: list[Fitted], features: str = "features_array", label: str = "fire") -> list[Fitted]:
+def one_epoch(rows: DataFrame, fitted: list[Fitted], features: str | list[str] = "features_array", label: str = "fire",
+              held_folds: list[int | None] | None = None) -> list[Fitted]:
     """Every network after one more look at all rows. Store ``rows`` first: each epoch reads
-    them, and a task that runs again must see the same ones."""
+    them, and a task that runs again must see the same ones.
+
+    ``features`` can name a column for each network. With ``held_folds``, each network leaves out the
+    rows of one ``fold`` (None: sees all)."""
     sent = rows.sparkSession.sparkContext.broadcast(fitted)  # their size follows from the settings
+    of = [features] * len(fitted) if isinstance(features, str) else features
+    columns = sorted(set(of))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, seen = TaskContext.get().partitionId(), 0
+        part, seen = TaskContext.get().partitionId(), [0] * len(of)
         states = [f.state.copy() for f in sent.value]
         for i, batch in enumerate(batches):
             if batch.num_rows:
-                x, y = _matrix(batch.column(0)), batch.column(1).to_numpy(zero_copy_only=False)
-                seen += len(y)
-                for f, state in zip(sent.value, states):
+                labels, folds = (batch.column(c).to_numpy(zero_copy_only=False) for c in (0, 1))
+                for n, (f, state) in enumerate(zip(sent.value, states)):
+                    x, y = _matrix(batch.column(2 + columns.index(of[n]))), labels
+                    if held_folds and held_folds[n] is not None:
+                        x, y = x[folds != held_folds[n]], y[folds != held_folds[n]]
+                    seen[n] += len(y)
                     with np.errstate(all="ignore"):  # too high a rate ends in weights that aren't finite
                         _learn(f.network, state, x, y, np.random.default_rng((f.network.seed, f.epochs, part, i)))
-        if seen:
-            yield from (_result(n, seen, state) for n, state in enumerate(states))
+        yield from (_result(n, seen[n], state) for n, state in enumerate(states) if seen[n])
 
-    found = _summed(rows.select(features, F.col(label).cast("double")).mapInArrow(run, RESULT), mean=True)
+    wanted = rows.select(F.col(label).cast("double"), F.col("fold") if held_folds else F.lit(0), *columns)
+    found = _summed(wanted.mapInArrow(run, RESULT), mean=True)
     sent.unpersist()
     return [f._replace(epochs=f.epochs + 1, state=found.get(i, f.state)) for i, f in enumerate(fitted)]
 
 
-def train(rows: DataFrame, inputs: int, chosen: list[Network], epochs: int) -> list[Fitted]:
+def train(rows: DataFrame, inputs: int, chosen: list[Network], epochs: int, features: str | list[str] = "features_array",
+          held_folds: list[int | None] | None = None) -> list[Fitted]:
     fitted = [new(n, inputs) for n in chosen]
     for _ in range(epochs):
-        fitted = one_epoch(rows, fitted)
+        fitted = one_epoch(rows, fitted, features, held_folds=held_folds)
     return fitted
 
 
@@ -196,6 +210,35 @@ def probability(fitted: Fitted, features: str = "features_array") -> Column:
     return score(features)
 
 
+class NetworkModel(Model, HasInputCol, DefaultParamsReadable, DefaultParamsWritable):
+    """A fitted network as the last stage of a pipeline: adds ``probability`` and ``prediction``."""
+
+    network = Param(Params._dummy(), "network", "layers and settings as JSON", TypeConverters.toString)
+    inputs = Param(Params._dummy(), "inputs", "number of inputs", TypeConverters.toInt)
+    epochs = Param(Params._dummy(), "epochs", "epochs trained", TypeConverters.toInt)
+    state = Param(Params._dummy(), "state", "steps, weights and running means", TypeConverters.toListFloat)
+
+    @keyword_only
+    def __init__(self, inputCol=None, network=None, inputs=None, epochs=None, state=None):
+        super().__init__()
+        self._set(**self._input_kwargs)
+
+    @classmethod
+    def of(cls, fitted: Fitted, features: str = "features_array") -> NetworkModel:
+        return cls(inputCol=features, network=json.dumps(fitted.network), inputs=fitted.inputs, epochs=fitted.epochs, state=fitted.state.tolist())
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        network, inputs, epochs, state = (self.getOrDefault(p) for p in (self.network, self.inputs, self.epochs, self.state))
+        scored = dataset.withColumn("_chance", probability(Fitted(_network(network), inputs, epochs, np.array(state)), self.getInputCol()))
+        return scored.withColumns({"probability": array_to_vector(F.array(1 - F.col("_chance"), F.col("_chance"))),
+                                   "prediction": (F.col("_chance") > 0.5).cast("double")}).drop("_chance")
+
+
+def _network(saved: str) -> Network:
+    units, activations, *rest = json.loads(saved)
+    return Network(tuple(units), tuple(activations), *rest)
+
+
 def save(spark: SparkSession, fitted: dict[str, Fitted], path: str) -> None:
     rows = [(name, json.dumps(f.network), f.inputs, f.epochs, f.state.tolist()) for name, f in fitted.items()]
     table = spark.createDataFrame(rows, "name string, network string, inputs int, epochs int, state array<double>")
@@ -206,8 +249,7 @@ def load(spark: SparkSession, path: str) -> dict[str, Fitted]:
     """Saved networks by name, ready to score or to train on."""
     out = {}
     for r in spark.read.parquet(path).collect():
-        units, activations, *rest = json.loads(r["network"])
-        out[r["name"]] = Fitted(Network(tuple(units), tuple(activations), *rest), r["inputs"], r["epochs"], np.array(r["state"]))
+        out[r["name"]] = Fitted(_network(r["network"]), r["inputs"], r["epochs"], np.array(r["state"]))
     return out
 
 

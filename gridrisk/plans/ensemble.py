@@ -8,17 +8,15 @@ from functools import reduce
 from itertools import product
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LinearSVC, LogisticRegression, MultilayerPerceptronClassifier, \
-    RandomForestClassifier
+from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridrisk.operators import evaluate as ev
-from gridrisk.operators import trees
-from gridrisk.operators.features import LEAF, NETWORK_SCALED, SVM_SCALED, VEG_TYPE, ArrayToVector, CategoryIndicator, \
-    preparation
-from gridrisk.operators.learners import FourierFeatures
+from gridrisk.operators import kernel_svm, networks, trees
+from gridrisk.operators.features import LEAF, NETWORK_SCALED, SVM_SCALED, VEG_TYPE, CategoryIndicator, \
+    CategoryIndicatorModel, preparation
 from gridrisk.operators.models import (
     TREE_SETTINGS,
     fit_or_load,
@@ -28,7 +26,8 @@ from gridrisk.operators.models import (
     spread_for_fitting,
     store_scores,
 )
-from gridrisk.plans.modelling import SEED, forest_model, forest_pipeline, holdout_rows, training_rows
+from gridrisk.plans.modelling import SEED, forest_model, forest_pipeline, holdout_rows, \
+    network_variant, training_rows
 from gridrisk.plans.panel import history_features, training_sample
 from gridrisk.plans.splits import fold_column
 from gridrisk.plans.tuning import STACK_INPUTS, svm_stack_features, svm_stack_learner
@@ -52,23 +51,31 @@ def balanced_weight(counts: dict[int, int], label: str = "fire") -> F.Column:
     return F.when(F.col(label) == 1, n / (2.0 * counts.get(1, 1))).otherwise(n / (2.0 * counts.get(0, 1)))
 
 
-def network_pipeline(categories) -> Pipeline:
-    """Feature preparation and dense network; ``categories`` is the fitted vegetation encoder."""
-    stages = [categories if isinstance(s, CategoryIndicator) else s for s in preparation(NETWORK_SCALED).getStages()]
+def _prepared_by_fold(rows: DataFrame, held_folds: list[int | None], pipeline) -> tuple[list[PipelineModel], list[str], DataFrame]:
+    """A feature preparation for each fold held out (None: fitted on all rows), the columns they
+    add, and the stored rows with fire, fold and these columns. ``pipeline`` takes a column's name."""
+    names = [f"inputs_{i}" for i in range(len(held_folds))]
+    preps = [pipeline(name).fit(rows if f is None else rows.where(F.col("fold") != f)) for name, f in zip(names, held_folds)]
+    ready = reduce(lambda df, i: preps[i].transform(df).select(*df.columns, names[i]), range(len(names)), rows)
+    return preps, names, ready.select("fire", "fold", *names).checkpoint()
+
+
+def network_models(rows: DataFrame, held_folds: list[int | None], categories: CategoryIndicatorModel, epochs: int = 10) -> list[PipelineModel]:
+    """Feature preparation and dense network for each fold held out; ``categories`` is the fitted
+    vegetation encoder."""
+    pipeline = lambda name: Pipeline(stages=[categories if isinstance(s, CategoryIndicator) else s
+                                             for s in preparation(NETWORK_SCALED, output=name).getStages()])
+    preps, names, ready = _prepared_by_fold(rows, held_folds, pipeline)
     width = len(NETWORK_SCALED) + len(categories.getCategories()) + 2
-    return Pipeline(stages=[*stages, MultilayerPerceptronClassifier(
-        featuresCol="features", labelCol="fire", layers=[width, 2 * width, width, 2], maxIter=200, seed=SEED)])
+    fitted = networks.train(ready, width, [network_variant("ann", width)] * len(names), epochs, names, held_folds)
+    return [PipelineModel([*prep.stages, networks.NetworkModel.of(f, name)]) for prep, f, name in zip(preps, fitted, names)]
 
 
-def kernel_pipeline(n: int, c: float = 10.0, gamma: float = 0.1, n_features: int = 300) -> Pipeline:
-    """Feature preparation and kernel SVM for ``n`` training rows weighted by WEIGHT."""
-    return Pipeline(stages=[
-        *preparation(SVM_SCALED, None, (LEAF,)).getStages(),
-        FourierFeatures(inputCol="features_array", outputCol="rff", gamma=gamma, numFeatures=n_features,
-                        inputSize=len(SVM_SCALED) + 1, seed=SEED),
-        ArrayToVector(inputCol="rff", outputCol="rff_vector"),
-        LinearSVC(featuresCol="rff_vector", labelCol="fire", weightCol=WEIGHT, regParam=1.0 / (c * max(n, 1)),
-                  standardization=False, maxIter=200, tol=1e-3)])
+def kernel_models(rows: DataFrame, held_folds: list[int | None], c: float = 10.0, gamma: float = 0.1) -> list[PipelineModel]:
+    """Feature preparation and kernel SVM for each fold held out."""
+    preps, names, ready = _prepared_by_fold(rows, held_folds, lambda name: preparation(SVM_SCALED, None, (LEAF,), name))
+    machines = kernel_svm.fit(ready, [kernel_svm.Machine(name, f, c, gamma, seed=SEED) for name, f in zip(names, held_folds)])
+    return [PipelineModel([*prep.stages, machine]) for prep, machine in zip(preps, machines)]
 
 
 def with_base_score(rows: DataFrame, model: PipelineModel, name: str) -> DataFrame:
@@ -94,29 +101,19 @@ def train_fire_stack(spark: SparkSession, data_dir: str, k: int = 5, c: float =
         rows = spread_for_fitting(fold_column(training_rows(spark, data_dir), k, SEED)).checkpoint()
         categories = CategoryIndicator(inputCol=VEG_TYPE, outputCol="one_hot").fit(rows)
 
-        def fitted(part: DataFrame, name: str) -> PipelineModel:
-            if name == "ann":
-                return network_pipeline(categories).fit(part)
-            if name == "rf":
-                return forest_pipeline().fit(part)
-            counts = class_counts(part)
-            return kernel_pipeline(sum(counts.values())).fit(part.withColumn(WEIGHT, balanced_weight(counts)))
-
-        def one(f: int) -> DataFrame:
-            seen, held = rows.where(F.col("fold") != f), rows.where(F.col("fold") == f)
-            return reduce(lambda df, name: with_base_score(df, fitted(seen, name), name), BASE, held)
+        folds = [None, *range(k)]  # None: fitted on all rows, to be saved
+        with ThreadPoolExecutor(k + len(BASE)) as pool:
+            side_by_side = {"ann": pool.submit(network_models, rows, folds, categories), "svm": pool.submit(kernel_models, rows, folds)}
+            forests = [pool.submit(forest_model, spark, data_dir),  # saved by its own job
+                       *(pool.submit(forest_pipeline().fit, rows.where(F.col("fold") != f)) for f in range(k))]
+            models = {name: fits.result() for name, fits in side_by_side.items()} | {"rf": [fit.result() for fit in forests]}
+        for name in ("ann", "svm"):
+            models[name][0].write().overwrite().save(_location(spark, data_dir, name))
 
-        def save(name: str) -> None:
-            if name == "rf":
-                forest_model(spark, data_dir)  # saved by its own job
-            else:
-                fitted(rows, name).write().overwrite().save(_location(spark, data_dir, name))
+        def held_out(f: int) -> DataFrame:
+            return reduce(lambda df, name: with_base_score(df, models[name][f + 1], name), BASE, rows.where(F.col("fold") == f))
 
-        with ThreadPoolExecutor(k + len(BASE)) as pool:
-            saved = pool.map(save, BASE)
-            parts = list(pool.map(one, range(k)))
-            list(saved)
-        return reduce(DataFrame.unionByName, parts).select(*DAY_KEY, "fire", "fold", *STACK_INPUTS)
+        return reduce(DataFrame.unionByName, map(held_out, range(k))).select(*DAY_KEY, "fire", "fold", *STACK_INPUTS)
 
     base = stored_table(spark, "fire_stack_base_scores", data_dir, None, build)
     meta = Pipeline(stages=[

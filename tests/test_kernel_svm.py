@@ -59,3 +59,11 @@ def test_saved_machine_and_network_predict_the_same(ring, tmp_path):
         PipelineModel([model]).write().save(f"{tmp_path}/{name}")
         again = PipelineModel.load(f"{tmp_path}/{name}")
         assert again.transform(ring).select(column).collect() == model.transform(ring).select(column).collect()
+
+
+def test_svm_stack_deals_out_scores_and_not_kernel_features(spark, sf_dir, monkeypatch):
+    from gridrisk.plans import tuning
+    dealt = []
+    monkeypatch.setattr(tuning, "spread_for_fitting", lambda rows: dealt.append(rows.columns) or rows)
+    tuning.svm_stack_labels(spark, sf_dir)
+    assert dealt and not any("rff_vector" in columns for columns in dealt)
